@@ -20,6 +20,21 @@ def round_half_up(c: Column, scale: int) -> Column:
     return F.round(c, scale)
 
 
+def decimal_mean(c: Column) -> Column:
+    """Exact mean of values that are already short decimals (rounded figures).
+
+    The values are summed as decimals, so the result does not depend on
+    summation order or partitioning; it is then rounded with the caller's
+    rule and turned back into a double.
+    """
+    return F.avg(c.cast("decimal(28,10)"))
+
+
+def rounded_mean(c: Column, scale: int) -> Column:
+    """Mean of short decimals rounded to ``scale`` places, halves away from zero."""
+    return F.round(decimal_mean(c), scale).cast("double")
+
+
 def one_or(c: Column) -> Column:
     """A baseline that falls back to 1.0 when it is null or zero."""
     return F.coalesce(F.when(c != 0, c), F.lit(1.0)).cast("double")

@@ -280,10 +280,10 @@ APPS_CLEAN_SQL = RAW_APPS_CTE + _CLEAN_SELECT + """ FROM raw_apps WHERE app IS N
 """
 
 STAGED_APPS_CTE = RAW_APPS_CTE + """,
-best AS (SELECT * FROM (
+top_installs AS (SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY app ORDER BY installs DESC, seq) AS rn2
   FROM raw_apps WHERE installs IS NOT NULL) WHERE rn2 = 1),
-stg_apps AS (""" + _CLEAN_SELECT + """ FROM best WHERE app IS NOT NULL AND app <> '')
+stg_apps AS (""" + _CLEAN_SELECT + """ FROM top_installs WHERE app IS NOT NULL AND app <> '')
 """
 
 STAGE_APPS_SQL = STAGED_APPS_CTE + """

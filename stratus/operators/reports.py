@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from stratus.functions.numeric import round_half_up, shortest_decimal_text, utc_date
+from stratus.functions.numeric import round_half_up, rounded_mean, shortest_decimal_text, utc_date
 
 
 def weather_distribution(staged: DataFrame) -> DataFrame:
     """Per city and label: staged days, mean temperature and precipitation."""
     return (staged.groupBy("city", "weather_label")
             .agg(F.count(F.lit(1)).alias("days"),
-                 round_half_up(F.avg("avg_temp_c"), 1).alias("avg_temp_c"),
-                 round_half_up(F.avg("total_precip_mm"), 2).alias("avg_precip_mm"))
+                 rounded_mean(F.col("avg_temp_c"), 1).alias("avg_temp_c"),
+                 rounded_mean(F.col("total_precip_mm"), 2).alias("avg_precip_mm"))
             .orderBy(F.col("city").asc(), F.col("days").desc(), F.col("weather_label").asc()))
 
 
@@ -78,7 +78,7 @@ def category_heatmap(mart: DataFrame) -> DataFrame:
     ``pivot``, so categories having only other labels keep an all-null row
     and no extra pass is needed to discover pivot values.
     """
-    cols = [round_half_up(F.avg(F.when(F.col("weather_label") == label, F.col("pct_vs_baseline"))), 1).alias(name)
+    cols = [rounded_mean(F.when(F.col("weather_label") == label, F.col("pct_vs_baseline")), 1).alias(name)
             for name, label in HEATMAP_LABELS]
     return (mart.groupBy("category").agg(*cols)
             .orderBy(F.col("rainy_pct").desc_nulls_last(), F.col("category").asc()))
@@ -96,8 +96,8 @@ def daily_run_trend(log: DataFrame) -> DataFrame:
 
 WEATHER_DISTRIBUTION_SQL_TAIL = """
 SELECT city, weather_label, count(*) AS days,
-       round(avg(avg_temp_c), 1) AS avg_temp_c,
-       round(avg(total_precip_mm), 2) AS avg_precip_mm
+       CAST(round(avg(avg_temp_c::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS avg_temp_c,
+       CAST(round(avg(total_precip_mm::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_precip_mm
 FROM stg GROUP BY city, weather_label
 ORDER BY city, days DESC, weather_label
 """

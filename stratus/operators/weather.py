@@ -85,10 +85,10 @@ def daily_rollup(raw: DataFrame) -> DataFrame:
 
 WEATHER_DAILY_ROLLUP_SQL = _RAW_HOURS_CTE + """
 SELECT city, date,
-  round_even(avg(temperature_c), 2) AS avg_temp_c,
-  round_even(sum(precipitation_mm), 2) AS total_precip_mm,
-  round_even(avg(windspeed_kmh), 2) AS avg_windspeed,
-  round_even(avg(cloudcover_pct), 2) AS avg_cloudcover
+  CAST(round_even(avg(temperature_c)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_temp_c,
+  CAST(round_even(sum(precipitation_mm)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS total_precip_mm,
+  CAST(round_even(avg(windspeed_kmh)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_windspeed,
+  CAST(round_even(avg(cloudcover_pct)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_cloudcover
 FROM raw GROUP BY city, date
 """
 
@@ -152,8 +152,8 @@ coded AS (SELECT a.*, b.weathercode AS code FROM agg a
           LEFT JOIN best b ON a.city = b.city AND a.date = b.date),
 labelled AS (SELECT *, """ + _FIRST_LABEL_SQL_EXPR + """ AS first_label FROM coded),
 staged AS (SELECT city, date,
-  round_even(t, 2) AS avg_temp_c, round_even(p, 2) AS total_precip_mm,
-  round_even(w, 2) AS avg_windspeed, round_even(c, 2) AS avg_cloudcover,
+  CAST(round_even(t::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_temp_c, CAST(round_even(p::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS total_precip_mm,
+  CAST(round_even(w::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_windspeed, CAST(round_even(c::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_cloudcover,
   code AS dominant_code, """ + _CLASSIFY_SQL_EXPR + """ AS weather_label
   FROM labelled)
 """
