@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +31,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` as the session names it; a job
-    cannot run on a cluster without one, so its absence is an error.
+    Taken from ``spark.checkpoint.dir`` as the session names it.  A job
+    cannot run on a cluster without one, so its absence is an error
+    there; only a single-machine ``local`` session gets a private folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        value = tempfile.mkdtemp(prefix="stratus-")
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
