@@ -8,6 +8,8 @@ sits next to a midpoint rounds as its printed form suggests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 
@@ -69,3 +71,24 @@ def utc_date(ts: Column) -> Column:
 def utc_hour(ts: Column) -> Column:
     micros_of_day = F.pmod(F.unix_micros(ts), F.lit(86_400_000_000))
     return F.floor(micros_of_day / F.lit(3_600_000_000)).cast("int")
+
+
+_DAY_MICROS = 86_400_000_000
+_HOUR_MICROS = 3_600_000_000
+
+
+def utc_timestamp(value) -> Column:
+    """A timestamp literal taken as UTC, whatever the session time zone."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
+    return F.timestamp_micros(F.lit(micros))
+
+
+def next_daily_run(ts: Column, run_hour_utc: int = 6) -> Column:
+    """The first daily run time (at ``run_hour_utc`` UTC) at or after ``ts``."""
+    offset = run_hour_utc * _HOUR_MICROS
+    k = F.ceil((F.unix_micros(ts) - F.lit(offset)) / F.lit(_DAY_MICROS))
+    return F.timestamp_micros(k * F.lit(_DAY_MICROS) + F.lit(offset))

@@ -10,18 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, Settings
+from stratus.functions.numeric import next_daily_run
 from stratus.operators.weather import DAY_KEY, HOUR_KEY
 
-_DAY_MICROS = 86_400_000_000
-_HOUR_MICROS = 3_600_000_000
-
-
-def next_daily_run(ts, run_hour_utc: int = 6):
-    """The first daily run time (at ``run_hour_utc`` UTC) at or after ``ts``."""
-    offset = run_hour_utc * _HOUR_MICROS
-    k = F.ceil((F.unix_micros(ts) - F.lit(offset)) / F.lit(_DAY_MICROS))
-    return F.timestamp_micros(k * F.lit(_DAY_MICROS) + F.lit(offset))
-
 
 def late_hours(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """City-days whose first-written hours kept landing after the day was staged."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, Settings
 from stratus.functions import weather_codes as wc
-from stratus.functions.numeric import round_half_even
+from stratus.functions.numeric import next_daily_run, round_half_even, utc_timestamp
 
 HOUR_KEY = ("city", "date", "hour")
 DAY_KEY = ("city", "date")
@@ -49,13 +49,13 @@ WITH raw AS (
 """
 
 
-def daily_aggregates(raw: DataFrame) -> DataFrame:
+def daily_aggregates(raw: DataFrame, key=DAY_KEY) -> DataFrame:
     """Unrounded per city-day means and totals plus the dominant code.
 
     All aggregates are algebraic or map-side combinable (``mode`` keeps a
     per-group code histogram), so the shuffle carries partial results.
     """
-    return raw.groupBy(*DAY_KEY).agg(
+    return raw.groupBy(*key).agg(
         F.avg("temperature_c").alias("avg_temp_raw"),
         F.sum("precipitation_mm").alias("precip_raw"),
         F.avg("windspeed_kmh").alias("avg_wind_raw"),
@@ -173,15 +173,15 @@ SELECT city, date, avg_temp_c, total_precip_mm, avg_windspeed, avg_cloudcover,
 """
 
 
-def staged_day_rows(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def staged_day_rows(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS, key=DAY_KEY) -> DataFrame:
     """Staged daily weather rows (without the write time) from raw hours.
 
     One aggregate per city-day feeds both the rounded measures and the
     classification, which reads the unrounded precipitation total.
     """
-    days = classify_days(daily_aggregates(raw), settings)
+    days = classify_days(daily_aggregates(raw, key), settings)
     return days.select(
-        *DAY_KEY,
+        *key,
         round_half_even(F.col("avg_temp_raw"), 2).alias("avg_temp_c"),
         round_half_even(F.col("precip_raw"), 2).alias("total_precip_mm"),
         round_half_even(F.col("avg_wind_raw"), 2).alias("avg_windspeed"),
@@ -193,6 +193,24 @@ def staged_day_rows(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
     )
 
 
+def replay_daily_runs(hourly: DataFrame, first_run, last_run, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The staged table as daily runs from ``first_run`` to ``last_run`` leave it.
+
+    A key's first write is its earliest landing (then lowest ``obs_id``).
+    Every run stages each city-day that has landed keys and no staged
+    row, from the keys landed by then, and never revisits it.  So a day
+    is staged by the first run at or after its earliest landing, from the
+    keys landed by that run: one windowed aggregate replaces the run loop.
+    """
+    first, last = utc_timestamp(first_run), utc_timestamp(last_run)
+    fw = first_writes(hourly, ("ingested_at", "obs_id"))
+    first_landing = F.min("ingested_at").over(Window.partitionBy(*DAY_KEY))
+    staged_run = F.greatest(first, next_daily_run(first_landing, settings.daily_run_hour_utc))
+    rows = (fw.withColumn("staged_run", staged_run)
+            .filter((F.col("staged_run") <= last) & (F.col("ingested_at") <= F.col("staged_run"))))
+    return staged_day_rows(rows, settings, key=("city", "date", "staged_run"))
+
+
 def pending_days(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """City-days with landed hours and no staged row (a staged day is final)."""
     return raw.select(*DAY_KEY).distinct().join(staged.select(*DAY_KEY), list(DAY_KEY), "left_anti")

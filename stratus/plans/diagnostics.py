@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import audit, diagnostics, reports, weather
 from stratus.plans.weather import raw_hours, staged_days
-from stratus.sources import payloads
+from stratus.sources import fetch, payloads
 from stratus.sources.tables import read_table
 
 
@@ -75,3 +75,14 @@ _RAW = weather._RAW_HOURS_CTE
 LATE_HOURS_SQL = _RAW + diagnostics.LATE_HOURS_TAIL
 WEATHER_RANGE_CHECK_SQL = _RAW + diagnostics.RANGE_CHECK_TAIL
 RAINY_STREAKS_SQL = weather.STAGED_DAYS_CTE_SQL + diagnostics.RAINY_STREAKS_TAIL
+
+
+def weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests for UTC today minus seven days through today, one per configured location.
+
+    Without network access the requests are answered from the payload
+    archive (the latest successful response per place); locations that
+    cannot be answered are skipped.
+    """
+    requests = fetch.fetch_requests(read_table(spark, tables_dir, "locations"))
+    return fetch.replay_from_archive(requests, read_table(spark, tables_dir, "weather_payloads"))

@@ -124,10 +124,31 @@ class Warehouse:
         df = (reader.schema(schema) if schema is not None else reader).parquet(path)
         return df if schema is None else df.select(*[F.col(f.name) for f in schema.fields])
 
-    def versions(self) -> list[str]:
-        names = self._children(self.path(MART_TABLE), "version=")
+    def versions(self, table: str = MART_TABLE) -> list[str]:
+        names = self._children(self.path(table), "version=")
         return sorted(names, key=lambda n: int(n.split("=", 1)[1]))
 
+    def has_batch(self, table: str, batch: str) -> bool:
+        return self._fs.exists(self._p(f"{self.path(table)}/{batch}"))
+
+    def read_snapshot(self, table: str, schema=None) -> DataFrame | None:
+        """The latest complete version of a snapshot table, or None before the first one."""
+        versions = self.versions(table)
+        if not versions:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.path(table)}/{versions[-1]}")
+
+    def publish_snapshot(self, table: str, rows: DataFrame, version: int) -> bool:
+        """Publish ``rows`` as ``version`` of a snapshot table; False if that version exists already."""
+        final = f"{self.path(table)}/version={version}"
+        if self._fs.exists(self._p(final)):
+            return False
+        staged = self._staging(table)
+        rows.write.mode("errorifexists").parquet(staged)
+        self._publish(staged, final)
+        return True
+
     # -- writes --------------------------------------------------------------
     @staticmethod
     def new_batch_id() -> str:
@@ -144,12 +165,17 @@ class Warehouse:
         if not self._fs.rename(self._p(staged), self._p(final)):
             raise RuntimeError(f"could not publish {staged} as {final}")
 
-    def append(self, table: str, rows: DataFrame) -> int:
+    def append(self, table: str, rows: DataFrame, batch: str | None = None) -> int:
         """Publish ``rows`` as one new batch of ``table``; returns the row count written.
 
         The count comes from the write itself (an observation), so the rows
-        are computed once.  An empty result publishes nothing.
+        are computed once.  An empty result publishes nothing.  With a
+        given ``batch`` name the append is idempotent: a batch that is
+        already published is not written again (0 is returned).
         """
+        if batch is not None and self.has_batch(table, batch):
+            self.last_batch[table] = None
+            return 0
         schema = self.schema_of(table)
         if schema is not None:
             rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -164,7 +190,7 @@ class Warehouse:
         n = int(obs.get["n"])
         self.last_batch[table] = None
         if n > 0:
-            batch = f"batch={self.new_batch_id()}"
+            batch = batch or f"batch={self.new_batch_id()}"
             self._publish(staged, f"{self.path(table)}/{batch}")
             self.last_batch[table] = batch
         return n

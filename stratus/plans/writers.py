@@ -39,7 +39,7 @@ def absent_keys(rows: DataFrame, existing: DataFrame, key, settings: Settings =
     incoming key set is counted and broadcast when it is within the
     broadcast limit, otherwise both sides are shuffled on the key.
     """
-    keys = rows.select(*key).distinct().persist()
+    keys = rows.select(*key).distinct()
     if keys.count() <= settings.broadcast_row_limit:
         keys_side = F.broadcast(keys)
     else:
