@@ -54,7 +54,8 @@ def checked_broadcast(df: DataFrame, row_limit: int) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast when its row count is within ``row_limit``.
 
     ``df`` is persisted first so that counting it and using it run its
-    plan once.  Returns the frame and whether it will be broadcast.
+    plan once (callers unpersist it when done).  Returns the frame and
+    whether it will be broadcast.
     """
     df = df.persist()
     small = df.count() <= row_limit

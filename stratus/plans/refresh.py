@@ -106,13 +106,27 @@ def raw_weather_view(wh: Warehouse, landed_hours: DataFrame | None) -> DataFrame
 # -- stages ---------------------------------------------------------------------
 
 def ingest_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAULT_SETTINGS) -> StageResult:
-    rows = new_hour_rows(inputs.payloads, wh, inputs.landed_hours, settings)
-    n = wh.append("raw_weather", rows.withColumn("ingested_at", F.current_timestamp()))
-    rejected = payload_ops.rejects_with_body(inputs.payloads).withColumn("quarantined_at", F.current_timestamp())
-    writers.insert_ignore(wh, "payload_rejects", rejected, ["fetch_id"], settings=settings)
-    # Rejected places are bounded by the configured locations; they go into the audit message.
-    names = sorted({r.location for r in payload_ops.rejects(inputs.payloads).select("location").distinct()
-                    .collect() if r.location is not None})
+    """Land the payload batch: new hour keys go to the raw table, unusable payloads to quarantine.
+
+    The batch is parsed once and kept in memory for the three uses below;
+    a daily batch is small next to the landed history.
+    """
+    checked = payload_ops.with_reason(payload_ops.parsed(inputs.payloads, keep_body=True)).persist()
+    try:
+        flat = payload_ops.flatten_checked(checked)
+        cand = writers.first_per_key(flat, weather_ops.HOUR_KEY,
+                                     [F.col("requested_at").asc(), F.col("fetch_id").asc(), F.col("pos").asc()])
+        rows = writers.absent_keys(cand, landed_keys(wh, inputs.landed_hours), weather_ops.HOUR_KEY, settings)
+        n = wh.append("raw_weather", rows.select(*RAW_COLUMNS).withColumn("ingested_at", F.current_timestamp()))
+        rejected = (checked.filter(F.col("reason").isNotNull())
+                    .select("fetch_id", "location", "requested_at", "reason", "body")
+                    .withColumn("quarantined_at", F.current_timestamp()))
+        writers.insert_ignore(wh, "payload_rejects", rejected, ["fetch_id"], settings=settings)
+        # Rejected places are bounded by the configured locations; they go into the audit message.
+        names = sorted(r.location for r in rejected.select("location").distinct().collect()
+                       if r.location is not None)
+    finally:
+        checked.unpersist()
     return StageResult(n, f"rejected: {', '.join(names)}" if names else "")
 
 
@@ -125,25 +139,35 @@ def ingest_apps(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAU
     return StageResult(writers.seed_once(wh, "raw_apps", raw))
 
 
-def pending_staged_rows(raw: DataFrame, staged: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def pending_staged_rows(raw: DataFrame, staged: DataFrame, settings: Settings = DEFAULT_SETTINGS):
     """Staged rows for the city-days that have raw hours and no staged row.
 
-    The raw hours are cut down to pending days first (a semi-join whose
-    key side is broadcast after a size check), so a daily run rolls up
-    only the new days instead of the whole history.
+    Returns (rows, number of pending days, the persisted pending-day
+    frame).  The raw hours are cut down to pending days first (a
+    semi-join whose key side is broadcast after a size check), so a daily
+    run rolls up only the new days instead of the whole history.
     """
-    pending = weather_ops.pending_days(raw, staged)
-    todo = writers.absent_keys(pending, staged.select(*weather_ops.DAY_KEY), weather_ops.DAY_KEY, settings)
+    todo = weather_ops.pending_days(raw, staged)
     side, _ = fact_ops.checked_broadcast(todo, settings.broadcast_row_limit)
+    pending = todo.count()
     hours = raw.join(side, list(weather_ops.DAY_KEY), "left_semi")
-    return weather_ops.staged_day_rows(hours, settings)
+    return weather_ops.staged_day_rows(hours, settings), pending, todo
 
 
 def transform_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAULT_SETTINGS) -> StageResult:
+    """Stage every landed city-day that has no staged row yet; staged days are never revised.
+
+    Pending days exclude staged keys by construction and only one refresh
+    writes at a time, so the rows are appended without a second key check.
+    """
     raw = raw_weather_view(wh, inputs.landed_hours)
-    rows = pending_staged_rows(raw, wh.read("stg_weather"), settings)
-    n = writers.insert_ignore(wh, "stg_weather", rows.withColumn("transformed_at", F.current_timestamp()),
-                              weather_ops.DAY_KEY, settings=settings)
+    rows, pending, todo = pending_staged_rows(raw, wh.read("stg_weather"), settings)
+    try:
+        if pending == 0:
+            return StageResult(0)
+        n = wh.append("stg_weather", rows.withColumn("transformed_at", F.current_timestamp()))
+    finally:
+        todo.unpersist()
     return StageResult(n)
 
 
@@ -155,24 +179,45 @@ def transform_apps(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DE
 
 
 def build_fact(wh: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> int:
-    """Add fact rows for staged days that have none; existing rows win on key clashes."""
-    rows = fact_ops.build_fact_rows(wh.read("stg_weather"), wh.read("stg_apps"), wh.read("fct_weather_app_daily"),
-                                    settings).withColumn("created_at", F.current_timestamp())
-    return writers.insert_ignore(wh, "fct_weather_app_daily", rows, fact_ops.FACT_KEY, settings=settings)
+    """Add fact rows for staged days that have none; categories are never back-filled.
+
+    Days with any fact row are excluded up front, so the new rows cannot
+    clash with existing keys and are appended directly.
+    """
+    days = fact_ops.pending_fact_days(wh.read("stg_weather"), wh.read("fct_weather_app_daily")).persist()
+    try:
+        if days.count() == 0:
+            return 0
+        stg_apps = wh.read("stg_apps")
+        indexed = fact_ops.with_install_index(fact_ops.category_stats(stg_apps), fact_ops.install_baseline(stg_apps))
+        rows = fact_ops.fact_rows(days, indexed, settings).withColumn("created_at", F.current_timestamp())
+        return wh.append("fct_weather_app_daily", rows)
+    finally:
+        days.unpersist()
 
 
 def gate(wh: Warehouse, published: DataFrame | None, settings: Settings = DEFAULT_SETTINGS):
-    """Run the five checks over the whole fact table; publish the mart only if all pass.
+    """Run the five checks over the whole fact table; refresh the mart only if all pass.
 
-    Returns (passed, failed check names, mart rows afterwards).
+    A new mart version is published only when the recomputed groups
+    differ from the current mart (values, not refresh times), so a rerun
+    without new input leaves the mart as it is.  Returns (passed, failed
+    check names, mart rows afterwards).
     """
     fact = wh.read("fct_weather_app_daily")
     results = sorted(quality_ops.check_results(fact, settings).collect(), key=lambda r: r.check_order)
     failed = [r.check_name for r in results if not r.passed]
+    current = writers.current_mart(wh, published)
     if failed:
-        mart_now = writers.current_mart(wh, published)
-        return False, failed, mart_now.count()
-    _, total = writers.upsert_mart(wh, mart_ops.mart_rows(fact, settings), published)
+        return False, failed, current.count()
+    new_rows = mart_ops.mart_rows(fact, settings).persist()
+    try:
+        changes = mart_ops.diff(current, new_rows).filter(F.col("change").isin("added", "changed")).count()
+        if changes == 0 and not wh.is_empty(MART_TABLE):
+            return True, failed, current.count()
+        _, total = writers.upsert_mart(wh, new_rows, published)
+    finally:
+        new_rows.unpersist()
     return True, failed, total
 
 

@@ -145,7 +145,7 @@ class Warehouse:
         if self._fs.exists(self._p(final)):
             return False
         staged = self._staging(table)
-        rows.write.mode("errorifexists").parquet(staged)
+        rows.hint("rebalance").write.mode("errorifexists").parquet(staged)
         self._publish(staged, final)
         return True
 
@@ -182,8 +182,12 @@ class Warehouse:
         obs = Observation(f"append_{table}_{uuid.uuid4().hex[:8]}")
         observed = rows.observe(obs, F.count(F.lit(1)).alias("n"))
         staged = self._staging(table)
-        writer = observed.write.mode("errorifexists")
         part = self.partition_of(table)
+        # Rebalance before writing: adaptive execution merges small output
+        # partitions and splits skewed ones, so each folder gets few,
+        # reasonably sized files whatever the key distribution.
+        balanced = observed.hint("rebalance", part) if part else observed.hint("rebalance")
+        writer = balanced.write.mode("errorifexists")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(staged)
@@ -202,7 +206,7 @@ class Warehouse:
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         obs = Observation(f"publish_mart_{uuid.uuid4().hex[:8]}")
         staged = self._staging(table)
-        rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(staged)
+        rows.observe(obs, F.count(F.lit(1)).alias("n")).hint("rebalance").write.mode("errorifexists").parquet(staged)
         versions = self.versions()
         nxt = int(versions[-1].split("=", 1)[1]) + 1 if versions else 1
         self._publish(staged, f"{self.path(table)}/version={nxt}")

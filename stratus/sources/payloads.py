@@ -31,8 +31,15 @@ REJECT_REASONS = ("http_error", "bad_json", "no_rows", "bad_timestamp", "short_a
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per ``fetch_id``; repeated rows of a fetch are identical copies."""
-    return payloads.dropDuplicates(["fetch_id"])
+    """One row per ``fetch_id``; repeated rows of a fetch are identical copies.
+
+    The de-duplication shuffle is given an explicit partition count, which
+    adaptive execution keeps: parsing is CPU-heavy per byte, so a few MB
+    of bodies must still spread over all cores instead of being merged
+    into one task.
+    """
+    n = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return payloads.repartition(n, "fetch_id").dropDuplicates(["fetch_id"])
 
 
 def element_text(e: Column) -> Column:
@@ -41,11 +48,13 @@ def element_text(e: Column) -> Column:
 
 
 def element_number(e: Column) -> Column:
-    """The element as a double: a JSON number, or text holding a decimal number."""
-    kind = F.schema_of_variant(e)
+    """The element as a double: a JSON number, or text holding a decimal number.
+
+    The element's text form is checked against the decimal pattern: JSON
+    numbers always pass, booleans, objects, arrays and other text fail.
+    """
     text = strip(F.try_variant_get(e, "$", "string"))
-    return (F.when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(e, "$", "double"))
-            .when((kind == "STRING") & text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def integer_part(value: Column) -> Column:
@@ -53,38 +62,53 @@ def integer_part(value: Column) -> Column:
     return value.try_cast("int")
 
 
-def _time_part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, TIME_PATTERN, group).try_cast("int")
+def _part(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("int")
 
 
 def time_is_valid(text: Column) -> Column:
-    """True when ``text`` is a real UTC date and hour written YYYY-MM-DDTHH:MM[:SS]."""
-    y, mo, d, h, mi = (_time_part(text, i) for i in range(1, 6))
-    sec = F.coalesce(F.nullif(F.regexp_extract(text, TIME_PATTERN, 7), F.lit("")).try_cast("int"), F.lit(0))
-    real = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec).isNotNull()
-    return F.coalesce(text.rlike(TIME_PATTERN) & (y >= 1) & (sec < 60) & real, F.lit(False))
+    """True when ``text`` is a real UTC date and hour written YYYY-MM-DDTHH:MM[:SS].
+
+    The pattern fixes every field's position, so the fields are read with
+    substrings; a real calendar date and time is left to
+    ``try_make_timestamp_ntz``.
+    """
+    sec = F.when(F.length(text) == 19, _part(text, 18, 2)).otherwise(F.lit(0))
+    real = F.try_make_timestamp_ntz(_part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2),
+                                    _part(text, 12, 2), _part(text, 15, 2), sec).isNotNull()
+    return F.coalesce(text.rlike(TIME_PATTERN) & (_part(text, 1, 4) >= 1) & (sec < 60) & real, F.lit(False))
 
 
 def time_date(text: Column) -> Column:
-    return F.when(time_is_valid(text), F.make_date(_time_part(text, 1), _time_part(text, 2), _time_part(text, 3)))
+    return F.when(time_is_valid(text), F.to_date(F.substring(text, 1, 10)))
 
 
 def time_hour(text: Column) -> Column:
-    return F.when(time_is_valid(text), _time_part(text, 4))
+    return F.when(time_is_valid(text), _part(text, 12, 2))
 
 
-def parsed(payloads: DataFrame) -> DataFrame:
+def valid_time_date(text: Column) -> Column:
+    """Date of a time text already known to be valid."""
+    return F.to_date(F.substring(text, 1, 10))
+
+
+def valid_time_hour(text: Column) -> Column:
+    return _part(text, 12, 2)
+
+
+def parsed(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
     """Distinct payloads with the body parsed and the hourly arrays pulled out.
 
     Adds ``is_object`` (body is a JSON object), ``has_hourly``, ``time``
     (``array<variant>`` or null), ``n`` and one ``array<variant>`` column
-    per variable.  The body text itself is dropped here.
+    per variable.  The body text itself is dropped unless ``keep_body``.
     """
     v = F.try_parse_json(F.col("body"))
     top = F.try_variant_get(v, "$", "struct<hourly:variant>")
     hourly = F.try_variant_get(v, "$.hourly", "map<string,variant>")
     df = distinct_payloads(payloads).select(
         "fetch_id", "location", "latitude", "longitude", "requested_at", "received_at", "status_code",
+        *(["body"] if keep_body else []),
         top.isNotNull().alias("is_object"),
         hourly.isNotNull().alias("has_hourly"),
         F.try_variant_get(v, "$.hourly.time", "array<variant>").alias("time"),
@@ -95,7 +119,7 @@ def parsed(payloads: DataFrame) -> DataFrame:
 
 def with_reason(p: DataFrame) -> DataFrame:
     """Add ``reason``: the first reason that keeps a payload from landing, or null."""
-    times_ok = F.forall("time", lambda e: time_is_valid(element_text(e)))
+    times_ok = F.forall("time", lambda e: time_is_valid(F.try_variant_get(e, "$", "string")))
     short = None
     for var in VARIABLES:
         arr = F.col(f"a_{var}")
@@ -124,16 +148,21 @@ def rejects_with_body(payloads: DataFrame) -> DataFrame:
 
 def flatten(payloads: DataFrame) -> DataFrame:
     """One typed row per usable payload and position of ``hourly.time``."""
-    p = with_reason(parsed(payloads)).filter(F.col("reason").isNull())
+    return flatten_checked(with_reason(parsed(payloads)))
+
+
+def flatten_checked(checked: DataFrame) -> DataFrame:
+    """Flatten payloads that already carry their ``reason`` (see :func:`with_reason`)."""
+    p = checked.filter(F.col("reason").isNull())
     per_pos = F.transform(
         "time",
-        lambda e, i: F.struct(i.alias("pos"), element_text(e).alias("t"),
+        lambda e, i: F.struct(i.alias("pos"), F.try_variant_get(e, "$", "string").alias("t"),
                               *[F.get(F.col(f"a_{var}"), i).alias(var) for var in VARIABLES]))
     exploded = p.select("fetch_id", F.col("location").alias("city"), "latitude", "longitude", "requested_at",
                         "received_at", F.inline(per_pos))
     return exploded.select(
         "fetch_id", F.col("pos").cast("int").alias("pos"), "city", "latitude", "longitude",
-        time_date(F.col("t")).alias("date"), time_hour(F.col("t")).alias("hour"),
+        valid_time_date(F.col("t")).alias("date"), valid_time_hour(F.col("t")).alias("hour"),
         *[element_number(F.col(var)).alias(COLUMN_OF[var]) for var in MEASURES],
         integer_part(element_number(F.col("weathercode"))).alias("weathercode"),
         "requested_at", "received_at",
