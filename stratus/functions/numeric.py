@@ -23,7 +23,7 @@ def round_half_up(c: Column, scale: int) -> Column:
 
 
 def decimal_mean(c: Column) -> Column:
-    """Exact mean of values that are already short decimals (rounded figures).
+    """Exact mean of values that are short decimals (measurements, rounded figures).
 
     The values are summed as decimals, so the result does not depend on
     summation order or partitioning; it is then rounded with the caller's
@@ -32,6 +32,11 @@ def decimal_mean(c: Column) -> Column:
     return F.avg(c.cast("decimal(28,10)"))
 
 
+def decimal_sum(c: Column) -> Column:
+    """Exact total of short decimals; null when every input is null."""
+    return F.sum(c.cast("decimal(28,10)"))
+
+
 def rounded_mean(c: Column, scale: int) -> Column:
     """Mean of short decimals rounded to ``scale`` places, halves away from zero."""
     return F.round(decimal_mean(c), scale).cast("double")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, Settings
 from stratus.functions import weather_codes as wc
-from stratus.functions.numeric import next_daily_run, round_half_even, utc_timestamp
+from stratus.functions.numeric import decimal_mean, decimal_sum, next_daily_run, round_half_even, utc_timestamp
 
 HOUR_KEY = ("city", "date", "hour")
 DAY_KEY = ("city", "date")
@@ -52,14 +52,16 @@ WITH raw AS (
 def daily_aggregates(raw: DataFrame, key=DAY_KEY) -> DataFrame:
     """Unrounded per city-day means and totals plus the dominant code.
 
-    All aggregates are algebraic or map-side combinable (``mode`` keeps a
+    Means and totals are exact decimals, so a day's figures (and how they
+    round) never depend on partitioning or summation order.  All
+    aggregates are algebraic or map-side combinable (``mode`` keeps a
     per-group code histogram), so the shuffle carries partial results.
     """
     return raw.groupBy(*key).agg(
-        F.avg("temperature_c").alias("avg_temp_raw"),
-        F.sum("precipitation_mm").alias("precip_raw"),
-        F.avg("windspeed_kmh").alias("avg_wind_raw"),
-        F.avg("cloudcover_pct").alias("avg_cloud_raw"),
+        decimal_mean(F.col("temperature_c")).alias("avg_temp_raw"),
+        decimal_sum(F.col("precipitation_mm")).alias("precip_raw"),
+        decimal_mean(F.col("windspeed_kmh")).alias("avg_wind_raw"),
+        decimal_mean(F.col("cloudcover_pct")).alias("avg_cloud_raw"),
         F.mode("weathercode", True).alias("dominant_code"),
     )
 
@@ -71,24 +73,24 @@ def daily_rollup(raw: DataFrame) -> DataFrame:
     decimals, halves to even.
     """
     agg = raw.groupBy(*DAY_KEY).agg(
-        F.avg("temperature_c").alias("t"), F.sum("precipitation_mm").alias("p"),
-        F.avg("windspeed_kmh").alias("w"), F.avg("cloudcover_pct").alias("c"),
+        decimal_mean(F.col("temperature_c")).alias("t"), decimal_sum(F.col("precipitation_mm")).alias("p"),
+        decimal_mean(F.col("windspeed_kmh")).alias("w"), decimal_mean(F.col("cloudcover_pct")).alias("c"),
     )
     return agg.select(
         *DAY_KEY,
-        round_half_even(F.col("t"), 2).alias("avg_temp_c"),
-        round_half_even(F.col("p"), 2).alias("total_precip_mm"),
-        round_half_even(F.col("w"), 2).alias("avg_windspeed"),
-        round_half_even(F.col("c"), 2).alias("avg_cloudcover"),
+        round_half_even(F.col("t"), 2).cast("double").alias("avg_temp_c"),
+        round_half_even(F.col("p"), 2).cast("double").alias("total_precip_mm"),
+        round_half_even(F.col("w"), 2).cast("double").alias("avg_windspeed"),
+        round_half_even(F.col("c"), 2).cast("double").alias("avg_cloudcover"),
     )
 
 
 WEATHER_DAILY_ROLLUP_SQL = _RAW_HOURS_CTE + """
 SELECT city, date,
-  CAST(round_even(avg(temperature_c)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_temp_c,
-  CAST(round_even(sum(precipitation_mm)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS total_precip_mm,
-  CAST(round_even(avg(windspeed_kmh)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_windspeed,
-  CAST(round_even(avg(cloudcover_pct)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_cloudcover
+  CAST(round_even(avg(temperature_c::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_temp_c,
+  CAST(round_even(sum(precipitation_mm::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS total_precip_mm,
+  CAST(round_even(avg(windspeed_kmh::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_windspeed,
+  CAST(round_even(avg(cloudcover_pct::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_cloudcover
 FROM raw GROUP BY city, date
 """
 
@@ -145,8 +147,8 @@ counts AS (SELECT city, date, weathercode, count(*) AS n FROM raw
 best AS (SELECT city, date, weathercode FROM (
   SELECT *, row_number() OVER (PARTITION BY city, date ORDER BY n DESC, weathercode) AS rn
   FROM counts) WHERE rn = 1),
-agg AS (SELECT city, date, avg(temperature_c) AS t, sum(precipitation_mm) AS p,
-               avg(windspeed_kmh) AS w, avg(cloudcover_pct) AS c
+agg AS (SELECT city, date, avg(temperature_c::DECIMAL(28,10)) AS t, sum(precipitation_mm::DECIMAL(28,10)) AS p,
+               avg(windspeed_kmh::DECIMAL(28,10)) AS w, avg(cloudcover_pct::DECIMAL(28,10)) AS c
         FROM raw GROUP BY city, date),
 coded AS (SELECT a.*, b.weathercode AS code FROM agg a
           LEFT JOIN best b ON a.city = b.city AND a.date = b.date),
@@ -182,10 +184,10 @@ def staged_day_rows(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS, key=D
     days = classify_days(daily_aggregates(raw, key), settings)
     return days.select(
         *key,
-        round_half_even(F.col("avg_temp_raw"), 2).alias("avg_temp_c"),
-        round_half_even(F.col("precip_raw"), 2).alias("total_precip_mm"),
-        round_half_even(F.col("avg_wind_raw"), 2).alias("avg_windspeed"),
-        round_half_even(F.col("avg_cloud_raw"), 2).alias("avg_cloudcover"),
+        round_half_even(F.col("avg_temp_raw"), 2).cast("double").alias("avg_temp_c"),
+        round_half_even(F.col("precip_raw"), 2).cast("double").alias("total_precip_mm"),
+        round_half_even(F.col("avg_wind_raw"), 2).cast("double").alias("avg_windspeed"),
+        round_half_even(F.col("avg_cloud_raw"), 2).cast("double").alias("avg_cloudcover"),
         F.col("dominant_code").cast("int").alias("dominant_code"),
         "weather_label",
         F.col("is_rainy").cast("int").alias("is_rainy"),

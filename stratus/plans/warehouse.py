@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.schemas import LAYER_TABLES, QUARANTINE_TABLES
 
@@ -165,13 +165,26 @@ class Warehouse:
         if not self._fs.rename(self._p(staged), self._p(final)):
             raise RuntimeError(f"could not publish {staged} as {final}")
 
+    def _count_staged(self, staged: str, schema) -> int:
+        """Rows written to a staging folder, read back from the Parquet footers."""
+        if not self._fs.exists(self._p(staged)):
+            return 0
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        try:
+            return reader.parquet(staged).count()
+        except Exception as exc:  # an empty folder has no file to infer an ad-hoc schema from
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return 0
+            raise
+
     def append(self, table: str, rows: DataFrame, batch: str | None = None) -> int:
         """Publish ``rows`` as one new batch of ``table``; returns the row count written.
 
-        The count comes from the write itself (an observation), so the rows
-        are computed once.  An empty result publishes nothing.  With a
-        given ``batch`` name the append is idempotent: a batch that is
-        already published is not written again (0 is returned).
+        The rows are computed once, by the write; the count is then read
+        from the written files' footers.  An empty result publishes
+        nothing.  With a given ``batch`` name the append is idempotent: a
+        batch that is already published is not written again (0 is
+        returned).
         """
         if batch is not None and self.has_batch(table, batch):
             self.last_batch[table] = None
@@ -179,19 +192,17 @@ class Warehouse:
         schema = self.schema_of(table)
         if schema is not None:
             rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        obs = Observation(f"append_{table}_{uuid.uuid4().hex[:8]}")
-        observed = rows.observe(obs, F.count(F.lit(1)).alias("n"))
         staged = self._staging(table)
         part = self.partition_of(table)
         # Rebalance before writing: adaptive execution merges small output
         # partitions and splits skewed ones, so each folder gets few,
         # reasonably sized files whatever the key distribution.
-        balanced = observed.hint("rebalance", part) if part else observed.hint("rebalance")
+        balanced = rows.hint("rebalance", part) if part else rows.hint("rebalance")
         writer = balanced.write.mode("errorifexists")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(staged)
-        n = int(obs.get["n"])
+        n = self._count_staged(staged, schema)
         self.last_batch[table] = None
         if n > 0:
             batch = batch or f"batch={self.new_batch_id()}"
@@ -204,10 +215,10 @@ class Warehouse:
         assert table == MART_TABLE
         schema = self.schema_of(table)
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        obs = Observation(f"publish_mart_{uuid.uuid4().hex[:8]}")
         staged = self._staging(table)
-        rows.observe(obs, F.count(F.lit(1)).alias("n")).hint("rebalance").write.mode("errorifexists").parquet(staged)
+        rows.hint("rebalance").write.mode("errorifexists").parquet(staged)
+        n = self._count_staged(staged, schema)
         versions = self.versions()
         nxt = int(versions[-1].split("=", 1)[1]) + 1 if versions else 1
         self._publish(staged, f"{self.path(table)}/version={nxt}")
-        return nxt, int(obs.get["n"])
+        return nxt, n
