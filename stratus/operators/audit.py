@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from stratus.config import STAGES
+from stratus.functions.numeric import utc_date
 
 LOG_COLUMNS = ("run_id", "stage", "status", "rows_processed", "message", "started_at", "completed_at")
 
@@ -50,6 +51,15 @@ def stage_reliability(log: DataFrame) -> DataFrame:
                       (F.col("failed_runs") / F.col("runs")).alias("failure_rate"), "median_seconds")
 
 
+def stage_duration_trend(log: DataFrame) -> DataFrame:
+    """Per stage and UTC completion day: stage rows, median and longest duration in seconds."""
+    rows = distinct_log_rows(log).filter(F.col("completed_at").isNotNull() & F.col("started_at").isNotNull())
+    seconds = (F.unix_micros("completed_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    return (rows.groupBy("stage", utc_date(F.col("completed_at")).alias("run_date"))
+            .agg(F.count(F.lit(1)).alias("stage_rows"), F.median(seconds).alias("median_seconds"),
+                 F.max(seconds).alias("max_seconds")))
+
+
 _DISTINCT_LOG_CTE = """
 WITH lg AS (SELECT DISTINCT run_id, stage, status, rows_processed, message, started_at, completed_at FROM run_log)
 """
@@ -71,3 +81,10 @@ SELECT stage, count(DISTINCT run_id) AS runs,
        median((epoch_us(completed_at) - epoch_us(started_at)) / 1000000.0) AS median_seconds
 FROM lg GROUP BY stage
 """
+
+STAGE_DURATION_TREND_SQL = _DISTINCT_LOG_CTE + """
+SELECT stage, CAST(timezone('UTC', completed_at) AS DATE) AS run_date, count(*) AS stage_rows,
+       median((epoch_us(completed_at) - epoch_us(started_at)) / 1000000.0) AS median_seconds,
+       max((epoch_us(completed_at) - epoch_us(started_at)) / 1000000.0) AS max_seconds
+FROM lg WHERE completed_at IS NOT NULL AND started_at IS NOT NULL GROUP BY 1, 2
+"""

@@ -106,6 +106,13 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
                     F.col("n_pct_vs_baseline").alias("new_pct"))
 
 
+def stale_groups(mart: DataFrame, categories: DataFrame) -> DataFrame:
+    """Mart groups whose category no longer has staged apps; the mart keeps them until reviewed."""
+    return (mart.dropDuplicates(list(MART_KEY))
+            .join(categories.select("category").distinct(), "category", "left_anti")
+            .select("weather_label", "category", "record_count", "pct_vs_baseline", "refreshed_at"))
+
+
 # ----------------------------------------------------------------------------
 # SQL twins (DuckDB), appended after the fact CTE.
 

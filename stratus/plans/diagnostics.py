@@ -86,3 +86,11 @@ def weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     requests = fetch.fetch_requests(read_table(spark, tables_dir, "locations"))
     return fetch.replay_from_archive(requests, read_table(spark, tables_dir, "weather_payloads"))
+
+
+def payload_reject_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.reject_trend(read_table(spark, tables_dir, "weather_payloads"))
+
+
+def stage_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.stage_duration_trend(read_table(spark, tables_dir, "run_log"))

@@ -121,6 +121,12 @@ def top_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_insights(refreshed_mart(spark, tables_dir))
 
 
+def stale_mart_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published mart groups whose category has no staged apps any more."""
+    cats = facts.category_stats(staged_apps(spark, tables_dir))
+    return mart.stale_groups(read_table(spark, tables_dir, "published_insights"), cats)
+
+
 # ----------------------------------------------------------------------------
 # SQL twins (DuckDB) over the input tables.
 
@@ -189,3 +195,10 @@ TOP_INSIGHTS_SQL = with_staged(_MART_SQL + """
 SELECT weather_label, category, avg_rating, avg_install_index, pct_vs_baseline, insight_label
 FROM mart ORDER BY abs(pct_vs_baseline) DESC NULLS LAST, weather_label, category LIMIT 15
 """)
+
+STALE_MART_GROUPS_SQL = with_staged(facts.CATEGORY_STATS_CTE_TAIL + """,
+old1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY weather_label, category) AS rn
+                        FROM published_insights) WHERE rn = 1)
+SELECT weather_label, category, record_count, pct_vs_baseline, refreshed_at FROM old1
+WHERE category NOT IN (SELECT category FROM cstats)
+""")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from stratus.config import HOURLY_VARIABLES
 from stratus.functions.text import DECIMAL_PATTERN, strip
+from stratus.functions.numeric import utc_date
 
 VARIABLES = tuple(v for v, _ in HOURLY_VARIABLES)
 COLUMN_OF = dict(HOURLY_VARIABLES)
@@ -197,3 +198,10 @@ def time_split(payloads: DataFrame) -> DataFrame:
     return exploded.select("fetch_id", F.col("pos").cast("int").alias("pos"), text.alias("time_text"),
                            time_date(text).alias("date"), time_hour(text).alias("hour"),
                            time_is_valid(text).alias("valid"))
+
+
+def reject_trend(payloads: DataFrame) -> DataFrame:
+    """Rejected payloads per UTC request day and reason, with the places affected."""
+    return (rejects(payloads)
+            .groupBy(utc_date(F.col("requested_at")).alias("request_date"), "reason")
+            .agg(F.count(F.lit(1)).alias("payloads"), F.count_distinct("location").alias("locations")))

@@ -98,3 +98,26 @@ def test_hourly_completeness_lists_missing_hours(spark):
     df = spark.createDataFrame(rows, "city string, date date, hour int")
     r = diagnostics.hourly_completeness(df).collect()[0]
     assert (r.hours_present, r.missing_hours, r.null_hour_rows) == (22, [5, 17], 1)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_stage_duration_trend_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_frames_match(dplans.stage_duration_trend(spark, d), duck(d, audit.STAGE_DURATION_TREND_SQL),
+                        key=["stage", "run_date"])
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_payload_reject_trend_counts_rejects(spark, request, which):
+    d = request.getfixturevalue(which)
+    from stratus.sources import payloads
+
+    rejects = payloads.rejects(spark.read.parquet(f"{d}/weather_payloads.parquet")).collect()
+    got = {(r.request_date, r.reason): (r.payloads, r.locations)
+           for r in dplans.payload_reject_trend(spark, d).collect()}
+    want = {}
+    for r in rejects:
+        k = (r.requested_at.date(), r.reason)
+        n, locs = want.get(k, (0, set()))
+        want[k] = (n + 1, locs | ({r.location} if r.location is not None else set()))
+    assert got == {k: (n, len(locs)) for k, (n, locs) in want.items()}

@@ -151,3 +151,11 @@ def test_mart_reports_on_label_varying_facts(spark):
     assert rainy == ["C", "B", "A"] and sunny == ["B", "A", "C"]
     top = reports.top_deviations(m).collect()
     assert top[0].vs_baseline.endswith("%") and len(top) == 9
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_stale_mart_groups_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    got = fplans.stale_mart_groups(spark, d)
+    assert_frames_match(got, duck(d, fplans.STALE_MART_GROUPS_SQL), key=["weather_label", "category"])
+    assert got.count() > 0
