@@ -123,14 +123,23 @@ def staged_app_rows(raw: DataFrame) -> DataFrame:
 
 
 def catalog_rejects(lines: DataFrame) -> DataFrame:
-    """Every catalog line that does not become a staged app, with its reason."""
-    named = _stripped_app(lines).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("app").orderBy(F.col("row_seq").asc())))
-    reason = (F.when(F.col("app") == "", F.lit("blank_app"))
-              .when(F.col("_rn") > 1, F.lit("repeat"))
+    """Every catalog line that does not become a staged app, with its reason.
+
+    Blank names are rejected on their own and never grouped (they may be
+    a large share of the lines).  The first line of every other name
+    comes from a partial ``min`` aggregate joined back on the name, a join
+    whose hot names adaptive execution splits.
+    """
+    named = _stripped_app(lines)
+    blank = named.filter(F.col("app") == "").select(F.col("row_seq").alias("seq"), "app",
+                                                    F.lit("blank_app").alias("reason"))
+    real = named.filter(F.col("app") != "")
+    firsts = real.groupBy("app").agg(F.min("row_seq").alias("_first"))
+    reason = (F.when(F.col("row_seq") > F.col("_first"), F.lit("repeat"))
               .when(digits_to_long(F.col("installs")).isNull(), F.lit("no_installs")))
-    return (named.select(F.col("row_seq").alias("seq"), "app", reason.alias("reason"))
+    kept = (real.join(firsts, "app").select(F.col("row_seq").alias("seq"), "app", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+    return blank.unionByName(kept)
 
 
 def category_variants(lines: DataFrame) -> DataFrame:
