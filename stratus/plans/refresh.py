@@ -139,18 +139,33 @@ def ingest_apps(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAU
     return StageResult(writers.seed_once(wh, "raw_apps", raw))
 
 
-def pending_staged_rows(raw: DataFrame, staged: DataFrame, settings: Settings = DEFAULT_SETTINGS):
-    """Staged rows for the city-days that have raw hours and no staged row.
+def landed_days(wh: Warehouse, landed_hours: DataFrame | None) -> DataFrame:
+    """Distinct city-days with landed hours; only the two key columns are scanned."""
+    days = wh.read("raw_weather").select(*weather_ops.DAY_KEY)
+    if landed_hours is not None:
+        days = landed_hours.select(*weather_ops.DAY_KEY).unionByName(days)
+    return days.distinct()
+
+
+def pending_staged_rows(wh: Warehouse, landed_hours: DataFrame | None, staged: DataFrame,
+                        settings: Settings = DEFAULT_SETTINGS):
+    """Staged rows for the city-days that have landed hours and no staged row.
 
     Returns (rows, number of pending days, the persisted pending-day
-    frame).  The raw hours are cut down to pending days first (a
-    semi-join whose key side is broadcast after a size check), so a daily
-    run rolls up only the new days instead of the whole history.
+    frame).  Landed rows are cut down to the pending days (a semi-join
+    whose day side is broadcast after a size check) before the first
+    write per hour is chosen, so a daily run de-duplicates and rolls up
+    only the new days, never the whole history.
     """
-    todo = weather_ops.pending_days(raw, staged)
+    todo = landed_days(wh, landed_hours).join(staged.select(*weather_ops.DAY_KEY),
+                                               list(weather_ops.DAY_KEY), "left_anti")
     side, _ = fact_ops.checked_broadcast(todo, settings.broadcast_row_limit)
     pending = todo.count()
-    hours = raw.join(side, list(weather_ops.DAY_KEY), "left_semi")
+    key = list(weather_ops.DAY_KEY)
+    hours = wh.read("raw_weather").join(side, key, "left_semi").select(*RAW_COLUMNS, "ingested_at")
+    if landed_hours is not None:
+        inherited = weather_ops.first_write_hours(landed_hours.join(side, key, "left_semi"))
+        hours = inherited.select(*RAW_COLUMNS, "ingested_at").unionByName(hours)
     return weather_ops.staged_day_rows(hours, settings), pending, todo
 
 
@@ -160,8 +175,7 @@ def transform_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings =
     Pending days exclude staged keys by construction and only one refresh
     writes at a time, so the rows are appended without a second key check.
     """
-    raw = raw_weather_view(wh, inputs.landed_hours)
-    rows, pending, todo = pending_staged_rows(raw, wh.read("stg_weather"), settings)
+    rows, pending, todo = pending_staged_rows(wh, inputs.landed_hours, wh.read("stg_weather"), settings)
     try:
         if pending == 0:
             return StageResult(0)
