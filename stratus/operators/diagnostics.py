@@ -109,10 +109,11 @@ def hot_cities(hourly: DataFrame, share: float = 0.05) -> DataFrame:
     """Places holding at least ``share`` of all landed rows, with their row counts.
 
     Counts are combined map-side, so a hot place costs one partial count
-    per partition; the total is a one-row broadcast.
+    per partition; the total is summed from those counts (one scan) and
+    joined back as a one-row broadcast.
     """
     counts = hourly.groupBy("city").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = hourly.agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("approx_rows").alias("_n"))
     return (counts.crossJoin(F.broadcast(total))
             .filter(F.col("approx_rows") >= F.lit(share) * F.col("_n"))
             .select("city", "approx_rows"))
