@@ -44,9 +44,9 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def run_stage(spark: SparkSession, wh: Warehouse, inputs: refresh.RefreshInputs, stage: str,
               run_id: str) -> refresh.StageResult:
     """Run one stage on its own and append its audit row."""
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = refresh._now()
     res = refresh.STAGE_FUNCTIONS[stage](wh, inputs, DEFAULT_SETTINGS)
-    done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    done = refresh._now()
     wh.append("pipeline_log", refresh.audit_row(spark, run_id, stage, "success" if res.ok else "failed",
                                                  res.rows, res.message, started, done))
     return res
@@ -116,13 +116,13 @@ def mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate the mart refresh on the five checks; one row with the verdict."""
     wh, inputs, run_id = _through_staging(spark, tables_dir, "quality-gate")
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = refresh._now()
     refresh.build_fact(wh)
     passed, failed, mart_rows = refresh.gate(wh, inputs.published_mart)
     wh.append("pipeline_log", refresh.audit_row(
         spark, run_id, "load", "success" if passed else "failed", 0,
         "" if passed else "failed checks: " + "; ".join(failed), started,
-        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+        refresh._now()))
     return spark.createDataFrame([(passed, failed, mart_rows)],
                                  "passed boolean, failed_checks array<string>, mart_rows bigint")
 

@@ -68,7 +68,8 @@ class StageResult:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current time, zone-aware in UTC, so Spark stores it right in any session zone."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 # -- landed hours ---------------------------------------------------------------

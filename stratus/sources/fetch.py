@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, Settings
+from stratus.functions.numeric import utc_date
 
 Transport = Callable[[str, float], tuple]
 
@@ -43,7 +44,7 @@ def http_transport(url: str, timeout: float) -> tuple:
 def fetch_requests(locations: DataFrame, as_of: dt.date | None = None,
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One request per configured location with coordinates, for ``as_of - lookback .. as_of``."""
-    end = F.lit(as_of) if as_of is not None else F.current_date()
+    end = F.lit(as_of) if as_of is not None else utc_date(F.current_timestamp())
     start = F.date_sub(end, settings.lookback_days)
     query = F.concat(
         F.lit(settings.forecast_endpoint + "?latitude="), F.col("latitude").cast("string"),
@@ -62,13 +63,13 @@ def _fetch_partition(transport: Transport, timeout: float):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                requested = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                requested = pd.Timestamp.now(tz="UTC")
                 try:
                     status, body = transport(row.url, timeout)
                     error = None
                 except (urllib.error.URLError, OSError, ValueError) as exc:
                     status, body, error = None, None, str(exc)
-                received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                received = pd.Timestamp.now(tz="UTC")
                 out.append((row.fetch_id, row.location, row.latitude, row.longitude, row.start_date,
                             row.end_date, requested, received, status, error, body))
             yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in FETCH_SCHEMA.split(", ")])
