@@ -27,14 +27,15 @@ def decimal_mean(c: Column) -> Column:
 
     The values are summed as decimals, so the result does not depend on
     summation order or partitioning; it is then rounded with the caller's
-    rule and turned back into a double.
+    rule and turned back into a double.  Values beyond the decimal range
+    (|x| >= 1e28) and sums that overflow it give null instead of failing.
     """
-    return F.avg(c.cast("decimal(28,10)"))
+    return F.try_avg(c.try_cast("decimal(38,10)"))
 
 
 def decimal_sum(c: Column) -> Column:
     """Exact total of short decimals; null when every input is null."""
-    return F.sum(c.cast("decimal(28,10)"))
+    return F.try_sum(c.try_cast("decimal(38,10)"))
 
 
 def rounded_mean(c: Column, scale: int) -> Column:

@@ -43,12 +43,12 @@ def hourly_completeness(hourly: DataFrame) -> DataFrame:
     algebraic aggregate, so no per-day list of rows is ever collected.
     """
     in_day = F.col("hour").between(0, 23)
-    bit = F.when(in_day, F.pow(F.lit(2), F.col("hour")).cast("bigint"))
+    bit = F.pow(F.lit(2), F.when(in_day, F.col("hour"))).try_cast("bigint")
     agg = hourly.groupBy(*DAY_KEY).agg(
         F.coalesce(F.bit_or(bit), F.lit(0)).alias("mask"),
         F.count_if(F.col("hour").isNull()).alias("null_hour_rows"))
     missing = F.filter(F.sequence(F.lit(0), F.lit(23)),
-                       lambda h: F.col("mask").bitwiseAND(F.pow(F.lit(2), h).cast("bigint")) == 0)
+                       lambda h: F.col("mask").bitwiseAND(F.pow(F.lit(2), h).try_cast("bigint")) == 0)
     return agg.select(*DAY_KEY, F.bit_count("mask").cast("bigint").alias("hours_present"),
                       missing.alias("missing_hours"), "null_hour_rows")
 

@@ -111,7 +111,7 @@ SELECT coalesce(nullif(avg(installs), 0), 1.0)::DOUBLE AS baseline FROM stg_apps
 """
 
 CATEGORY_STATS_CTE_TAIL = """,
-cstats AS (SELECT category, CAST(round(avg(rating::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 3) AS DOUBLE) AS avg_rating, CAST(sum(installs) AS BIGINT) AS total_installs,
+cstats AS (SELECT category, CAST(round(avg(rating::DECIMAL(38,10))::VARCHAR::DECIMAL(38,18), 3) AS DOUBLE) AS avg_rating, CAST(sum(installs) AS BIGINT) AS total_installs,
                   count(*) AS app_count
            FROM stg_apps WHERE category IS NOT NULL AND installs IS NOT NULL GROUP BY category),
 ibase AS (SELECT coalesce(nullif(avg(installs), 0), 1.0)::DOUBLE AS baseline

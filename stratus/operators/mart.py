@@ -117,10 +117,10 @@ def stale_groups(mart: DataFrame, categories: DataFrame) -> DataFrame:
 # SQL twins (DuckDB), appended after the fact CTE.
 
 MART_CTE_TAIL = """,
-fbase AS (SELECT coalesce(nullif(avg(install_index::DECIMAL(28,10)), 0), 1.0)::DOUBLE AS b
+fbase AS (SELECT coalesce(nullif(avg(install_index::DECIMAL(38,10)), 0), 1.0)::DOUBLE AS b
           FROM fact WHERE install_index IS NOT NULL),
-grp AS (SELECT weather_label, category, avg(category_avg_rating::DECIMAL(28,10)) AS rating_mean,
-               avg(install_index::DECIMAL(28,10)) AS m,
+grp AS (SELECT weather_label, category, avg(category_avg_rating::DECIMAL(38,10)) AS rating_mean,
+               avg(install_index::DECIMAL(38,10)) AS m,
                count(*) AS record_count
         FROM fact WHERE weather_label IS NOT NULL AND category IS NOT NULL AND install_index IS NOT NULL
         GROUP BY weather_label, category HAVING count(*) >= 3),

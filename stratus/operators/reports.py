@@ -96,8 +96,8 @@ def daily_run_trend(log: DataFrame) -> DataFrame:
 
 WEATHER_DISTRIBUTION_SQL_TAIL = """
 SELECT city, weather_label, count(*) AS days,
-       CAST(round(avg(avg_temp_c::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS avg_temp_c,
-       CAST(round(avg(total_precip_mm::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_precip_mm
+       CAST(round(avg(avg_temp_c::DECIMAL(38,10))::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS avg_temp_c,
+       CAST(round(avg(total_precip_mm::DECIMAL(38,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_precip_mm
 FROM stg GROUP BY city, weather_label
 ORDER BY city, days DESC, weather_label
 """

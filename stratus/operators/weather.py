@@ -87,10 +87,10 @@ def daily_rollup(raw: DataFrame) -> DataFrame:
 
 WEATHER_DAILY_ROLLUP_SQL = _RAW_HOURS_CTE + """
 SELECT city, date,
-  CAST(round_even(avg(temperature_c::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_temp_c,
-  CAST(round_even(sum(precipitation_mm::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS total_precip_mm,
-  CAST(round_even(avg(windspeed_kmh::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_windspeed,
-  CAST(round_even(avg(cloudcover_pct::DECIMAL(28,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_cloudcover
+  CAST(round_even(avg(temperature_c::DECIMAL(38,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_temp_c,
+  CAST(round_even(sum(precipitation_mm::DECIMAL(38,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS total_precip_mm,
+  CAST(round_even(avg(windspeed_kmh::DECIMAL(38,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_windspeed,
+  CAST(round_even(avg(cloudcover_pct::DECIMAL(38,10))::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_cloudcover
 FROM raw GROUP BY city, date
 """
 
@@ -147,8 +147,8 @@ counts AS (SELECT city, date, weathercode, count(*) AS n FROM raw
 best AS (SELECT city, date, weathercode FROM (
   SELECT *, row_number() OVER (PARTITION BY city, date ORDER BY n DESC, weathercode) AS rn
   FROM counts) WHERE rn = 1),
-agg AS (SELECT city, date, avg(temperature_c::DECIMAL(28,10)) AS t, sum(precipitation_mm::DECIMAL(28,10)) AS p,
-               avg(windspeed_kmh::DECIMAL(28,10)) AS w, avg(cloudcover_pct::DECIMAL(28,10)) AS c
+agg AS (SELECT city, date, avg(temperature_c::DECIMAL(38,10)) AS t, sum(precipitation_mm::DECIMAL(38,10)) AS p,
+               avg(windspeed_kmh::DECIMAL(38,10)) AS w, avg(cloudcover_pct::DECIMAL(38,10)) AS c
         FROM raw GROUP BY city, date),
 coded AS (SELECT a.*, b.weathercode AS code FROM agg a
           LEFT JOIN best b ON a.city = b.city AND a.date = b.date),

@@ -183,11 +183,11 @@ FROM mart WHERE weather_label = 'Sunny' ORDER BY pct_vs_baseline DESC NULLS LAST
 
 CATEGORY_HEATMAP_SQL = with_staged(_MART_SQL + """
 SELECT category,
-  CAST(round(avg(CASE WHEN weather_label = 'Sunny' THEN pct_vs_baseline::DECIMAL(28,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS sunny_pct,
-  CAST(round(avg(CASE WHEN weather_label = 'Rainy' THEN pct_vs_baseline::DECIMAL(28,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS rainy_pct,
-  CAST(round(avg(CASE WHEN weather_label = 'Cloudy' THEN pct_vs_baseline::DECIMAL(28,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS cloudy_pct,
-  CAST(round(avg(CASE WHEN weather_label = 'Snowy' THEN pct_vs_baseline::DECIMAL(28,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS snowy_pct,
-  CAST(round(avg(CASE WHEN weather_label = 'Stormy' THEN pct_vs_baseline::DECIMAL(28,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS stormy_pct
+  CAST(round(avg(CASE WHEN weather_label = 'Sunny' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS sunny_pct,
+  CAST(round(avg(CASE WHEN weather_label = 'Rainy' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS rainy_pct,
+  CAST(round(avg(CASE WHEN weather_label = 'Cloudy' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS cloudy_pct,
+  CAST(round(avg(CASE WHEN weather_label = 'Snowy' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS snowy_pct,
+  CAST(round(avg(CASE WHEN weather_label = 'Stormy' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS stormy_pct
 FROM mart GROUP BY category ORDER BY rainy_pct DESC NULLS LAST, category
 """)
 

@@ -66,7 +66,8 @@ def integer_part(value: Column) -> Column:
 
 
 def _part(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).cast("int")
+    # try_cast: Spark may evaluate a field before the pattern check that guards it.
+    return F.substring(text, start, length).try_cast("int")
 
 
 def time_is_valid(text: Column) -> Column:
@@ -83,7 +84,7 @@ def time_is_valid(text: Column) -> Column:
 
 
 def time_date(text: Column) -> Column:
-    return F.when(time_is_valid(text), F.to_date(F.substring(text, 1, 10)))
+    return F.when(time_is_valid(text), valid_time_date(text))
 
 
 def time_hour(text: Column) -> Column:
@@ -92,7 +93,7 @@ def time_hour(text: Column) -> Column:
 
 def valid_time_date(text: Column) -> Column:
     """Date of a time text already known to be valid."""
-    return F.to_date(F.substring(text, 1, 10))
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
 def valid_time_hour(text: Column) -> Column:

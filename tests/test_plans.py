@@ -36,7 +36,7 @@ def test_scan_reads_only_needed_columns(spark, mid_dir):
 
 def test_roll_up_aggregates_partially(spark, mid_dir):
     text = plan_text(wplans.weather_daily_rollup(spark, mid_dir))
-    assert "partial_avg" in text and "partial_sum" in text
+    assert re.search(r"partial_\w*avg", text) and re.search(r"partial_\w*sum", text)
 
 
 def test_top_k_per_category_limits_before_shuffle(spark, mid_dir):
