@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, STAGES
 from stratus.operators import mart as mart_ops
-from stratus.operators import quality as quality_ops
 from stratus.plans import refresh, writers
 from stratus.plans.warehouse import MART_TABLE, Warehouse
 from stratus.session import fresh_warehouse
@@ -162,7 +161,3 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, stop_stage: str = "t
     order = F.array_position(F.array(*[F.lit(s) for s in STAGES]), F.col("stage"))
     return (wh.read("pipeline_log").filter(F.col("run_id") == last).orderBy(order)
             .select("stage", "status", "rows_processed"))
-
-
-def quality_results(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return quality_ops.check_results(wh.read("fct_weather_app_daily"))

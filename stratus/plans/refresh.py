@@ -81,29 +81,6 @@ def landed_keys(wh: Warehouse, landed_hours: DataFrame | None) -> DataFrame:
     return keys
 
 
-def landing_candidates(payloads: DataFrame) -> DataFrame:
-    """Flattened payload rows, one per hour key: earliest request, then fetch, then position."""
-    flat = payload_ops.flatten(payloads)
-    return writers.first_per_key(flat, weather_ops.HOUR_KEY,
-                                 [F.col("requested_at").asc(), F.col("fetch_id").asc(), F.col("pos").asc()])
-
-
-def new_hour_rows(payloads: DataFrame, wh: Warehouse, landed_hours: DataFrame | None,
-                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    cand = landing_candidates(payloads)
-    return writers.absent_keys(cand, landed_keys(wh, landed_hours), weather_ops.HOUR_KEY, settings).select(
-        *RAW_COLUMNS)
-
-
-def raw_weather_view(wh: Warehouse, landed_hours: DataFrame | None) -> DataFrame:
-    """Raw hours every stage reads: first writes of the inherited hours, plus appended keys."""
-    appended = wh.read("raw_weather").select(*RAW_COLUMNS, "ingested_at")
-    if landed_hours is None:
-        return appended
-    inherited = weather_ops.first_write_hours(landed_hours).select(*RAW_COLUMNS, "ingested_at")
-    return inherited.unionByName(appended)
-
-
 # -- stages ---------------------------------------------------------------------
 
 def ingest_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAULT_SETTINGS) -> StageResult:
