@@ -1,4 +1,4 @@
-"""Diagnostic, audit-log and payload jobs: each takes ``(spark, tables_dir)``."""
+"""Diagnostic and audit-log jobs: each takes ``(spark, tables_dir)``."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import audit, diagnostics, reports, weather
 from stratus.plans.weather import raw_hours, staged_days
-from stratus.sources import fetch, payloads
 from stratus.sources.tables import read_table
 
 
@@ -55,42 +54,11 @@ def daily_run_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_run_trend(read_table(spark, tables_dir, "run_log"))
 
 
-def weather_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payloads.flatten(read_table(spark, tables_dir, "weather_payloads")).select(*payloads.FLATTEN_COLUMNS)
-
-
-def weather_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payloads.coerce(read_table(spark, tables_dir, "weather_payloads"))
-
-
-def weather_time_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payloads.time_split(read_table(spark, tables_dir, "weather_payloads"))
-
-
-def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payloads.rejects(read_table(spark, tables_dir, "weather_payloads"))
-
-
 _RAW = weather._RAW_HOURS_CTE
 LATE_HOURS_SQL = _RAW + diagnostics.LATE_HOURS_TAIL
 WEATHER_RANGE_CHECK_SQL = _RAW + diagnostics.RANGE_CHECK_TAIL
 RAINY_STREAKS_SQL = weather.STAGED_DAYS_CTE_SQL + diagnostics.RAINY_STREAKS_TAIL
 
 
-def weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests for UTC today minus seven days through today, one per configured location.
-
-    Without network access the requests are answered from the payload
-    archive (the latest successful response per place); locations that
-    cannot be answered are skipped.
-    """
-    requests = fetch.fetch_requests(read_table(spark, tables_dir, "locations"))
-    return fetch.replay_from_archive(requests, read_table(spark, tables_dir, "weather_payloads"))
-
-
-def payload_reject_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payloads.reject_trend(read_table(spark, tables_dir, "weather_payloads"))
-
-
 def stage_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.stage_duration_trend(read_table(spark, tables_dir, "run_log"))

@@ -6,6 +6,7 @@ import pytest
 from stratus.operators import audit, diagnostics, reports
 from stratus.operators import weather as wops
 from stratus.plans import diagnostics as dplans
+from stratus.plans import landing as lplans
 from tests.compare import assert_frames_match, duck
 
 SQL_CASES = [
@@ -114,7 +115,7 @@ def test_payload_reject_trend_counts_rejects(spark, request, which):
 
     rejects = payloads.rejects(spark.read.parquet(f"{d}/weather_payloads.parquet")).collect()
     got = {(r.request_date, r.reason): (r.payloads, r.locations)
-           for r in dplans.payload_reject_trend(spark, d).collect()}
+           for r in lplans.payload_reject_trend(spark, d).collect()}
     want = {}
     for r in rejects:
         k = (r.requested_at.date(), r.reason)

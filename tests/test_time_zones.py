@@ -3,11 +3,12 @@
 import pytest
 
 from stratus.plans import diagnostics as dplans
+from stratus.plans import landing as lplans
 from stratus.plans import jobs
 from stratus.plans import weather as wplans
 
-ZONE_SENSITIVE = [dplans.daily_run_trend, dplans.late_hours, wplans.daily_replay, dplans.weather_time_split,
-                  dplans.stage_duration_trend, dplans.payload_reject_trend, dplans.weather_flatten]
+ZONE_SENSITIVE = [dplans.daily_run_trend, dplans.late_hours, wplans.daily_replay, lplans.weather_time_split,
+                  dplans.stage_duration_trend, lplans.payload_reject_trend, lplans.weather_flatten]
 
 
 def _rows(df):
