@@ -3,7 +3,7 @@
 import math
 import re
 
-from hypothesis import HealthCheck, given, settings, strategies as st
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from stratus.functions.text import digits_to_long, parse_price, parse_rating, strip
@@ -49,7 +49,7 @@ catalog_text = st.one_of(
     st.sampled_from(["NaN", "19", "Free", "Everyone", "$1,000", "3.0M", "-5", "1e3", "inf", " 4.1 ", "\t5　"]),
 )
 
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=15, deadline=None)
 
 
 @SETTINGS
