@@ -47,7 +47,7 @@ def run_stage(spark: SparkSession, wh: Warehouse, inputs: refresh.RefreshInputs,
     res = refresh.STAGE_FUNCTIONS[stage](wh, inputs, DEFAULT_SETTINGS)
     done = refresh._now()
     wh.append("pipeline_log", refresh.audit_row(spark, run_id, stage, "success" if res.ok else "failed",
-                                                 res.rows, res.message, started, done))
+                                                 res.rows, res.message, started, done), known_rows=1)
     return res
 
 
@@ -121,7 +121,7 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.append("pipeline_log", refresh.audit_row(
         spark, run_id, "load", "success" if passed else "failed", 0,
         "" if passed else "failed checks: " + "; ".join(failed), started,
-        refresh._now()))
+        refresh._now()), known_rows=1)
     return spark.createDataFrame([(passed, failed, mart_rows)],
                                  "passed boolean, failed_checks array<string>, mart_rows bigint")
 

@@ -264,7 +264,7 @@ def refresh_all(spark: SparkSession, wh: Warehouse, inputs: RefreshInputs, setti
                 raise
             except Exception as exc:  # a failed stage is audited, then ends the run unless non-fatal
                 wh.append("pipeline_log", audit_row(spark, run_id, stage, "failed", 0, str(exc)[:4000],
-                                                    started, _now()))
+                                                    started, _now()), known_rows=1)
                 if stage in NON_FATAL_STAGES:
                     continue
                 return run_id
@@ -272,7 +272,7 @@ def refresh_all(spark: SparkSession, wh: Warehouse, inputs: RefreshInputs, setti
                 interrupt(stage, "after")
             status = "success" if res.ok else "failed"
             wh.append("pipeline_log", audit_row(spark, run_id, stage, status, res.rows, res.message,
-                                                started, _now()))
+                                                started, _now()), known_rows=1)
             if not res.ok and stage not in NON_FATAL_STAGES:
                 return run_id
     return run_id

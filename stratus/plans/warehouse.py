@@ -177,14 +177,16 @@ class Warehouse:
                 return 0
             raise
 
-    def append(self, table: str, rows: DataFrame, batch: str | None = None) -> int:
+    def append(self, table: str, rows: DataFrame, batch: str | None = None, known_rows: int | None = None) -> int:
         """Publish ``rows`` as one new batch of ``table``; returns the row count written.
 
         The rows are computed once, by the write; the count is then read
         from the written files' footers.  An empty result publishes
         nothing.  With a given ``batch`` name the append is idempotent: a
         batch that is already published is not written again (0 is
-        returned).
+        returned).  ``known_rows`` is for small rows built on the driver
+        (an audit row): they are written as they are, without a
+        rebalancing shuffle or a read-back count.
         """
         if batch is not None and self.has_batch(table, batch):
             self.last_batch[table] = None
@@ -197,12 +199,13 @@ class Warehouse:
         # Rebalance before writing: adaptive execution merges small output
         # partitions and splits skewed ones, so each folder gets few,
         # reasonably sized files whatever the key distribution.
-        balanced = rows.hint("rebalance", part) if part else rows.hint("rebalance")
-        writer = balanced.write.mode("errorifexists")
+        if known_rows is None:
+            rows = rows.hint("rebalance", part) if part else rows.hint("rebalance")
+        writer = rows.write.mode("errorifexists")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(staged)
-        n = self._count_staged(staged, schema)
+        n = self._count_staged(staged, schema) if known_rows is None else known_rows
         self.last_batch[table] = None
         if n > 0:
             batch = batch or f"batch={self.new_batch_id()}"
