@@ -90,10 +90,13 @@ def ingest_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DE
     a daily batch is small next to the landed history.
     """
     checked = payload_ops.with_reason(payload_ops.parsed(inputs.payloads, keep_body=True)).persist()
+    cand = None
     try:
         flat = payload_ops.flatten_checked(checked)
+        # One candidate per hour key, kept for the key count and the anti-join that both read it.
         cand = writers.first_per_key(flat, weather_ops.HOUR_KEY,
-                                     [F.col("requested_at").asc(), F.col("fetch_id").asc(), F.col("pos").asc()])
+                                     [F.col("requested_at").asc(), F.col("fetch_id").asc(),
+                                      F.col("pos").asc()]).persist()
         rows = writers.absent_keys(cand, landed_keys(wh, inputs.landed_hours), weather_ops.HOUR_KEY, settings)
         n = wh.append("raw_weather", rows.select(*RAW_COLUMNS).withColumn("ingested_at", F.current_timestamp()))
         rejected = (checked.filter(F.col("reason").isNotNull())
@@ -105,6 +108,8 @@ def ingest_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DE
                        if r.location is not None)
     finally:
         checked.unpersist()
+        if cand is not None:
+            cand.unpersist()
     return StageResult(n, f"rejected: {', '.join(names)}" if names else "")
 
 
