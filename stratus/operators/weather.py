@@ -16,6 +16,8 @@ from stratus.functions.numeric import decimal_mean, decimal_sum, next_daily_run,
 
 HOUR_KEY = ("city", "date", "hour")
 DAY_KEY = ("city", "date")
+# Key parts that may be null (a null hour is one value); city and date never are.
+NULLABLE_HOUR_KEY = ("hour",)
 
 
 def first_writes(rows: DataFrame, order_by=("obs_id",), key=HOUR_KEY) -> DataFrame:

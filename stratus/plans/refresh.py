@@ -97,7 +97,8 @@ def ingest_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DE
         cand = writers.first_per_key(flat, weather_ops.HOUR_KEY,
                                      [F.col("requested_at").asc(), F.col("fetch_id").asc(),
                                       F.col("pos").asc()]).persist()
-        rows = writers.absent_keys(cand, landed_keys(wh, inputs.landed_hours), weather_ops.HOUR_KEY, settings)
+        rows = writers.absent_keys(cand, landed_keys(wh, inputs.landed_hours), weather_ops.HOUR_KEY, settings,
+                                   weather_ops.NULLABLE_HOUR_KEY)
         n = wh.append("raw_weather", rows.select(*RAW_COLUMNS).withColumn("ingested_at", F.current_timestamp()))
         rejected = (checked.filter(F.col("reason").isNotNull())
                     .select("fetch_id", "location", "requested_at", "reason", "body")

@@ -22,8 +22,16 @@ from stratus.operators import mart as mart_ops
 from stratus.plans.warehouse import MART_TABLE, Warehouse
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, key) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
+def null_safe_match(left: DataFrame, right: DataFrame, key, nullable=None) -> Column:
+    """Key equality where null equals null in the ``nullable`` columns (all of them by default).
+
+    Plain equality on never-null columns keeps them usable for dynamic
+    partition pruning (a date-partitioned table is pruned at run time to
+    the dates the other side holds).
+    """
+    nullable = key if nullable is None else nullable
+    return reduce(lambda a, b: a & b,
+                  [left[k].eqNullSafe(right[k]) if k in nullable else left[k] == right[k] for k in key])
 
 
 def first_per_key(rows: DataFrame, key, order) -> DataFrame:
@@ -32,8 +40,9 @@ def first_per_key(rows: DataFrame, key, order) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def absent_keys(rows: DataFrame, existing: DataFrame, key, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """``rows`` whose key (null-safe) does not occur in ``existing``.
+def absent_keys(rows: DataFrame, existing: DataFrame, key, settings: Settings = DEFAULT_SETTINGS,
+                nullable=None) -> DataFrame:
+    """``rows`` whose key does not occur in ``existing``; null equals null in ``nullable`` key columns.
 
     ``existing`` is first cut down to the keys that occur in ``rows``: the
     incoming key set is counted and broadcast when it is within the
@@ -46,14 +55,14 @@ def absent_keys(rows: DataFrame, existing: DataFrame, key, settings: Settings =
         keys_side = keys
     ex = existing.select(*key).alias("_ex")
     kk = keys_side.alias("_k")
-    hits = ex.join(kk, null_safe_match(ex, kk, key), "left_semi").distinct()
+    hits = ex.join(kk, null_safe_match(ex, kk, key, nullable), "left_semi").distinct()
     r = rows.alias("_r")
     h = hits.alias("_h")
-    return r.join(h, null_safe_match(r, h, key), "left_anti")
+    return r.join(h, null_safe_match(r, h, key, nullable), "left_anti")
 
 
 def append_new_keys(wh: Warehouse, table: str, rows: DataFrame, key, existing: DataFrame | None = None,
-                    order=None, settings: Settings = DEFAULT_SETTINGS) -> int:
+                    order=None, settings: Settings = DEFAULT_SETTINGS, nullable=None) -> int:
     """Append rows whose key the table lacks, one per key (first by ``order``).
 
     ``existing`` defaults to the published table; callers may pass a wider
@@ -62,7 +71,7 @@ def append_new_keys(wh: Warehouse, table: str, rows: DataFrame, key, existing: D
     if order is not None:
         rows = first_per_key(rows, key, order)
     existing = wh.read(table) if existing is None else existing
-    return wh.append(table, absent_keys(rows, existing, key, settings))
+    return wh.append(table, absent_keys(rows, existing, key, settings, nullable))
 
 
 def seed_once(wh: Warehouse, table: str, rows: DataFrame) -> int:
@@ -78,7 +87,8 @@ def insert_ignore(wh: Warehouse, table: str, rows: DataFrame, key, required=None
     required = list(required or key)
     cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
     candidates = first_per_key(rows.filter(cond), key, [F.lit(1)])
-    return wh.append(table, absent_keys(candidates, wh.read(table), key, settings))
+    nullable = [k for k in key if k not in required]
+    return wh.append(table, absent_keys(candidates, wh.read(table), key, settings, nullable))
 
 
 def current_mart(wh: Warehouse, published: DataFrame | None = None) -> DataFrame:

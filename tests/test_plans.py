@@ -73,3 +73,15 @@ def test_mart_baseline_is_a_one_row_broadcast(spark, small_dir):
 
     text = plan_text(fplans.new_mart(spark, small_dir))
     assert re.search(r"BroadcastExchange", text)
+
+
+def test_landed_table_is_pruned_to_the_batch_dates(spark, mid_dir):
+    from stratus.plans import refresh
+
+    inputs = jobs.refresh_inputs(spark, mid_dir)
+    wh = jobs.new_warehouse(spark, "prune")
+    refresh.ingest_weather(wh, inputs)
+    batch = spark.read.parquet(f"{mid_dir}/hourly_obs.parquet").select(*weather.HOUR_KEY).limit(100)
+    rows = writers.absent_keys(batch, refresh.landed_keys(wh, None), weather.HOUR_KEY,
+                               nullable=weather.NULLABLE_HOUR_KEY)
+    assert "dynamicpruningexpression(date" in plan_text(rows, "formatted")
