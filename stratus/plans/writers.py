@@ -44,15 +44,23 @@ def absent_keys(rows: DataFrame, existing: DataFrame, key, settings: Settings =
                 nullable=None) -> DataFrame:
     """``rows`` whose key does not occur in ``existing``; null equals null in ``nullable`` key columns.
 
-    ``existing`` is first cut down to the keys that occur in ``rows``: the
-    incoming key set is counted and broadcast when it is within the
-    broadcast limit, otherwise both sides are shuffled on the key.
+    ``existing`` is first cut down to what ``rows`` can match.  One small
+    job counts the incoming keys and, when the key has a ``date``, takes
+    their date range: the published side is filtered to that range (its
+    date partitions and Parquet row groups outside it are never read),
+    then narrowed by a semi-join with the incoming keys, broadcast when
+    their count is within the limit.  Otherwise both sides are shuffled
+    on the key.
     """
     keys = rows.select(*key).distinct()
-    if keys.count() <= settings.broadcast_row_limit:
-        keys_side = F.broadcast(keys)
+    if "date" in key:
+        stats = keys.agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+        if stats["lo"] is not None:
+            existing = existing.filter(F.col("date").between(F.lit(stats["lo"]), F.lit(stats["hi"])))
+        n = stats["n"]
     else:
-        keys_side = keys
+        n = keys.count()
+    keys_side = F.broadcast(keys) if n <= settings.broadcast_row_limit else keys
     ex = existing.select(*key).alias("_ex")
     kk = keys_side.alias("_k")
     hits = ex.join(kk, null_safe_match(ex, kk, key, nullable), "left_semi").distinct()

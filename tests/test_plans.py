@@ -75,7 +75,7 @@ def test_mart_baseline_is_a_one_row_broadcast(spark, small_dir):
     assert re.search(r"BroadcastExchange", text)
 
 
-def test_landed_table_is_pruned_to_the_batch_dates(spark, mid_dir):
+def test_landed_table_is_pruned_to_the_batch_date_range(spark, mid_dir):
     from stratus.plans import refresh
 
     inputs = jobs.refresh_inputs(spark, mid_dir)
@@ -84,4 +84,5 @@ def test_landed_table_is_pruned_to_the_batch_dates(spark, mid_dir):
     batch = spark.read.parquet(f"{mid_dir}/hourly_obs.parquet").select(*weather.HOUR_KEY).limit(100)
     rows = writers.absent_keys(batch, refresh.landed_keys(wh, None), weather.HOUR_KEY,
                                nullable=weather.NULLABLE_HOUR_KEY)
-    assert "dynamicpruningexpression(date" in plan_text(rows, "formatted")
+    text = plan_text(rows, "formatted")
+    assert re.search(r"PartitionFilters: \[[^\]]*date[^\]]*>= ", text), text
