@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from stratus.functions.numeric import rounded_mean
 from stratus.functions.text import (blank_if_null, digits_to_long, parse_price, parse_rating, strip)
 
 # The nine catalog fields the jobs read, in file order.
@@ -174,6 +175,15 @@ def top_apps_per_category(staged: DataFrame, k: int = 3) -> DataFrame:
             .select("category", F.col("rank").cast("int").alias("rank"), "app", "installs", "reviews", "rating"))
 
 
+def category_price_mix(staged: DataFrame) -> DataFrame:
+    """Per category of staged apps: apps, share of free apps (%, 1 dp) and mean price of paid apps (2 dp)."""
+    return (staged.filter(F.col("category").isNotNull())
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("apps"),
+                 F.round(F.lit(100.0) * F.avg(F.col("is_free").cast("double")), 1).alias("free_pct"),
+                 rounded_mean(F.when(F.col("is_free") == 0, F.col("price")), 2).alias("avg_paid_price")))
+
+
 def approx_distinct_apps(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     """Distinct app names per normalized category from mergeable HLL sketches.
 
@@ -329,3 +339,11 @@ SELECT category, CAST(rank AS INTEGER) AS rank, app, installs, reviews, rating F
                                ORDER BY installs DESC, reviews DESC NULLS LAST, app) AS rank
   FROM stg_apps WHERE category IS NOT NULL AND installs IS NOT NULL) WHERE rank <= 3
 """
+
+CATEGORY_PRICE_MIX_SQL = STAGED_APPS_CTE + """
+SELECT category, count(*) AS apps,
+       CAST(round((100.0 * avg(is_free::DOUBLE))::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS free_pct,
+       CAST(round(avg(CASE WHEN is_free = 0 THEN price::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE)
+         AS avg_paid_price
+FROM stg_apps WHERE category IS NOT NULL GROUP BY category
+"""

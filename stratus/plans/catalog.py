@@ -76,3 +76,7 @@ def approx_distinct_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_install_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apps.approx_install_quantiles(staged_apps(spark, tables_dir))
+
+
+def category_price_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apps.category_price_mix(staged_apps(spark, tables_dir))

@@ -22,6 +22,7 @@ SQL_CASES = [
     ("category_variants", cplans.category_variants, apps.CATEGORY_VARIANTS_SQL, ["category", "variant"]),
     ("catalog_duplicate_apps", cplans.catalog_duplicate_apps, apps.CATALOG_DUPLICATE_APPS_SQL, ["app"]),
     ("top_apps_per_category", cplans.top_apps_per_category, apps.TOP_APPS_PER_CATEGORY_SQL, ["category", "rank"]),
+    ("category_price_mix", cplans.category_price_mix, apps.CATEGORY_PRICE_MIX_SQL, ["category"]),
 ]
 
 
