@@ -158,17 +158,21 @@ def flatten(payloads: DataFrame) -> DataFrame:
 def flatten_checked(checked: DataFrame) -> DataFrame:
     """Flatten payloads that already carry their ``reason`` (see :func:`with_reason`)."""
     p = checked.filter(F.col("reason").isNull())
-    per_pos = F.transform(
-        "time",
-        lambda e, i: F.struct(i.alias("pos"), F.try_variant_get(e, "$", "string").alias("t"),
-                              *[F.get(F.col(f"a_{var}"), i).alias(var) for var in VARIABLES]))
-    exploded = p.select("fetch_id", F.col("location").alias("city"), "latitude", "longitude", "requested_at",
-                        "received_at", F.inline(per_pos))
+    # Missing arrays (allowed for a single timestamp) become empty, so the zip pads them with nulls;
+    # positions past the end of ``time`` are dropped.
+    arrays = p.select("fetch_id", F.col("location").alias("city"), "latitude", "longitude", "requested_at",
+                      "received_at", "n", "time",
+                      *[F.coalesce(F.col(f"a_{var}"), F.array().cast("array<variant>")).alias(var)
+                        for var in VARIABLES])
+    exploded = (arrays.select("fetch_id", "city", "latitude", "longitude", "requested_at", "received_at", "n",
+                              F.posexplode(F.arrays_zip("time", *VARIABLES)).alias("pos", "z"))
+                .filter(F.col("pos") < F.col("n")))
+    t = F.try_variant_get(F.col("z.time"), "$", "string")
     return exploded.select(
         "fetch_id", F.col("pos").cast("int").alias("pos"), "city", "latitude", "longitude",
-        valid_time_date(F.col("t")).alias("date"), valid_time_hour(F.col("t")).alias("hour"),
-        *[element_number(F.col(var)).alias(COLUMN_OF[var]) for var in MEASURES],
-        integer_part(element_number(F.col("weathercode"))).alias("weathercode"),
+        valid_time_date(t).alias("date"), valid_time_hour(t).alias("hour"),
+        *[element_number(F.col(f"z.{var}")).alias(COLUMN_OF[var]) for var in MEASURES],
+        integer_part(element_number(F.col("z.weathercode"))).alias("weathercode"),
         "requested_at", "received_at",
     )
 
