@@ -14,6 +14,7 @@ inflected and compounded forms of an abusive stem.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,13 +77,18 @@ def unit_rates(texts: pa.Array, wanted: np.ndarray) -> np.ndarray:
     return np.minimum(100 * rates / np.maximum(n_words, 1)[:, None], MOST_PERCENT)
 
 
-def rate_moments(texts: pa.Array, wanted: np.ndarray, rows: int = 250) -> tuple[np.ndarray, np.ndarray]:
+def rates_by_part(texts: pa.Array, wanted: np.ndarray, rows: int = 200) -> Iterator[np.ndarray]:
+    """``unit_rates`` of a few texts at a time, which bounds memory."""
+    for begin in range(0, len(texts), rows):
+        yield unit_rates(texts.slice(begin, rows), wanted)
+
+
+def rate_moments(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mean and variance of every wanted unit's rate over the texts."""
     total, squares = np.zeros(len(wanted)), np.zeros(len(wanted))
-    for begin in range(0, len(texts), rows):
-        rates = unit_rates(texts.slice(begin, rows), wanted)[:, :-1]
-        total += rates.sum(0)
-        squares += (rates ** 2).sum(0)
+    for rates in rates_by_part(texts, wanted):
+        total += rates[:, :-1].sum(0)
+        squares += (rates[:, :-1] ** 2).sum(0)
     mean = total / len(texts)
     return mean, np.maximum(squares / len(texts) - mean ** 2, 0)
 
@@ -90,8 +96,11 @@ def rate_moments(texts: pa.Array, wanted: np.ndarray, rows: int = 250) -> tuple[
 def telling_units(toxic: pa.Array, unlabelled: pa.Array) -> np.ndarray:
     """Units that the confirmed texts use far more than the unlabelled ones, sorted by hash."""
     held = [np.unique(word_units(toxic.slice(row, 1))[0]) for row in range(len(toxic))]
-    found, count = np.unique(np.concatenate(held), return_counts=True)
-    wanted = found[(found != 0) & (count >= max(LEAST_DOCUMENTS, LEAST_SHARE * len(toxic)))]
+    frequent = []
+    for part in range(16):  # a sixteenth of all units at a time
+        found, count = np.unique(np.concatenate([units[units % 16 == part] for units in held]), return_counts=True)
+        frequent.append(found[(found != 0) & (count >= max(LEAST_DOCUMENTS, LEAST_SHARE * len(toxic)))])
+    wanted = np.sort(np.concatenate(frequent))
     ours, our_variance = rate_moments(toxic, wanted)
     usual, usual_variance = rate_moments(unlabelled, wanted)
     surplus = (ours - usual) / np.sqrt((usual_variance + our_variance / len(toxic) + 1e-4) / len(toxic))
@@ -136,7 +145,7 @@ def train_share(rows: pd.DataFrame) -> pd.DataFrame:
     weights = np.array([0.0, np.log(prior / (1 - prior))])
     if positive.any() and not positive.all():
         units = telling_units(texts.filter(pa.array(positive)), texts.filter(pa.array(~positive)))
-        weights = fit_non_negative(unit_rates(texts, units), positive, prior).astype(float)
+        weights = fit_non_negative(np.concatenate(list(rates_by_part(texts, units))), positive, prior).astype(float)
     return pd.DataFrame({"units": [units.astype(np.int64).tolist()], "weights": [weights.tolist()]})
 
 
