@@ -117,6 +117,23 @@ def mix_pieces(planned: DataFrame, output_shards: int = OUTPUT_SHARDS, block_wor
         words_in_block(F.col("block"), block_words).alias("n_words"))
 
 
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """Whole documents in target proportions: each row as often as the mix takes its words.
+
+    A fraction of a document counts as a chance to be taken once more,
+    drawn by a hash, so the sources' words come near their targets. Rows
+    without words are not part of a mix of words. ``documents`` must be
+    read from files, where a row's place identifies it.
+    """
+    placed = documents.withColumn("_row", F.monotonically_increasing_id())
+    sizes = settle(placed.select("_row", "source", word_count(F.col("text")).alias("size")))
+    chance = F.pmod(F.xxhash64("_row", F.lit(7)), F.lit(1 << 20)) / (1 << 20)
+    copies = F.floor(words_taken() / F.col("size") + chance).cast("int")
+    taken = plan_mix(sizes).where("size > 0").select("_row", copies.alias("_copies")).where("_copies > 0")
+    return placed.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
+        *(F.col(f"`{name}`") for name in documents.columns))
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's size and target."""
     sizes = settle(spark.read.parquet(f"{tables_dir}/documents.parquet").select(

@@ -10,11 +10,13 @@ point beyond that is a segment that each document may leave out, and it
 leaves out its smallest ones: those agree by chance most often. How many
 points to buy is decided by cost for every size band.
 
-Sets that share a segment are candidates and are verified exactly.
+Sets that share a segment are candidates. A sketch of about one bit per
+element bounds their differences from below and drops most of those that
+agree by chance; the rest are verified exactly on their whole sets.
 Equal sets are one set throughout. Candidates are first linked to the
 smallest set of their segment; only sets that these links leave in
-different components are then compared pair by pair, so groups of copies
-are never expanded into all pairs.
+different components are then compared with each other, so groups of
+copies are never expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from stratus.llm.shared import settle
 from stratus.llm.words import scramble, shingle_hashes, split_words, text_blocks
 
 MOST_SPARE = 6
+BROADCAST_ROWS = 1_000_000  # longer lists of row numbers are joined by a shuffle
 
 
 @dataclass(frozen=True)
@@ -126,17 +129,42 @@ def set_name(shingles: np.ndarray) -> int:
     return int(scramble(scramble(shingles).sum(keepdims=True) + np.uint64(len(shingles))).astype(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Bit i is the parity of the elements that hash to i; there are about as many bits as elements, 64 at least."""
+    bits = 1 << max(6, len(shingles).bit_length() - 1)
+    place = (scramble(shingles ^ np.uint64(0xA5A5A5A5)) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """A sketch of fewer bytes for the same set: parities of places that coincide add up."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, dtype=np.uint8).reshape(-1, size)).view(np.uint64)
+
+
+def may_be_similar(threshold: Threshold, size, sizes, sketch: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """False where set sizes or sketches rule out that a set is similar to the others."""
+    total = size + sizes
+    differences = np.bitwise_count(sketches ^ sketch).sum(-1, dtype=np.int64)
+    return ((threshold.whole * np.minimum(size, sizes) >= threshold.part * np.maximum(size, sizes))
+            & (differences * (threshold.whole + threshold.part) <= total * (threshold.whole - threshold.part)))
+
+
 def name_sets(documents: DataFrame, words_per_shingle: int) -> DataFrame:
-    """Per document its id, set size and set name (null for an empty set)."""
+    """Per document its id and its set's size, name and sketch (the last two null for an empty set)."""
     def describe(batches):
         for batch in text_blocks(batches):
-            sets = [(len(s), set_name(s) if len(s) else None) for s in shingle_sets(batch.column("text"), words_per_shingle)]
+            sizes, names, sketches = [], [], []
+            for shingles in shingle_sets(batch.column("text"), words_per_shingle):
+                sizes.append(len(shingles))
+                names.append(set_name(shingles) if len(shingles) else None)
+                sketches.append(parity_sketch(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([x for _, x in sets], pa.int64())],
-                names=["doc_id", "n_shingles", "set"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "set", "sketch"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, set long")
+    return documents.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {kind}, n_shingles long, set long, sketch binary")
 
 
 def sign_sets(documents: DataFrame, words_per_shingle: int, threshold: Threshold, plan: list[Allocation]) -> DataFrame:
@@ -187,8 +215,86 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
     return signed.repartition("signature").mapInArrow(shared, "signature long, set long")
 
 
-def similar_links(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) of set names that are similar, verified on their whole sets."""
+def plausible(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) that sizes and sketches allow to be similar."""
+    def compare(batches):
+        for batch in batches:
+            keep = []
+            for n_a, n_b, one, other in zip(*(batch.column(name).to_pylist() for name in ("n_a", "n_b", "sketch_a", "sketch_b"))):
+                size = min(len(one), len(other))
+                keep.append(bool(may_be_similar(threshold, n_a, n_b, folded(one, size), folded(other, size))))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    one = sets.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    other = sets.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
+        compare, "a long, b long")
+
+
+def pairs_across(rows: DataFrame, threshold: Threshold) -> DataFrame:
+    """Plausible pairs (a, b) of sets that share a signature but no component.
+
+    ``rows`` has signature, set, component, n and sketch. Every set
+    outside a signature's largest component is compared with the sets of
+    all other components; only plausible pairs leave the task.
+    """
+    def compare(batches):
+        table = pa.Table.from_batches(list(batches))
+        if not table.num_rows:
+            return
+        table = table.combine_chunks()
+        signature, name, component, size = (table.column(c).to_numpy() for c in ("signature", "set", "component", "n"))
+        sketches = table.column("sketch")
+        order = np.argsort(signature, kind="stable")
+        found = set()
+        for group in np.split(order, np.flatnonzero(np.diff(signature[order])) + 1):
+            labels, own, count = np.unique(component[group], return_inverse=True, return_counts=True)
+            if len(labels) < 2:
+                continue
+            held = [sketches[int(i)].as_py() for i in group]
+            least = min(map(len, held))
+            bits = np.stack([folded(x, least) for x in held])
+            for i in np.flatnonzero(own != count.argmax()):
+                near = may_be_similar(threshold, size[group[i]], size[group], bits[i], bits) & (own != own[i])
+                found.update((min(name[group[i]], other), max(name[group[i]], other)) for other in name[group[near]])
+        pairs = sorted(found)
+        yield pa.RecordBatch.from_arrays([pa.array([int(pair[side]) for pair in pairs], pa.int64()) for side in (0, 1)],
+                                         names=["a", "b"])
+
+    return rows.select("signature", "set", "component", "n", "sketch").repartition("signature").mapInArrow(
+        compare, "a long, b long").distinct()
+
+
+def whole_sets(documents: DataFrame, words_per_shingle: int, pairs: DataFrame) -> DataFrame:
+    """(set, shingles as bytes) of the sets in ``pairs`` (a, b).
+
+    A bitmap of fixed size keeps most other sets from being shuffled;
+    those that slip through meet no pair.
+    """
+    bits, part_bits = 1 << 24, 1 << 15
+    place = F.pmod("set", F.lit(bits))
+    rows = pairs.select(F.explode(F.array("a", "b")).alias("set")).groupBy(F.floor(place / part_bits).alias("part")).agg(
+        F.bitmap_construct_agg(place % part_bits).alias("bits")).collect()  # 2 MB at most
+    wanted = {row["part"]: bytes(row["bits"]) for row in rows}
+
+    def is_wanted(name: int) -> bool:
+        part, bit = divmod(name % bits, part_bits)
+        return part in wanted and wanted[part][bit >> 3] >> (bit & 7) & 1 == 1
+
+    def collect(batches):
+        for batch in text_blocks(batches):
+            found = {}
+            for shingles in shingle_sets(batch.column("text"), words_per_shingle):
+                if len(shingles) and is_wanted(name := set_name(shingles)):
+                    found[name] = shingles.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
+                                             names=["set", "shingles"])
+
+    return documents.select("text").mapInArrow(collect, "set long, shingles binary").dropDuplicates(["set"])
+
+
+def similar_links(pairs: DataFrame, documents: DataFrame, words_per_shingle: int, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) of set names that are similar, verified on their whole sets. ``pairs`` is settled."""
     def verify(batches):
         for batch in batches:
             similar = []
@@ -199,6 +305,7 @@ def similar_links(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> Da
                 similar.append(threshold.whole * common >= threshold.part * (len(merged) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
+    sets = whole_sets(documents, words_per_shingle, pairs)
     one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("set").alias("b"), F.col("shingles").alias("set_b"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
@@ -208,74 +315,55 @@ def similar_components(documents: DataFrame, threshold: Threshold, words_per_shi
     """Per document doc_id, n_shingles and component_id, the smallest id reachable by links.
 
     Documents link when their shingle sets reach the threshold. Empty
-    and null texts have an empty set and link with nothing, and so do
-    rows without an id. Repeated rows are each returned.
+    and null texts have an empty set and link with nothing. Repeated
+    rows are each returned; a row without an id takes its component from
+    the others and is never its smallest.
     """
     named = settle(name_sets(documents, words_per_shingle))
-    sizes = named.where("set is not null").groupBy("set").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("smallest"))
+    sets = named.where("set is not null").groupBy("set").agg(
+        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("smallest"))
     largest = named.agg(F.max("n_shingles")).first()[0] or 1
     bands = threshold.band(largest) + 1
     starts = [threshold.bounds(band)[0] for band in range(bands)]
     band = F.size(F.filter(F.lit(starts), lambda start: start <= F.col("n"))) - 1
-    in_band = {row["band"]: row["count"] for row in sizes.select(band.alias("band")).groupBy("band").count().collect()}
+    in_band = {row["band"]: row["count"] for row in sets.select(band.alias("band")).groupBy("band").count().collect()}
     plan = [allocate(threshold, number, in_band.get(number, 0)) for number in range(bands)]
 
     shared = settle(shared_signatures(sign_sets(documents, words_per_shingle, threshold, plan)))
     stars = shared.join(shared.groupBy("signature").agg(F.min("set").alias("a")), "signature").where("a <> set").select(
         "a", F.col("set").alias("b")).distinct()
-    sets = settle(sets_of(documents, words_per_shingle, shared))
-    links = settle(similar_links(stars, sets, threshold))
-    joined = connected_components(links).withColumnRenamed("node", "set")
+    stars = settle(plausible(stars, sets, threshold))
+    links = settle(similar_links(stars, documents, words_per_shingle, threshold))
 
     # What the stars left apart: sets that share a signature but not yet a component.
+    joined = connected_components(links).withColumnRenamed("node", "set")
     labelled = shared.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
     split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low <> high").select("signature")
-    apart = settle(labelled.join(split, "signature"))
-    one = apart.select("signature", F.col("set").alias("a"), F.col("component").alias("component_a"))
-    other = apart.select("signature", F.col("set").alias("b"), F.col("component").alias("component_b"))
-    rest = one.join(other, "signature").where("component_a < component_b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    links = links.union(similar_links(rest, sets, threshold))
+    apart = labelled.join(split, "signature").join(sets.drop("smallest"), "set")
+    rest = settle(pairs_across(apart, threshold))
+    links = links.union(similar_links(rest, documents, words_per_shingle, threshold))
 
     joined = connected_components(links).withColumnRenamed("node", "set")
-    grouped = sizes.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    grouped = sets.select("set", "smallest").join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
     return named.join(grouped.select("set", "component").join(smallest, "component"), "set", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def sets_of(documents: DataFrame, words_per_shingle: int, shared: DataFrame) -> DataFrame:
-    """(set, shingles as bytes) of the sets that share a signature.
+def one_of_each(documents: DataFrame, threshold: Threshold, words_per_shingle: int) -> DataFrame:
+    """One row of every group of similar documents, the first in file order, with all its columns.
 
-    A bitmap of fixed size keeps most other sets from being written at
-    all; those that slip through meet no pair.
+    Rows without words are groups of their own. ``documents`` must be
+    read from files, where a row's place identifies it, so nulls and
+    repeats in any column do no harm.
     """
-    bits = 1 << 24
-    place = F.pmod(F.col("set"), F.lit(bits))
-    rows = shared.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()  # 2 MB at most
-    bitmap = np.zeros(bits + (1 << 16), dtype=bool)
-    part_bits = 8 * len(rows[0]["bits"]) if rows else 0
-    for row in rows:
-        begin = (row["part"] - 1) * part_bits + 1
-        bitmap[begin:begin + part_bits] = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
-    packed = np.packbits(bitmap)
-
-    def collect(batches):
-        for batch in text_blocks(batches):
-            names, contents = [], []
-            for shingles in shingle_sets(batch.column("text"), words_per_shingle):
-                if len(shingles):
-                    name = set_name(shingles)
-                    at = name % bits
-                    if packed[at >> 3] >> (7 - (at & 7)) & 1:
-                        names.append(name)
-                        contents.append(shingles.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(contents, pa.binary())],
-                                             names=["set", "shingles"])
-
-    return documents.select("text").mapInArrow(collect, "set long, shingles binary").dropDuplicates(["set"])
+    placed = documents.withColumn("_row", F.monotonically_increasing_id())
+    grouped = similar_components(placed.select(F.col("_row").alias("doc_id"), "text"), threshold, words_per_shingle)
+    spare = settle(grouped.where("component_id <> doc_id").select(F.col("doc_id").alias("_row")))
+    if spare.count() <= BROADCAST_ROWS:
+        spare = F.broadcast(spare)
+    return placed.join(spare, "_row", "left_anti").drop("_row")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
