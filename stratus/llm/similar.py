@@ -10,13 +10,14 @@ point beyond that is a segment that each document may leave out, and it
 leaves out its smallest ones: those agree by chance most often. How many
 points to buy is decided by cost for every size band.
 
-Sets that share a segment are candidates. A sketch of about one bit per
+Sets that share a segment are candidates. A sketch of a few bits per
 element bounds their differences from below and drops most of those that
 agree by chance; the rest are verified exactly on their whole sets.
 Equal sets are one set throughout. Candidates are first linked to the
-smallest set of their segment; only sets that these links leave in
-different components are then compared with each other, so groups of
-copies are never expanded into all pairs.
+smallest set of their segment. Sets that this leaves in different
+components are then linked to the nearest set outside their own, as long
+as that joins components, and only what is still apart is compared in
+full. So groups of copies are never expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from stratus.llm.shared import settle
 from stratus.llm.words import scramble, shingle_hashes, split_words, text_blocks
 
 MOST_SPARE = 6
+IMPOSSIBLE = 1 << 62
 BROADCAST_ROWS = 1_000_000  # longer lists of row numbers are joined by a shuffle
 
 
@@ -130,8 +132,8 @@ def set_name(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """Bit i is the parity of the elements that hash to i; there are about as many bits as elements, 64 at least."""
-    bits = 1 << max(6, len(shingles).bit_length() - 1)
+    """Bit i is the parity of the elements that hash to i; there are two to four bits per element, 64 at least."""
+    bits = 1 << max(6, len(shingles).bit_length() + 1)
     place = (scramble(shingles ^ np.uint64(0xA5A5A5A5)) % np.uint64(bits)).astype(np.int64)
     return np.packbits((np.bincount(place, minlength=bits) & 1).astype(bool)).tobytes()
 
@@ -141,12 +143,13 @@ def folded(sketch: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, dtype=np.uint8).reshape(-1, size)).view(np.uint64)
 
 
-def may_be_similar(threshold: Threshold, size, sizes, sketch: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """False where set sizes or sketches rule out that a set is similar to the others."""
+def least_differences(threshold: Threshold, size, sizes, sketch: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Least number of elements in which a set differs from each of the others; IMPOSSIBLE if they cannot be similar."""
     total = size + sizes
     differences = np.bitwise_count(sketches ^ sketch).sum(-1, dtype=np.int64)
-    return ((threshold.whole * np.minimum(size, sizes) >= threshold.part * np.maximum(size, sizes))
-            & (differences * (threshold.whole + threshold.part) <= total * (threshold.whole - threshold.part)))
+    possible = ((threshold.whole * np.minimum(size, sizes) >= threshold.part * np.maximum(size, sizes))
+                & (differences * (threshold.whole + threshold.part) <= total * (threshold.whole - threshold.part)))
+    return np.where(possible, differences, IMPOSSIBLE)
 
 
 def name_sets(documents: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -222,7 +225,7 @@ def plausible(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFr
             keep = []
             for n_a, n_b, one, other in zip(*(batch.column(name).to_pylist() for name in ("n_a", "n_b", "sketch_a", "sketch_b"))):
                 size = min(len(one), len(other))
-                keep.append(bool(may_be_similar(threshold, n_a, n_b, folded(one, size), folded(other, size))))
+                keep.append(bool(least_differences(threshold, n_a, n_b, folded(one, size), folded(other, size)) < IMPOSSIBLE))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one = sets.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
@@ -231,12 +234,13 @@ def plausible(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFr
         compare, "a long, b long")
 
 
-def pairs_across(rows: DataFrame, threshold: Threshold) -> DataFrame:
+def pairs_across(rows: DataFrame, threshold: Threshold, nearest: bool) -> DataFrame:
     """Plausible pairs (a, b) of sets that share a signature but no component.
 
     ``rows`` has signature, set, component, n and sketch. Every set
     outside a signature's largest component is compared with the sets of
-    all other components; only plausible pairs leave the task.
+    all other components; only plausible pairs leave the task, or with
+    ``nearest`` only each set's most plausible one.
     """
     def compare(batches):
         table = pa.Table.from_batches(list(batches))
@@ -255,7 +259,11 @@ def pairs_across(rows: DataFrame, threshold: Threshold) -> DataFrame:
             least = min(map(len, held))
             bits = np.stack([folded(x, least) for x in held])
             for i in np.flatnonzero(own != count.argmax()):
-                near = may_be_similar(threshold, size[group[i]], size[group], bits[i], bits) & (own != own[i])
+                apart = np.where(own == own[i], IMPOSSIBLE,
+                                 least_differences(threshold, size[group[i]], size[group], bits[i], bits))
+                near = apart < IMPOSSIBLE
+                if nearest:
+                    near &= np.arange(len(group)) == apart.argmin()
                 found.update((min(name[group[i]], other), max(name[group[i]], other)) for other in name[group[near]])
         pairs = sorted(found)
         yield pa.RecordBatch.from_arrays([pa.array([int(pair[side]) for pair in pairs], pa.int64()) for side in (0, 1)],
@@ -265,36 +273,39 @@ def pairs_across(rows: DataFrame, threshold: Threshold) -> DataFrame:
         compare, "a long, b long").distinct()
 
 
-def whole_sets(documents: DataFrame, words_per_shingle: int, pairs: DataFrame) -> DataFrame:
-    """(set, shingles as bytes) of the sets in ``pairs`` (a, b).
+def whole_sets(documents: DataFrame, named: DataFrame, words_per_shingle: int, pairs: DataFrame) -> DataFrame:
+    """(set, shingles as bytes) of the sets in ``pairs`` (a, b), from the documents that ``named`` lists for them.
 
-    A bitmap of fixed size keeps most other sets from being shuffled;
+    A bitmap of fixed size passes over most other documents unread;
     those that slip through meet no pair.
     """
     bits, part_bits = 1 << 24, 1 << 15
-    place = F.pmod("set", F.lit(bits))
-    rows = pairs.select(F.explode(F.array("a", "b")).alias("set")).groupBy(F.floor(place / part_bits).alias("part")).agg(
-        F.bitmap_construct_agg(place % part_bits).alias("bits")).collect()  # 2 MB at most
-    wanted = {row["part"]: bytes(row["bits"]) for row in rows}
-
-    def is_wanted(name: int) -> bool:
-        part, bit = divmod(name % bits, part_bits)
-        return part in wanted and wanted[part][bit >> 3] >> (bit & 7) & 1 == 1
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    rows = named.join(wanted, "set", "left_semi").select(place.alias("place")).groupBy(
+        F.floor(F.col("place") / part_bits).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place") % part_bits).alias("bits")).collect()  # 2 MB at most
+    bitmap = np.zeros(bits // 8, dtype=np.uint8)
+    for row in rows:
+        begin = row["part"] * part_bits // 8
+        bitmap[begin:begin + part_bits // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
 
     def collect(batches):
-        for batch in text_blocks(batches):
-            found = {}
-            for shingles in shingle_sets(batch.column("text"), words_per_shingle):
-                if len(shingles) and is_wanted(name := set_name(shingles)):
-                    found[name] = shingles.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
-                                             names=["set", "shingles"])
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((bitmap[at >> 3] >> (at & 7) & 1).astype(bool)))
+            for block in text_blocks([batch]):
+                found = {set_name(shingles): shingles.tobytes()
+                         for shingles in shingle_sets(block.column("text"), words_per_shingle) if len(shingles)}
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
+                                                 names=["set", "shingles"])
 
-    return documents.select("text").mapInArrow(collect, "set long, shingles binary").dropDuplicates(["set"])
+    return documents.select(place.alias("place"), "text").mapInArrow(collect, "set long, shingles binary").join(
+        wanted, "set", "left_semi").dropDuplicates(["set"])
 
 
-def similar_links(pairs: DataFrame, documents: DataFrame, words_per_shingle: int, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) of set names that are similar, verified on their whole sets. ``pairs`` is settled."""
+def similar_links(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) of set names that are similar, verified on their whole sets."""
     def verify(batches):
         for batch in batches:
             similar = []
@@ -305,7 +316,6 @@ def similar_links(pairs: DataFrame, documents: DataFrame, words_per_shingle: int
                 similar.append(threshold.whole * common >= threshold.part * (len(merged) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    sets = whole_sets(documents, words_per_shingle, pairs)
     one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("set").alias("b"), F.col("shingles").alias("set_b"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
@@ -332,19 +342,28 @@ def similar_components(documents: DataFrame, threshold: Threshold, words_per_shi
     shared = settle(shared_signatures(sign_sets(documents, words_per_shingle, threshold, plan)))
     stars = shared.join(shared.groupBy("signature").agg(F.min("set").alias("a")), "signature").where("a <> set").select(
         "a", F.col("set").alias("b")).distinct()
-    stars = settle(plausible(stars, sets, threshold))
-    links = settle(similar_links(stars, documents, words_per_shingle, threshold))
-
-    # What the stars left apart: sets that share a signature but not yet a component.
-    joined = connected_components(links).withColumnRenamed("node", "set")
-    labelled = shared.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low <> high").select("signature")
-    apart = labelled.join(split, "signature").join(sets.drop("smallest"), "set")
-    rest = settle(pairs_across(apart, threshold))
-    links = links.union(similar_links(rest, documents, words_per_shingle, threshold))
-
-    joined = connected_components(links).withColumnRenamed("node", "set")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return settle(similar_links(pairs, whole_sets(documents, named, words_per_shingle, pairs), threshold))
+
+    links = verified(settle(plausible(stars, sets, threshold)))
+    nearest = True
+    while True:
+        joined = connected_components(links).withColumnRenamed("node", "set")
+        labelled = shared.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
+        split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+            "low <> high").select("signature")
+        apart = labelled.join(split, "signature").join(sets.drop("smallest"), "set")
+        pairs = settle(pairs_across(apart, threshold, nearest))
+        if pairs.isEmpty():
+            break
+        found = verified(pairs)
+        links = links.union(found)
+        if not nearest:
+            joined = connected_components(links).withColumnRenamed("node", "set")
+            break
+        nearest = not found.isEmpty()  # else the nearest sets are all too far; look at the others
+
     grouped = sets.select("set", "smallest").join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
     return named.join(grouped.select("set", "component").join(smallest, "component"), "set", "left").select(
