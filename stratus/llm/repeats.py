@@ -162,10 +162,10 @@ def spans_of_group(gram, name, start, column, content) -> pa.RecordBatch:
 def find_spans(cut: DataFrame) -> DataFrame:
     """(text_name, start, stop) of all bytes in repeated windows, overlapping and in any order."""
     def compare(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        batches = list(batches)
+        if not sum(batch.num_rows for batch in batches):
             return
-        table = table.combine_chunks()
+        table = pa.Table.from_batches(batches).combine_chunks()
         gram, name, start, column = (table.column(c).to_numpy() for c in ("gram", "text_name", "start", "column"))
         order = np.argsort(gram, kind="stable")
         edges = np.append(np.flatnonzero(np.append(True, np.diff(gram[order]) != 0)), len(order))

@@ -243,10 +243,10 @@ def pairs_across(rows: DataFrame, threshold: Threshold, nearest: bool) -> DataFr
     ``nearest`` only each set's most plausible one.
     """
     def compare(batches):
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        batches = list(batches)
+        if not sum(batch.num_rows for batch in batches):
             return
-        table = table.combine_chunks()
+        table = pa.Table.from_batches(batches).combine_chunks()
         signature, name, component, size = (table.column(c).to_numpy() for c in ("signature", "set", "component", "n"))
         sketches = table.column("sketch")
         order = np.argsort(signature, kind="stable")
