@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, Settings
-from stratus.functions.numeric import next_daily_run
+from stratus.functions.numeric import decimal_sum, next_daily_run
 from stratus.operators.weather import DAY_KEY, HOUR_KEY
 
 
@@ -58,7 +58,7 @@ def range_violations(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     temp = raw.filter((F.col("temperature_c") < settings.temp_range_min_c)
                       | (F.col("temperature_c") > settings.temp_range_max_c)).select(
         F.lit("temperature_range").alias("rule"), "city", "date", "hour", F.col("temperature_c").alias("value"))
-    precip = (raw.groupBy(*DAY_KEY).agg(F.sum("precipitation_mm").alias("value"))
+    precip = (raw.groupBy(*DAY_KEY).agg(decimal_sum(F.col("precipitation_mm")).cast("double").alias("value"))
               .filter(F.col("value") > settings.precip_max_mm)
               .select(F.lit("daily_precipitation").alias("rule"), "city", "date",
                       F.lit(None).cast("int").alias("hour"), "value"))

@@ -70,8 +70,8 @@ def pair_days_with_categories(days: DataFrame, categories: DataFrame,
     task pairs its own days locally and no day is shuffled; beyond the
     limit Spark falls back to a partitioned Cartesian product.
     """
-    side, _ = checked_broadcast(categories, settings.broadcast_row_limit)
-    return days.crossJoin(side)
+    small = categories.count() <= settings.broadcast_row_limit
+    return days.crossJoin(F.broadcast(categories) if small else categories)
 
 
 def fact_rows(days: DataFrame, indexed_stats: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

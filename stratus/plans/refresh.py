@@ -269,7 +269,7 @@ def refresh_all(spark: SparkSession, wh: Warehouse, inputs: RefreshInputs, setti
             except StopRequested:
                 raise
             except Exception as exc:  # a failed stage is audited, then ends the run unless non-fatal
-                wh.append("pipeline_log", audit_row(spark, run_id, stage, "failed", 0, str(exc)[:4000],
+                wh.append("pipeline_log", audit_row(spark, run_id, stage, "failed", 0, str(exc),
                                                     started, _now()), known_rows=1)
                 if stage in NON_FATAL_STAGES:
                     continue

@@ -44,20 +44,11 @@ def weather_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weather_distribution(staged_days(spark, tables_dir))
 
 
-def quarter_runs(first_day: dt.date, run_hour_utc: int = 6) -> tuple[dt.datetime, dt.datetime]:
-    """Daily run times spanning the calendar quarter that contains ``first_day``."""
-    q0 = dt.date(first_day.year, 3 * ((first_day.month - 1) // 3) + 1, 1)
-    q1 = dt.date(q0.year + (q0.month + 3 > 12), (q0.month + 2) % 12 + 1, 1)
-    last_day = q1 - dt.timedelta(days=1)
-    at = dt.time(run_hour_utc)
-    return dt.datetime.combine(q0, at), dt.datetime.combine(last_day, at)
-
-
-def daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the daily run over the quarter in which the landed weather starts."""
+def daily_replay(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2026, 1, 1),
+                 last_day: dt.date = dt.date(2026, 3, 31), run_at: dt.time = dt.time(6)) -> DataFrame:
+    """Replay the daily run from ``first_day`` to ``last_day``, each at ``run_at`` UTC."""
     hourly = read_table(spark, tables_dir, "hourly_obs")
-    first_day = hourly.agg(F.min("date").alias("d")).first()["d"]
-    first_run, last_run = quarter_runs(first_day)
+    first_run, last_run = dt.datetime.combine(first_day, run_at), dt.datetime.combine(last_day, run_at)
     out = weather.replay_daily_runs(hourly, first_run, last_run)
     return out.select("city", "date", "staged_run", "avg_temp_c", "total_precip_mm", "avg_windspeed",
                       "avg_cloudcover", "dominant_code", "weather_label", "is_rainy", "is_sunny")

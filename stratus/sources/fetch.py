@@ -17,6 +17,7 @@ for running without network access.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -67,7 +68,9 @@ def _fetch_partition(transport: Transport, timeout: float):
                 try:
                     status, body = transport(row.url, timeout)
                     error = None
-                except (urllib.error.URLError, OSError, ValueError) as exc:
+                except urllib.error.HTTPError as exc:
+                    status, body, error = exc.code, None, str(exc)
+                except (http.client.HTTPException, OSError, ValueError) as exc:
                     status, body, error = None, None, str(exc)
                 received = pd.Timestamp.now(tz="UTC")
                 out.append((row.fetch_id, row.location, row.latitude, row.longitude, row.start_date,

@@ -24,7 +24,7 @@ COLUMN_OF = dict(HOURLY_VARIABLES)
 MEASURES = tuple(v for v in VARIABLES if v != "weathercode")
 
 # YYYY-MM-DDTHH:MM with optional :SS.
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
