@@ -197,7 +197,6 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
-    own = [f"_{i}" for i in range(len(documents.columns))]  # so that no column of theirs is replaced
-    named = documents.toDF(*own).withColumn("text", F.col(own[documents.columns.index("text")]))
-    clean = find_benchmark(named, benchmark).where(F.size("items") == 0)
+    own = ["text" if name == "text" else f"_{i}" for i, name in enumerate(documents.columns)]  # no name clashes
+    clean = find_benchmark(documents.toDF(*own), benchmark).where(F.size("items") == 0)
     return clean.select(*own).toDF(*documents.columns)
