@@ -23,19 +23,25 @@ def round_half_up(c: Column, scale: int) -> Column:
 
 
 def decimal_mean(c: Column) -> Column:
-    """Exact mean of values that are short decimals (measurements, rounded figures).
+    """Mean of values that are short decimals (measurements, rounded figures), as a double.
 
     The values are summed as decimals, so the result does not depend on
-    summation order or partitioning; it is then rounded with the caller's
-    rule and turned back into a double.  Values beyond the decimal range
-    (|x| >= 1e28) and sums that overflow it give null instead of failing.
+    summation order or partitioning. A group with a value or a sum beyond
+    the decimal range (|x| >= 1e28, infinite, NaN) is averaged as doubles.
     """
-    return F.try_avg(c.try_cast("decimal(38,10)"))
+    return _exact_if_decimal(c, F.try_avg, F.avg)
 
 
 def decimal_sum(c: Column) -> Column:
-    """Exact total of short decimals; null when every input is null."""
-    return F.try_sum(c.try_cast("decimal(38,10)"))
+    """Total of short decimals, summed like :func:`decimal_mean`; null when every input is null."""
+    return _exact_if_decimal(c, F.try_sum, F.sum)
+
+
+def _exact_if_decimal(c: Column, exact, plain) -> Column:
+    value = c.cast("double")
+    as_decimal = c.try_cast("decimal(38,10)")
+    return F.when(F.count(as_decimal) == F.count(c), F.coalesce(exact(as_decimal).cast("double"), plain(value))).otherwise(
+        plain(value))
 
 
 def rounded_mean(c: Column, scale: int) -> Column:

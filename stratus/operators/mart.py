@@ -1,17 +1,17 @@
 """Insights mart: per weather label and category, against the overall baseline.
 
 The baseline is the mean install index over the whole fact table, also
-rows the mart later drops.  It is a one-row aggregate joined back as a
-broadcast, so the whole mart is one lazy plan with a single shuffle on
-the group key (partially aggregated map-side).
+rows the mart later drops.  It is taken from the sums of all groups, so
+the fact table is read once and shuffled once, on the group key and
+partially aggregated map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, Settings
-from stratus.functions.numeric import decimal_mean, fixed_one_decimal, one_or, round_half_up
+from stratus.functions.numeric import decimal_mean, decimal_sum, fixed_one_decimal, one_or, round_half_up
 
 MART_KEY = ("weather_label", "category")
 MART_COLUMNS = ("weather_label", "category", "avg_rating", "avg_install_index", "record_count",
@@ -28,15 +28,17 @@ def mart_groups(fact: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
 
     Carries the unrounded mean ``m`` and the baseline ``b``.
     """
-    groups = (fact.filter(F.col("weather_label").isNotNull() & F.col("category").isNotNull()
-                          & F.col("install_index").isNotNull())
-              .groupBy(*MART_KEY)
-              .agg(decimal_mean(F.col("category_avg_rating")).alias("rating_mean"),
-                   decimal_mean(F.col("install_index")).alias("m_exact"),
-                   F.count(F.lit(1)).alias("record_count"))
-              .filter(F.col("record_count") >= settings.min_group_rows)
-              .withColumn("m", F.col("m_exact").cast("double")))
-    return groups.crossJoin(F.broadcast(index_baseline(fact).withColumnRenamed("baseline", "b")))
+    groups = fact.groupBy(*MART_KEY).agg(
+        decimal_mean(F.when(F.col("install_index").isNotNull(), F.col("category_avg_rating"))).alias("rating_mean"),
+        decimal_mean(F.col("install_index")).alias("m"),
+        decimal_sum(F.col("install_index")).alias("index_sum"),
+        F.count("install_index").alias("record_count"))
+    # One row per label and category is left here: few enough for one task. The order makes the sum repeatable.
+    everything = Window.orderBy(*MART_KEY).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total, rows = F.sum("index_sum").over(everything), F.sum("record_count").over(everything)
+    return (groups.withColumn("b", one_or(F.when(rows > 0, total / rows)))
+            .filter(F.col("weather_label").isNotNull() & F.col("category").isNotNull()
+                    & (F.col("record_count") >= max(settings.min_group_rows, 1))))
 
 
 def _pct(m, b):
@@ -68,7 +70,7 @@ def mart_rows(fact: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFra
     return g.select(
         *MART_KEY,
         round_half_up(F.col("rating_mean"), 2).cast("double").alias("avg_rating"),
-        round_half_up(F.col("m_exact"), 4).cast("double").alias("avg_install_index"),
+        round_half_up(F.col("m"), 4).cast("double").alias("avg_install_index"),
         F.col("record_count").cast("bigint").alias("record_count"),
         round_half_up(_pct(F.col("m"), F.col("b")), 1).alias("pct_vs_baseline"),
         insight_text(settings).alias("insight_label"),

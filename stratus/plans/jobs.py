@@ -9,15 +9,17 @@ read in place as the inherited landed table.
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, STAGES
+from stratus.operators import apps as apps_ops
 from stratus.operators import mart as mart_ops
 from stratus.plans import refresh, writers
 from stratus.plans.warehouse import MART_TABLE, Warehouse
 from stratus.session import fresh_warehouse
+from stratus.sources import payloads
 from stratus.sources.tables import read_table
 
 RAW_APP_COLUMNS = ("app", "seq", "category", "rating", "reviews", "installs", "type", "price", "content_rating",
@@ -52,12 +54,35 @@ def run_stage(spark: SparkSession, wh: Warehouse, inputs: refresh.RefreshInputs,
 
 
 def layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declare the seven layer tables (and two quarantine tables); a second call creates nothing."""
+    """Declare the layer and quarantine tables, seed the catalog, and declare them again.
+
+    One row per table with its rows; the second declaration creates
+    nothing and leaves what was landed in between.
+    """
     wh = Warehouse(spark, fresh_warehouse(spark, "layers"))
-    first = set(wh.create_tables())
-    second = set(wh.create_tables())
-    assert not second
-    return wh.describe().withColumn("created_now", F.col("table").isin(*sorted(first)))
+    first = wh.create_tables()
+    refresh.ingest_apps(wh, refresh_inputs(spark, tables_dir))
+    again = wh.create_tables()
+    held = reduce(DataFrame.unionByName, [
+        wh.read(table).agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(table)) for table in first])
+    return (wh.describe().withColumn("created_now", F.col("table").isin(first))
+            .withColumn("created_again", F.col("table").isin(again)).join(held, "table"))
+
+
+def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the payloads that cannot be landed, bodies included, and list them with their reason."""
+    wh = new_warehouse(spark, "payload-rejects")
+    rejected = payloads.rejects_with_body(read_table(spark, tables_dir, "weather_payloads"))
+    wh.append("payload_rejects", rejected.withColumn("quarantined_at", F.current_timestamp()))
+    return wh.read("payload_rejects").select("fetch_id", "location", "requested_at", "reason")
+
+
+def catalog_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the catalog lines that are not staged and list them with their reason."""
+    wh = new_warehouse(spark, "catalog-rejects")
+    rejected = apps_ops.catalog_rejects(read_table(spark, tables_dir, "catalog_rows"))
+    wh.append("catalog_rejects", rejected.withColumn("quarantined_at", F.current_timestamp()))
+    return wh.read("catalog_rejects").select("seq", "app", "reason")
 
 
 def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

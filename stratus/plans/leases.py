@@ -1,51 +1,84 @@
 """One writer at a time, without ever deleting another run's files.
 
-A run takes a lease by creating ``_leases/<time>-<run id>`` and then
-listing the folder: it holds the warehouse when its lease is the oldest
-one that has not expired.  On exit it removes only its own lease.  A
-lease left behind by a killed run simply expires after ``ttl``, so a
-restart needs no manual cleanup.
+The warehouse has numbered lease files.  A run may only take the number
+after the highest one, and only once that lease has ended; creating a
+file never overwrites one, so of two runs that try at once one fails.
+While the run lives a thread keeps renewing the file's time.  A finished
+run marks its lease as ended, and that of a killed run ends by itself
+within minutes, so a restart needs no manual cleanup.  Before anything is
+published the warehouse checks that its lease still holds.
+
+The file system must create files exclusively, as HDFS does, and the
+clocks of the machines that run refreshes must agree to well within ``ttl``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 
 from stratus.plans.warehouse import Warehouse
 
+ENDED = 0  # modification time of a released lease
+
 
 class WriterLease:
-    def __init__(self, wh: Warehouse, run_id: str, ttl: dt.timedelta = dt.timedelta(hours=12)):
+    def __init__(self, wh: Warehouse, run_id: str, ttl: dt.timedelta = dt.timedelta(minutes=3)):
         self.wh = wh
         self.run_id = run_id
-        self.ttl = ttl
-        self.folder = f"{wh.root}/_leases"
-        self.path = None
+        self.ttl = ttl.total_seconds()
+        self.folder = wh._p(f"{wh.root}/_leases")
+        self.number = None
+        self.renewed = 0.0
+        self._stop = threading.Event()
+
+    def _path(self, number: int):
+        return self.wh._p(f"{self.folder}/{number}")
+
+    def _latest(self) -> tuple[int, float]:
+        """Highest lease number and the time it was last renewed; (0, ENDED) before the first."""
+        fs = self.wh._fs
+        if not fs.exists(self.folder):
+            fs.mkdirs(self.folder)
+        return max(((int(s.getPath().getName()), s.getModificationTime() / 1000) for s in fs.listStatus(self.folder)),
+                   default=(0, ENDED))
+
+    def renew(self) -> None:
+        now = time.time()
+        self.wh._fs.setTimes(self._path(self.number), int(now * 1000), -1)
+        self.renewed = now
+
+    def _keep_renewing(self) -> None:
+        while not self._stop.wait(self.ttl / 6):
+            try:
+                self.renew()
+            except Exception:  # tried again soon; if it keeps failing, check() refuses to publish
+                continue
 
-    @staticmethod
-    def _stamp(t: dt.datetime) -> str:
-        return t.strftime("%Y%m%dT%H%M%S%f")
+    def check(self) -> None:
+        """Raise unless this run still holds the warehouse."""
+        if self._latest()[0] != self.number or time.time() - self.renewed > self.ttl / 2:
+            raise RuntimeError(f"run {self.run_id} lost its writer lease; nothing was published")
 
     def __enter__(self):
-        now = dt.datetime.now(dt.timezone.utc)
-        fs, P = self.wh._fs, self.wh._p
-        if not fs.exists(P(self.folder)):
-            fs.mkdirs(P(self.folder))
-        name = f"{self._stamp(now)}-{self.run_id}"
-        self.path = P(f"{self.folder}/{name}")
-        if not fs.createNewFile(self.path):
-            raise RuntimeError(f"lease {name} already exists")
-        cutoff = self._stamp(now - self.ttl)
-        live = sorted(s.getPath().getName() for s in fs.listStatus(P(self.folder))
-                      if s.getPath().getName() >= cutoff)
-        if live and live[0] != name:
-            fs.delete(self.path, False)
-            self.path = None
-            raise RuntimeError(f"another refresh holds the warehouse ({live[0]}); one writer at a time")
+        latest, renewed = self._latest()
+        if time.time() - renewed < self.ttl:
+            raise RuntimeError(f"another refresh holds the warehouse (lease {latest}); one writer at a time")
+        try:
+            self.wh._fs.create(self._path(latest + 1), False).close()
+        except Exception as exc:
+            raise RuntimeError(f"another refresh took lease {latest + 1} first; one writer at a time") from exc
+        self.number = latest + 1
+        self.renew()
+        self._thread = threading.Thread(target=self._keep_renewing, daemon=True)
+        self._thread.start()
+        self.wh.lease = self
         return self
 
     def __exit__(self, *exc):
-        if self.path is not None:
-            self.wh._fs.delete(self.path, False)
-            self.path = None
+        self.wh.lease = None
+        self._stop.set()
+        self._thread.join()
+        self.wh._fs.setTimes(self._path(self.number), ENDED, -1)
         return False

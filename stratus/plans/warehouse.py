@@ -6,7 +6,7 @@ Layout under the warehouse root, one folder per table::
     stg_apps/batch=<id>/part-*.parquet
     mart_weather_app_insights/version=<n>/part-*.parquet
     _staging/...            work in progress, invisible to readers
-    _leases/                one file per running refresh (one writer at a time)
+    _leases/                numbered files, the highest is the current writer's
 
 An append writes its rows into ``_staging`` with the ordinary Parquet
 writer (task retries and lost executors are handled by Spark's commit
@@ -43,6 +43,7 @@ class Warehouse:
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         # Name of the batch each table's latest append published (None if it wrote nothing).
         self.last_batch: dict[str, str | None] = {}
+        self.lease = None  # set while a refresh holds the warehouse; checked before publishing
 
     # -- file system helpers ------------------------------------------------
     def _p(self, path: str):
@@ -159,6 +160,8 @@ class Warehouse:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
 
     def _publish(self, staged: str, final: str) -> None:
+        if self.lease is not None:
+            self.lease.check()
         parent = self._p(final).getParent()
         if not self._fs.exists(parent):
             self._fs.mkdirs(parent)

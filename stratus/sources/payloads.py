@@ -145,9 +145,8 @@ def rejects(payloads: DataFrame) -> DataFrame:
 
 def rejects_with_body(payloads: DataFrame) -> DataFrame:
     """Rejected payloads with their raw body, as the quarantine keeps them."""
-    reasons = rejects(payloads)
-    bodies = distinct_payloads(payloads).select("fetch_id", "body")
-    return reasons.join(bodies, "fetch_id", "left")
+    return (with_reason(parsed(payloads, keep_body=True)).filter(F.col("reason").isNotNull())
+            .select("fetch_id", "location", "requested_at", "reason", "body"))
 
 
 def flatten(payloads: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from stratus.operators import weather
+from stratus.operators import apps, weather
 from stratus.plans import facts as fplans
 from stratus.plans import jobs
 from tests.compare import assert_frames_match, duck
@@ -50,3 +50,19 @@ def test_ingest_weather_lands_unseen_keys_from_earliest_request(spark, request,
     exp["hour"] = exp["hour"].astype("Int64")
     exp["weathercode"] = exp["weathercode"].astype("Int64")
     assert_frames_match(got.drop("ingested_at"), exp, key=["city", "date", "hour"])
+
+
+def test_quarantined_catalog_lines_match_sql(spark, odd_dir):
+    assert_frames_match(jobs.catalog_rejects(spark, odd_dir), duck(odd_dir, apps.CATALOG_REJECTS_SQL), key=["seq"])
+
+
+def test_quarantined_payloads_are_those_that_cannot_be_landed(spark, odd_dir):
+    reasons, _ = brute_force(odd_dir)
+    got = {row.fetch_id: row.reason for row in jobs.payload_rejects(spark, odd_dir).collect()}
+    assert got == {fetch: reason for fetch, reason in reasons.items() if reason}
+
+
+def test_declaring_tables_again_keeps_their_rows(spark, small_dir):
+    rows = {row.table: row for row in jobs.layer_tables(spark, small_dir).collect()}
+    assert len(rows) == 9 and all(row.created_now and not row.created_again for row in rows.values())
+    assert rows["raw_apps"].rows > 0 and rows["stg_apps"].rows == 0

@@ -5,7 +5,7 @@ import io
 import re
 
 from stratus.operators import weather
-from stratus.plans import catalog, jobs, refresh, writers
+from stratus.plans import catalog, facts, jobs, refresh, writers
 from stratus.plans import weather as wplans
 
 
@@ -86,3 +86,8 @@ def test_landed_table_is_pruned_to_the_batch_date_range(spark, mid_dir):
                                nullable=weather.NULLABLE_HOUR_KEY)
     text = plan_text(rows, "formatted")
     assert re.search(r"PartitionFilters: \[[^\]]*date[^\]]*>= ", text), text
+
+
+def test_mart_reads_the_landed_hours_once(spark, mid_dir):
+    text = plan_text(facts.mart_insights(spark, mid_dir), "formatted")
+    assert len(re.findall(r"Location: .*hourly_obs", text)) == 1

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 import uuid
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import weather
 from stratus.plans import jobs, refresh, writers
+from stratus.plans.leases import WriterLease
 from stratus.plans.warehouse import MART_TABLE, Warehouse
 from stratus.session import shared_dir
 
@@ -128,8 +130,6 @@ def test_results_do_not_depend_on_partitioning(spark, mid_dir):
 
 
 def test_second_writer_is_refused(spark):
-    from stratus.plans.leases import WriterLease
-
     wh = _wh(spark, "lease")
     with WriterLease(wh, "aaaa0001"):
         with pytest.raises(RuntimeError):
@@ -137,3 +137,27 @@ def test_second_writer_is_refused(spark):
                 pass
     with WriterLease(wh, "cccc0003"):
         pass
+
+
+def test_of_two_runs_that_see_a_free_warehouse_one_gets_it(spark, monkeypatch):
+    wh = _wh(spark, "lease")
+    late = WriterLease(wh, "bbbb0002")
+    free = late._latest()
+    with WriterLease(wh, "aaaa0001"):
+        monkeypatch.setattr(late, "_latest", lambda: free)  # it looked before the other run began
+        with pytest.raises(RuntimeError):
+            late.__enter__()
+
+
+def test_killed_run_is_followed_soon_and_can_publish_no_more(spark):
+    wh = _wh(spark, "lease")
+    ttl = dt.timedelta(seconds=4)
+    killed = WriterLease(wh, "aaaa0001", ttl).__enter__()
+    killed._stop.set()  # renewing ends with the process
+    time.sleep(4.5)
+    successor = Warehouse(spark, wh.root)
+    with WriterLease(successor, "bbbb0002", ttl):
+        rows = spark.range(3)
+        with pytest.raises(RuntimeError, match="lost its writer lease"):
+            wh.append("numbers", rows)
+        assert successor.append("numbers", rows) == 3

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,11 +111,11 @@ def test_rounding_halves_to_even_and_all_null_stays_null(spark):
     assert out["X"].total_precip_mm is None and out["X"].weather_label == "Unknown"
 
 
-def test_absurd_measures_do_not_fail_the_roll_up(spark):
+def test_absurd_measures_count_like_any_other(spark):
     d = dt.date(2026, 3, 1)
     # Made-up corrupt readings: huge, NaN and infinite values next to normal ones.
     rows = [(1, "X", d, 0, 1e30, float("nan"), 5.0, 50.0, 3), (2, "X", d, 1, 10.0, 1.0, float("inf"), 50.0, 3),
             (3, "X", d, 2, 20.0, 2.0, 7.0, 50.0, 3)]
     out = weather.staged_day_rows(_hours(spark, rows)).collect()[0]
-    assert out.avg_temp_c == 15.0 and out.total_precip_mm == 3.0 and out.avg_windspeed == 6.0
-    assert out.weather_label == "Rainy"
+    assert out.avg_temp_c == pytest.approx(1e30 / 3) and math.isnan(out.total_precip_mm)
+    assert out.avg_windspeed == math.inf and out.avg_cloudcover == 50.0
