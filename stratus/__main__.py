@@ -2,8 +2,12 @@
 
     python -m stratus refresh --tables DIR --warehouse DIR
     python -m stratus report weather_distribution --tables DIR [--show 20] [--out PATH]
+    python -m stratus report weather_distribution --warehouse DIR
     python -m stratus list
 
+A report computes from the input tables with ``--tables``, and reads what
+the last refresh stored with ``--warehouse``.
+
 ``--master`` picks the Spark master when no cluster session is provided
 by ``spark-submit``; writing jobs use ``spark.checkpoint.dir`` from the
 session as their shared folder.
@@ -15,6 +19,7 @@ import argparse
 import inspect
 
 from stratus.plans import catalog, diagnostics, facts, jobs, landing, refresh, weather
+from stratus.plans.stored import STORED_REPORTS, stored_report
 from stratus.plans.warehouse import Warehouse
 from stratus.session import build_session
 
@@ -43,9 +48,11 @@ def main(argv=None) -> int:
     run = sub.add_parser("refresh", help="run the audited daily refresh into a warehouse")
     run.add_argument("--tables", required=True)
     run.add_argument("--warehouse", required=True)
-    rep = sub.add_parser("report", help="compute one report from the input tables")
+    rep = sub.add_parser("report", help="compute one report")
     rep.add_argument("name")
-    rep.add_argument("--tables", required=True)
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="compute it from these input tables")
+    source.add_argument("--warehouse", help=f"read it from this refreshed warehouse: {', '.join(STORED_REPORTS)}")
     rep.add_argument("--show", type=int, default=20)
     rep.add_argument("--out", help="write the report as Parquet here instead of showing it")
     sub.add_parser("list", help="list the available reports")
@@ -55,6 +62,9 @@ def main(argv=None) -> int:
         for name in sorted(reports()):
             print(name)
         return 0
+    known = STORED_REPORTS if args.command == "report" and args.warehouse else reports()
+    if args.command == "report" and args.name not in known:
+        parser.error(f"no such report: {args.name}")
     spark = build_session(args.master)
     if args.command == "refresh":
         wh = Warehouse(spark, args.warehouse)
@@ -63,7 +73,10 @@ def main(argv=None) -> int:
         log.select("stage", "status", "rows_processed", "message").show(truncate=False)
         failed = log.filter("status = 'failed' AND stage <> 'ingest_apps'").count()
         return 1 if failed else 0
-    df = reports()[args.name](spark, args.tables)
+    if args.warehouse:
+        df = stored_report(Warehouse(spark, args.warehouse), args.name)
+    else:
+        df = reports()[args.name](spark, args.tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
