@@ -26,13 +26,21 @@ def late_hours(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFra
 
 
 def forecast_revisions(hourly: DataFrame) -> DataFrame:
-    """City-hours delivered by two or more fetches, and how their values moved."""
+    """City-hours delivered by two or more fetches, and how their values moved.
+
+    An hour is forecast by a few fetches only, so its distinct values are
+    collected in one aggregate; several distinct counts would copy every
+    landed row once for each of them before the shuffle.
+    """
+    def distinct(value):
+        return F.size(F.collect_set(value)).cast("bigint")
+
     return (hourly.filter(F.col("hour").isNotNull()).groupBy(*HOUR_KEY)
-            .agg(F.count_distinct("fetch_id").alias("fetches"),
-                 F.count_distinct("temperature_c").alias("temperatures"),
+            .agg(distinct("fetch_id").alias("fetches"),
+                 distinct(F.col("temperature_c") + F.lit(0.0)).alias("temperatures"),  # -0.0 equals 0.0
                  F.min_by("temperature_c", "obs_id").alias("first_temperature_c"),
                  F.max_by("temperature_c", "obs_id").alias("last_temperature_c"),
-                 F.count_distinct("weathercode").alias("codes"))
+                 distinct("weathercode").alias("codes"))
             .filter(F.col("fetches") >= 2))
 
 
@@ -54,15 +62,23 @@ def hourly_completeness(hourly: DataFrame) -> DataFrame:
 
 
 def range_violations(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Raw hours with implausible temperatures and city-days with implausible rain."""
-    temp = raw.filter((F.col("temperature_c") < settings.temp_range_min_c)
-                      | (F.col("temperature_c") > settings.temp_range_max_c)).select(
-        F.lit("temperature_range").alias("rule"), "city", "date", "hour", F.col("temperature_c").alias("value"))
-    precip = (raw.groupBy(*DAY_KEY).agg(decimal_sum(F.col("precipitation_mm")).cast("double").alias("value"))
-              .filter(F.col("value") > settings.precip_max_mm)
-              .select(F.lit("daily_precipitation").alias("rule"), "city", "date",
-                      F.lit(None).cast("int").alias("hour"), "value"))
-    return temp.unionByName(precip)
+    """Raw hours with implausible temperatures and city-days with implausible rain.
+
+    Both rules come from one aggregate per city-day, so the landed hours
+    are read once; a day has one row per hour at most.
+    """
+    def finding(rule, hour, value):
+        return F.struct(F.lit(rule).alias("rule"), hour.cast("int").alias("hour"), value.cast("double").alias("value"))
+
+    implausible = ((F.col("temperature_c") < settings.temp_range_min_c)
+                   | (F.col("temperature_c") > settings.temp_range_max_c))
+    days = raw.groupBy(*DAY_KEY).agg(
+        F.collect_list(F.when(implausible, finding("temperature_range", F.col("hour"), F.col("temperature_c")))).alias("hours"),
+        decimal_sum(F.col("precipitation_mm")).cast("double").alias("rain"))
+    wet = F.filter(F.array(finding("daily_precipitation", F.lit(None), F.col("rain"))),
+                   lambda day: day["value"] > settings.precip_max_mm)
+    return (days.select(*DAY_KEY, F.inline(F.concat("hours", wet)))
+            .select("rule", *DAY_KEY, "hour", "value"))
 
 
 def location_conflicts(locations: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Requests are built per configured location with DataFrame expressions
 (UTC today minus the lookback through today).  Fetching runs in
-``mapInPandas`` on the executors: each task calls the transport for the
-requests of its partition, so concurrency is bounded by the number of
-partitions, and a failing location is skipped without touching the
-others.  The result has the shape of the payload archive and should be
+``mapInPandas`` on the executors: requests are spread over
+``spark.sql.shuffle.partitions`` tasks, each calling the transport for
+its own ones in turn, and a failing location is skipped without touching
+the others.  The result has the shape of the payload archive and should be
 landed (written) before it is parsed, so task retries never re-request.
 
 The transport is a plain callable ``(url, timeout) -> (status, body)``;
@@ -82,7 +82,8 @@ def _fetch_partition(transport: Transport, timeout: float):
 def fetch(requests: DataFrame, transport: Transport = http_transport,
           settings: Settings = DEFAULT_SETTINGS, keep_failed: bool = False) -> DataFrame:
     """Call the transport for every request; failed locations are skipped (or kept, for auditing)."""
-    out = requests.mapInPandas(_fetch_partition(transport, settings.fetch_timeout_s), FETCH_SCHEMA)
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = requests.repartition(tasks, "fetch_id").mapInPandas(_fetch_partition(transport, settings.fetch_timeout_s), FETCH_SCHEMA)
     if keep_failed:
         return out
     return out.filter((F.col("status_code") == 200) & F.col("body").isNotNull())

@@ -34,15 +34,13 @@ REJECT_REASONS = ("http_error", "bad_json", "no_rows", "bad_timestamp", "short_a
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per ``fetch_id``; repeated rows of a fetch are identical copies.
 
-    Copies collapse map-side first (the de-duplication is a partial
-    aggregate), so even a fetch repeated millions of times ships one row
-    per input partition.  The distinct payloads are then spread evenly
-    over an explicit partition count, which adaptive execution keeps:
-    parsing is CPU-heavy per byte, so a few MB of bodies must still use
-    every core instead of being merged into one task.
+    Bodies are shuffled once, by ``fetch_id``, which also brings copies
+    together.  The partition count is explicit, so adaptive execution
+    keeps it: parsing is CPU-heavy per byte, so a few MB of bodies must
+    still use every core instead of being merged into one task.
     """
     n = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return payloads.dropDuplicates(["fetch_id"]).repartition(n)
+    return payloads.repartition(n, "fetch_id").dropDuplicates(["fetch_id"])
 
 
 def element_text(e: Column) -> Column:

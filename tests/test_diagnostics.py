@@ -122,3 +122,22 @@ def test_payload_reject_trend_counts_rejects(spark, request, which):
         n, locs = want.get(k, (0, set()))
         want[k] = (n + 1, locs | ({r.location} if r.location is not None else set()))
     assert got == {k: (n, len(locs)) for k, (n, locs) in want.items()}
+
+
+def test_range_check_names_each_hot_hour_and_each_wet_day(spark):
+    day = dt.date(2026, 1, 1)
+    raw = spark.createDataFrame(
+        [("A", day, 0, 61.5, 500.0), ("A", day, None, -60.5, 0.1), ("A", day, 2, 60.0, None), ("B", day, 0, None, 500.0)],
+        "city string, date date, hour int, temperature_c double, precipitation_mm double")
+    found = {tuple(row) for row in diagnostics.range_violations(raw).collect()}
+    assert found == {("temperature_range", "A", day, 0, 61.5), ("temperature_range", "A", day, None, -60.5),
+                     ("daily_precipitation", "A", day, None, 500.1)}
+
+
+def test_revisions_count_distinct_values(spark):
+    day = dt.date(2026, 1, 1)
+    hourly = spark.createDataFrame(
+        [(1, 7, "A", day, 0, 0.0, 3), (2, 8, "A", day, 0, -0.0, 3), (3, 8, "A", day, 0, None, None), (4, 9, "B", day, 0, 1.0, 1)],
+        "obs_id long, fetch_id long, city string, date date, hour int, temperature_c double, weathercode int")
+    row, = diagnostics.forecast_revisions(hourly).collect()
+    assert (row.city, row.fetches, row.temperatures, row.codes) == ("A", 2, 1, 1)

@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from stratus.sources import fetch, payloads
 
 
@@ -29,3 +31,11 @@ def test_fetch_skips_failing_locations_and_lands_parseable_payloads(spark):
     assert everything["Beta"].status_code is None and "refused" in everything["Beta"].error
     flat = payloads.flatten(fetch.fetch(req, transport)).collect()
     assert len(flat) == 1 and flat[0].city == "Alpha" and flat[0].hour == 0
+
+
+def test_requests_are_spread_over_tasks(spark):
+    locations = spark.range(200).selectExpr(
+        "id AS location_id", "concat('Place ', id) AS name", "id / 10D AS latitude", "1D AS longitude").coalesce(1)
+    answers = fetch.fetch(fetch.fetch_requests(locations), lambda url, timeout: (200, "{}"))
+    assert answers.count() == 200
+    assert answers.select(F.spark_partition_id()).distinct().count() > 1

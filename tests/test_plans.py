@@ -5,7 +5,7 @@ import io
 import re
 
 from stratus.operators import weather
-from stratus.plans import catalog, facts, jobs, refresh, writers
+from stratus.plans import catalog, diagnostics, facts, jobs, landing, refresh, writers
 from stratus.plans import weather as wplans
 
 
@@ -91,3 +91,18 @@ def test_landed_table_is_pruned_to_the_batch_date_range(spark, mid_dir):
 def test_mart_reads_the_landed_hours_once(spark, mid_dir):
     text = plan_text(facts.mart_insights(spark, mid_dir), "formatted")
     assert len(re.findall(r"Location: .*hourly_obs", text)) == 1
+
+
+def test_range_check_reads_the_landed_hours_once(spark, mid_dir):
+    text = plan_text(diagnostics.weather_range_check(spark, mid_dir), "formatted")
+    assert len(re.findall(r"Location: .*hourly_obs", text)) == 1
+
+
+def test_payload_bodies_are_shuffled_once(spark, small_dir):
+    text = plan_text(landing.weather_flatten(spark, small_dir))
+    assert len(re.findall(r"Exchange ", text)) == 1, text
+
+
+def test_revisions_do_not_copy_rows_for_distinct_counts(spark, small_dir):
+    text = plan_text(diagnostics.forecast_revisions(spark, small_dir))
+    assert "Expand" not in text and len(re.findall(r"Exchange ", text)) == 1, text
