@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.running import running_total
-from stratus.llm.shared import settle
+from stratus.llm.shared import number_rows, settle
 
 BLOCK_WORDS = 128
 MOST_REPEATS = 3
@@ -122,10 +122,9 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 
     A fraction of a document counts as a chance to be taken once more,
     drawn by a hash, so the sources' words come near their targets. Rows
-    without words are not part of a mix of words. ``documents`` must be
-    read from files, where a row's place identifies it.
+    without words are not part of a mix of words.
     """
-    placed = documents.withColumn("_row", F.monotonically_increasing_id())
+    placed = number_rows(documents)
     sizes = settle(placed.select("_row", "source", word_count(F.col("text")).alias("size")))
     chance = F.pmod(F.xxhash64("_row", F.lit(7)), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor(words_taken() / F.col("size") + chance).cast("int")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratus.session import shared_dir
 
@@ -17,3 +20,15 @@ def settle(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def number_rows(df: DataFrame) -> DataFrame:
+    """The same rows with a number of their own, ``_row``, written once to a new folder below the shared one.
+
+    Numbers follow the order in which the rows were read. They depend on
+    how that read was split, so every later step must take rows and
+    numbers from the written table, never number the source again.
+    """
+    folder = f"{shared_dir(df.sparkSession)}/rows-{uuid.uuid4().hex[:12]}"
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

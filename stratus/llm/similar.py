@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
-from stratus.llm.shared import settle
+from stratus.llm.shared import number_rows, settle
 from stratus.llm.words import scramble, shingle_hashes, split_words, text_blocks
 
 MOST_SPARE = 6
@@ -371,13 +371,13 @@ def similar_components(documents: DataFrame, threshold: Threshold, words_per_shi
 
 
 def one_of_each(documents: DataFrame, threshold: Threshold, words_per_shingle: int) -> DataFrame:
-    """One row of every group of similar documents, the first in file order, with all its columns.
+    """One row of every group of similar documents, the first one read, with all its columns.
 
-    Rows without words are groups of their own. ``documents`` must be
-    read from files, where a row's place identifies it, so nulls and
-    repeats in any column do no harm.
+    Rows without words are groups of their own. Rows are told apart by a
+    number that is written with them, so nulls and repeats in any column
+    do no harm.
     """
-    placed = documents.withColumn("_row", F.monotonically_increasing_id())
+    placed = number_rows(documents)
     grouped = similar_components(placed.select(F.col("_row").alias("doc_id"), "text"), threshold, words_per_shingle)
     spare = settle(grouped.where("component_id <> doc_id").select(F.col("doc_id").alias("_row")))
     if spare.count() <= BROADCAST_ROWS:

@@ -86,6 +86,28 @@ def test_mix_reaches_targets_and_limits_repeats(spark):
     assert pieces.where("n <> taken").isEmpty()
 
 
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path):
+    # Made-up texts: each stands in two rows, and those of "b" are longer.
+    rows = [(i, "ab"[i % 2], f"w{i % 120} " * (1 + 9 * (i % 2))) for i in range(240)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(12, "doc_id").write.parquet(f"{tmp_path}/in")
+    documents = spark.read.parquet(f"{tmp_path}/in")
+    one_split = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in one_split.items():
+        spark.conf.set(name, value)
+    try:
+        assert documents.rdd.getNumPartitions() == 1
+        single = similar.one_of_each(documents, similar.Threshold(80, 100), 5)
+        mixed = mixing.mix_documents(documents)
+        expected = sorted(mixed.collect())
+    finally:
+        for name in one_split:
+            spark.conf.unset(name)
+    assert spark.read.parquet(f"{tmp_path}/in").rdd.getNumPartitions() > 1
+    assert sorted(r.text for r in single.collect()) == sorted({text for _, _, text in rows})
+    again = mixed.select("*")  # planned under the new splits
+    assert sorted(again.collect()) == expected
+
+
 def test_a_new_shard_only_takes_documents(spark):
     docs = spark.range(4000).withColumnRenamed("id", "doc_id")
     placed = docs.select(sharding.tree_shard(F.col("doc_id"), sharding.even_tree(16)).alias("old"),
