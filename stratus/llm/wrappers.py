@@ -141,14 +141,17 @@ def is_aside(around: tuple[str, ...]) -> bool:
 
 
 def content_slots(wrapper: list) -> list[str]:
-    """Slots of the main text: those in an article or main element if the wrapper has one, without asides."""
-    kept = {around for around in slots(wrapper) if not is_aside(around)}
+    """Slots that can hold main text: all but asides."""
+    return sorted({"/".join(around) for around in slots(wrapper) if not is_aside(around)})
+
+
+def main_part(texts: list[tuple]) -> list[tuple]:
+    """Of a page's texts (elements around it first), those in an article, or else in a main element, or else all."""
     for main in MAIN:
-        inside = {around for around in kept if any(element.split(".")[0] == main for element in around)}
-        if inside:
-            kept = inside
-            break
-    return sorted("/".join(around) for around in kept)
+        inside = [text for text in texts if any(element.split(".")[0] == main for element in text[0])]
+        if any(text[1].strip() for text in inside):
+            return inside
+    return texts
 
 
 def to_items(value):
@@ -195,11 +198,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str, wanted: set[str]) -> str:
     """The texts in wanted slots: references decoded, white space single, blocks joined by a space."""
-    pieces = []
-    for around, text, parted in read_page(page):
-        if "/".join(around) in wanted:
-            pieces.append((" " if parted else "") + html.unescape(text))
-    return " ".join("".join(pieces).split())
+    texts = main_part([text for text in read_page(page) if "/".join(text[0]) in wanted])
+    return " ".join("".join((" " if parted else "") + html.unescape(text) for _, text, parted in texts).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

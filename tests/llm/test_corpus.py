@@ -171,6 +171,16 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got == {0: "T & U One two three", 1: "", 2: "plain text", 3: ""}
 
 
+def test_every_page_has_its_own_main_part(spark):
+    # Made-up pages of one host, and two without a usable url.
+    bodies = ["<article><p>in article</article><div>around</div>", "<main><p>in main</main><div>around</div>",
+              "<div><p>in div</div>"]
+    rows = [(i, f"http://a.b/{i}", body) for i, body in enumerate(bodies)] + [(3, None, bodies[0]), (4, "", bodies[2])]
+    got = {r.page_id: r.text for r in wrappers.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "in article", 1: "in main", 2: "in div", 3: "in article", 4: "in div"}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert similar.similar_components(none, similar.Threshold(80, 100), 5).isEmpty()
