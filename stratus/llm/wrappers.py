@@ -1,28 +1,26 @@
-"""Main text of web pages through wrappers inferred from the pages of a host.
-
-A page is read as a stream of tags and text slots. Streams of one host
-are aligned with each other, one after the other: a stretch that repeats
-becomes a repeated group, and what only one side has becomes optional.
-The result is a union-free regular expression, the host's wrapper. Its
-slots are judged by the elements around them, and a page's main text is
-what stands in the slots of the article.
+"""Main text of web pages, told apart from the template that the pages of a host share.
+
+A page is read as blocks of text, each in a slot: the elements around
+it. A block that stands in the same slot on most pages of its host is
+template text, such as a notice or a menu; what varies from page to page
+is content. A page's main text is the content in its article, or else
+its main element, or else its body, without elements that are asides by
+their tag or name.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.shared import settle
-from stratus.llm.words import text_blocks
+from stratus.llm.words import byte_sums, span_hashes, text_blocks, text_bytes
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -45,7 +43,7 @@ ASIDE_NAMES = frozenset(
     "header menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
 
-MERGED_AT_ONCE = 64  # streams that one task aligns into one
+LEAST_PAGES = 3  # different pages of a host on which a text must stand to be template text
 
 
 def read_page(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
@@ -77,60 +75,8 @@ def read_page(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
         yield tuple(around), page[position:], parted
 
 
-def fold(stream: list) -> list:
-    """The stream with each stretch that follows itself at once turned into one repeated group ``("+", ...)``."""
-    for length in (1, 2, 3, 4):
-        folded: list = []
-        for item in stream:
-            folded.append(item)
-            last = tuple(folded[-length:])
-            if len(folded) >= 2 * length and tuple(folded[-2 * length:-length]) == last:
-                del folded[-2 * length:]
-                folded.append(last[0] if length == 1 and last[0][0] == "+" else ("+", *last))
-            elif len(folded) > length and folded[-length - 1] == ("+", *last):
-                del folded[-length:]
-        stream = folded
-    return stream
-
-
-def align(wrapper: list, stream: list) -> list:
-    """The wrapper that also fits ``stream``: repeats are shared, and what one side lacks is optional."""
-    repeated = {item[1:]: item for item in [*wrapper, *stream] if item[0] == "+"}
-
-    def with_repeats(items: list) -> list:
-        """Single occurrences of groups that the other side repeats are such groups too."""
-        out: list = []
-        for item in items:
-            out.append(item)
-            for length in (1, 2, 3, 4):
-                if tuple(out[-length:]) in repeated:
-                    out[-length:] = [repeated[tuple(out[-length:])]]
-                    break
-        return out
-
-    bare = lambda items: [item[1] if item[0] == "?" else item for item in items]
-    one, other = with_repeats(wrapper), with_repeats(stream)
-    merged: list = []
-    for kind, a, b, c, d in SequenceMatcher(None, bare(one), bare(other), autojunk=False).get_opcodes():
-        if kind == "equal":
-            merged += [x if x[0] == "?" else y for x, y in zip(one[a:b], other[c:d])]
-        else:
-            merged += [item if item[0] == "?" else ("?", item) for item in [*one[a:b], *other[c:d]]]
-    return fold(merged)
-
-
-def page_stream(page: str) -> list:
-    """The page's slots in order, each named by the elements around it, repeats folded."""
-    return fold([("slot", *around) for around, text, _ in read_page(page) if text.strip()])
-
-
-def slots(wrapper: list) -> Iterator[tuple[str, ...]]:
-    """The elements around every slot of a wrapper."""
-    for item in wrapper:
-        if item[0] == "slot":
-            yield tuple(item[1:])
-        else:
-            yield from slots(list(item[1:]))
+def host_of(url):
+    return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
 
 
 def is_aside(around: tuple[str, ...]) -> bool:
@@ -140,88 +86,83 @@ def is_aside(around: tuple[str, ...]) -> bool:
             or any("." in element and tag != "body" for element, tag in zip(around, tags)))
 
 
-def content_slots(wrapper: list) -> list[str]:
-    """Slots that can hold main text: all but asides."""
-    return sorted({"/".join(around) for around in slots(wrapper) if not is_aside(around)})
-
-
-def main_part(texts: list[tuple]) -> list[tuple]:
-    """Of a page's texts (elements around it first), those in an article, or else in a main element, or else all."""
-    for main in MAIN:
-        inside = [text for text in texts if any(element.split(".")[0] == main for element in text[0])]
-        if any(text[1].strip() for text in inside):
-            return inside
-    return texts
-
+def content_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """(elements around it, text) of every block outside asides: references decoded, white space single."""
+    blocks: list[tuple[tuple[str, ...], list[str]]] = []
+    for around, text, parted in read_page(page):
+        if parted or not blocks:
+            blocks.append((around, []))
+        blocks[-1][1].append(html.unescape(text))
+    whole = ((around, " ".join("".join(pieces).split())) for around, pieces in blocks)
+    return [(around, text) for around, text in whole if text and not is_aside(around)]
 
-def to_items(value):
-    return tuple(to_items(item) for item in value) if isinstance(value, list) else value
 
+def block_names(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
+    """One number for the slot and text of each block."""
+    content, offsets = text_bytes(pa.array(["/".join(around) + "\n" + text for around, text in blocks], pa.string()))
+    return span_hashes(byte_sums(content), offsets[:-1], offsets[1:]).astype(np.int64)
 
-def merge_streams(rows: pd.DataFrame) -> pd.DataFrame:
-    """One wrapper for the rows' streams, aligned one after the other."""
-    streams = sorted(rows["stream"])
-    wrapper = [to_items(item) for item in json.loads(streams[0])]
-    for stream in streams[1:]:
-        wrapper = align(wrapper, [to_items(item) for item in json.loads(stream)])
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "stream": [json.dumps(wrapper)], "slots": [content_slots(wrapper)]})
 
+def template_texts(pages: DataFrame) -> DataFrame:
+    """(host, template): the names of blocks that stand on more than half of a host's different pages.
 
-def host_of(url):
-    return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
-
-
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, stream, slots) from all pages (host, html).
-
-    Equal streams count once. Different ones are aligned in groups of
-    about MERGED_AT_ONCE, and the results again, so no task gets all
-    pages of a host.
+    Pages with the same blocks count once, so copies of a page do not
+    turn its content into template text. Hosts without template text are
+    left out.
     """
     def read(batches):
         for batch in text_blocks(batches, "html"):
-            seen = {(host, json.dumps(page_stream(page or ""))) for host, page in
-                    zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())}
-            yield pa.RecordBatch.from_arrays([pa.array([x[side] for x in seen], pa.string()) for side in (0, 1)],
-                                             names=["host", "stream"])
-
-    found = settle(pages.select("host", "html").mapInArrow(read, "host string, stream string").distinct())
-    most = found.groupBy("host").count().agg(F.max("count")).first()[0] or 0
-    schema = "host string, stream string, slots array<string>"
-    while most > MERGED_AT_ONCE:
-        parts = -(-most // MERGED_AT_ONCE)
-        found = found.withColumn("part", F.pmod(F.xxhash64("stream"), F.lit(parts))).groupBy("host", "part").applyInPandas(
-            merge_streams, schema).select("host", "stream")
-        most = parts
-    return found.groupBy("host").applyInPandas(merge_streams, schema)
-
-
-def main_text(page: str, wanted: set[str]) -> str:
-    """The texts in wanted slots: references decoded, white space single, blocks joined by a space."""
-    texts = main_part([text for text in read_page(page) if "/".join(text[0]) in wanted])
-    return " ".join("".join((" " if parted else "") + html.unescape(text) for _, text, parted in texts).split())
+            hosts, names, owners = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                if blocks := content_blocks(page or ""):
+                    found = np.unique(block_names(blocks))
+                    hosts += [host] * (len(found) + 1)
+                    names.append(np.append(found, 0))  # 0 stands for the page itself
+                    owners.append(np.full(len(found) + 1, block_names([((), "\n".join(text for _, text in blocks))])[0]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(np.concatenate(names)), pa.array(np.concatenate(owners))],
+                names=["host", "name", "page"])
+
+    counts = settle(pages.select("host", "html").mapInArrow(read, "host string, name long, page long").groupBy(
+        "host", "name").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= LEAST_PAGES))
+    different = counts.where("name = 0").select("host", F.col("n").alias("n_pages"))
+    return counts.where("name <> 0").join(different, "host").where("2 * n > n_pages").groupBy("host").agg(
+        F.collect_list("name").alias("template"))
+
+
+def main_text(blocks: list[tuple[tuple[str, ...], str]]) -> str:
+    """The texts of the blocks in an article, or if there are none in a main element, or else of all."""
+    for main in MAIN:
+        if inside := [text for around, text in blocks if any(element.split(".")[0] == main for element in around)]:
+            return " ".join(inside)
+    return " ".join(text for _, text in blocks)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) with ``text`` in place of ``html``; it is empty if there is no main text.
 
-    Null pages are empty; pages without a usable url share one wrapper.
+    Null pages are empty; pages without a usable url count as one host.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    wrappers = settle(infer_wrappers(hosted).select("host", "slots"))
-    volume = wrappers.agg(F.sum(F.length(F.concat_ws(" ", "slots")) + 100)).first()[0] or 0
+    templates = settle(template_texts(hosted))
+    volume = templates.agg(F.sum(8 * F.size("template") + 100)).first()[0] or 0
     if volume <= 32 << 20:  # more than that is joined by a shuffle
-        wrappers = F.broadcast(wrappers)
+        templates = F.broadcast(templates)
 
     def extract(batches):
         for batch in text_blocks(batches, "html"):
-            texts = [main_text(page or "", set(wanted or ())) for page, wanted in
-                     zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist())]
+            texts = []
+            for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
+                blocks = content_blocks(page or "")
+                if template and blocks:
+                    fixed = set(template)
+                    blocks = [block for block, name in zip(blocks, block_names(blocks).tolist()) if name not in fixed]
+                texts.append(main_text(blocks))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "slots").mapInArrow(
+    return hosted.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         extract, f"page_id {kind}, url string, text string")
 
 

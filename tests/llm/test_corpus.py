@@ -181,6 +181,17 @@ def test_every_page_has_its_own_main_part(spark):
     assert got == {0: "in article", 1: "in main", 2: "in div", 3: "in article", 4: "in div"}
 
 
+def test_text_that_a_host_repeats_is_not_main_text(spark):
+    # Made-up pages: the notice has no telling element or name, and page 9 is there five times.
+    page = "<div><p>We use <b>our</b> own notice</div><div><p>Story {0}</p><p>More of {0}</div>"
+    rows = [(i, f"http://a.b/{i}", page.format(min(i, 9))) for i in range(14)]
+    rows += [(20, "http://c.d/", page.format(20)), (21, "http://c.d/1", "<p>Alone")]
+    got = {r.page_id: r.text for r in wrappers.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Story {min(i, 9)} More of {min(i, 9)}" for i in range(14)},
+                   20: "We use our own notice Story 20 More of 20", 21: "Alone"}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert similar.similar_components(none, similar.Threshold(80, 100), 5).isEmpty()
