@@ -10,6 +10,10 @@ the Burrows-Wheeler order of the collection, and the common prefixes of
 neighbours in it. A suffix with a neighbour that shares WINDOW bytes
 begins a repeated window. A round needs only the columns at hand and the
 order of the round before, in sequential passes.
+
+An anchor in a passage that many texts share has too many stretches for
+one task. Equal ones become one there, and the windows of the others are
+counted by their hashes over all tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ PLACE_BITS = 31
 BROADCAST_BYTES = 48 << 20    # larger lists of spans are joined by a shuffle
 FILTER_BITS = 1 << 26
 STRETCHES_AT_ONCE = 20_000
+MOST_STRETCHES = 1_000        # of one anchor that one task compares
+BROADCAST_ROWS = 1_000_000    # longer lists of window hashes are joined by a shuffle
 
 
 def anchors(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,7 +91,7 @@ def repeated_grams(documents: DataFrame) -> np.ndarray:
 
 
 def stretches(documents: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """The bytes around repeated anchors: gram, text, start, column (anchor minus start) and content.
+    """The bytes around repeated anchors: gram, text, start, column (anchor minus start), stretch (a hash) and content.
 
     A stretch that occurs again within its text is known to be repeated:
     its later copies come as rows without content, and so does the first
@@ -106,11 +112,12 @@ def stretches(documents: DataFrame, bitmap: np.ndarray) -> DataFrame:
             content = [text[first[i]:end[i]].tobytes() for i in whole] + [None] * len(known)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(gram[rows].astype(np.int64)), pa.array(np.full(len(rows), name)), pa.array(first[rows]),
-                 pa.array(end[rows]), pa.array(place[rows] - first[rows]), pa.array(content, pa.binary())],
-                names=["gram", "text_name", "start", "stop", "column", "content"])
+                 pa.array(end[rows]), pa.array(place[rows] - first[rows]),
+                 pa.array(named[rows].astype(np.int64)), pa.array(content, pa.binary())],
+                names=["gram", "text_name", "start", "stop", "column", "stretch", "content"])
 
     return documents.select("text").mapInArrow(
-        cut, "gram long, text_name long, start long, stop long, column long, content binary")
+        cut, "gram long, text_name long, start long, stop long, column long, stretch long, content binary")
 
 
 def repeated_starts(columns: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -159,8 +166,59 @@ def spans_of_group(gram, name, start, column, content) -> pa.RecordBatch:
                                       names=["text_name", "start", "stop"])
 
 
+def spans_of_common_anchors(cut: DataFrame) -> DataFrame:
+    """What ``compare_stretches`` finds, for anchors with any number of stretches."""
+    def windows(batches):
+        for batch in batches:
+            for gram, name, start, content in zip(*(batch.column(c) for c in ("gram", "text_name", "start", "content"))):
+                sums = byte_sums(np.frombuffer(content.as_buffer(), dtype=np.uint8))
+                begin = np.arange(len(sums) - WINDOW)
+                same = lambda value: pa.array(np.full(len(begin), value.as_py()))
+                yield pa.RecordBatch.from_arrays(
+                    [same(gram), pa.array(span_hashes(sums, begin, begin + WINDOW).astype(np.int64)), same(name), same(start),
+                     pa.array(begin)], names=["gram", "window", "text_name", "start", "begin"])
+
+    def join_windows(batches):
+        for batch in batches:
+            names, starts, stops = [], [], []
+            for name, start, begins in zip(*(batch.column(c).to_pylist() for c in ("text_name", "start", "begins"))):
+                begins = np.sort(np.array(begins, dtype=np.int64)) + start
+                breaks = np.flatnonzero(np.diff(begins) > 1)
+                starts += begins[np.append(0, breaks + 1)].tolist()
+                stops += (begins[np.append(breaks, len(begins) - 1)] + WINDOW).tolist()
+                names += [name] * (len(breaks) + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (names, starts, stops)],
+                                             names=["text_name", "start", "stop"])
+
+    single = settle(cut.groupBy("gram", "stretch").agg(
+        F.count("*").alias("n"), F.min_by(F.struct("text_name", "start", "content"), "text_name").alias("one")).select(
+            "gram", "stretch", "n", "one.*"))
+
+    def few(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+    equal = few(single.where("n > 1").select("gram", "stretch"))
+    found = single.select("gram", "text_name", "start", "content").mapInArrow(
+        windows, "gram long, window long, text_name long, start long, begin long")
+    repeated = few(settle(found.groupBy("gram", "window").count().where("count > 1").select("gram", "window")))
+    return cut.join(equal, ["gram", "stretch"], "left_semi").select("text_name", "start", "stop").union(
+        found.join(repeated, ["gram", "window"], "left_semi").groupBy("text_name", "start").agg(
+            F.collect_list("begin").alias("begins")).mapInArrow(join_windows, "text_name long, start long, stop long"))
+
+
 def find_spans(cut: DataFrame) -> DataFrame:
     """(text_name, start, stop) of all bytes in repeated windows, overlapping and in any order."""
+    cut = cut.where("content is not null")
+    common = settle(cut.groupBy("gram").count().where(F.col("count") > MOST_STRETCHES).select("gram"))
+    if common.isEmpty():
+        return compare_stretches(cut)
+    common = F.broadcast(common)  # at most one anchor for every MOST_STRETCHES rows
+    return compare_stretches(cut.join(common, "gram", "left_anti")).union(
+        spans_of_common_anchors(cut.join(common, "gram", "left_semi")))
+
+
+def compare_stretches(cut: DataFrame) -> DataFrame:
+    """(text_name, start, stop) of repeated windows, from all stretches of an anchor in one task."""
     def compare(batches):
         batches = list(batches)
         if not sum(batch.num_rows for batch in batches):
@@ -180,9 +238,8 @@ def find_spans(cut: DataFrame) -> DataFrame:
                 yield spans_of_group(gram[rows], name[rows], start[rows], column[rows], content)
             begin = end
 
-    found = cut.where("content is not null").select("gram", "text_name", "start", "column", "content").repartition(
-        "gram").mapInArrow(compare, "text_name long, start long, stop long")
-    return found
+    return cut.select("gram", "text_name", "start", "column", "content").repartition("gram").mapInArrow(
+        compare, "text_name long, start long, stop long")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def test_similar_components_match_brute_force(spark, texts):
     assert got == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
-def test_repeated_bytes_match_brute_force(spark, texts):
+@pytest.mark.parametrize("most", [repeats.MOST_STRETCHES, 2])
+def test_repeated_bytes_match_brute_force(spark, texts, monkeypatch, most):
+    monkeypatch.setattr(repeats, "MOST_STRETCHES", most)
     got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in repeats.remove_repeats(table(spark, texts)).collect()}
     raw = [(text or "").encode() for text in texts]
     size = repeats.WINDOW
@@ -62,6 +64,21 @@ def test_repeated_bytes_match_brute_force(spark, texts):
         assert got[i] == (len(text), bytes(b for at, b in enumerate(text) if at not in gone)), i
 
 
+def test_no_task_compares_all_texts_with_a_common_passage(spark, monkeypatch):
+    # Made-up texts around one passage.
+    chance = random.Random(8)
+    letters = lambda n: "".join(chance.choice("abcdefgh ") for _ in range(n))
+    passage = letters(900)
+    rows = [letters(500) + passage + letters(500) for _ in range(60)]
+    monkeypatch.setattr(repeats, "MOST_STRETCHES", 20)
+    compared = []
+    whole = repeats.compare_stretches
+    monkeypatch.setattr(repeats, "compare_stretches", lambda cut: compared.append(cut) or whole(cut))
+    got = repeats.remove_repeats(table(spark, rows)).collect()
+    assert all(990 <= len(r.kept) <= 1000 for r in got)  # a few bytes beside the passage agree by chance
+    assert all(cut.groupBy("gram").count().where("count > 20").isEmpty() for cut in compared) and compared
+
+
 def test_benchmark_windows_are_found_whole(spark, texts):
     passage = " ".join(texts[10].split()[:14]) if len(texts[10].split()) >= 14 else texts[11]
     items = spark.createDataFrame([("a", passage), ("a", passage), ("b", "nowhere to be found"), (None, "the"), ("c", None)],
