@@ -244,8 +244,8 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 25, seed: i
     weighed = weigh(documents, known, bucket_gains(bucket_totals(documents, known), bucket_totals(target, known)))
     drawn_by = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.log(-F.log((drawn_by.cast("double") + 0.5) / 4294967296)))
-    scored = weighed.withColumn("score", (F.col("weight") + noise).cast("long")).withColumn(
-        "_short", F.col("n_words") < least_words)
+    scored = settle(weighed.withColumn("score", (F.col("weight") + noise).cast("long")).withColumn(
+        "_short", F.col("n_words") < least_words))  # ranking reads them twice
     ranked = with_rank(scored, F.asc("_short"), F.desc_nulls_last("score"), F.asc_nulls_last("doc_id"), F.asc("n_features"))
     ranked = settle(ranked)
     most = ranked.where("not _short").count() * percent // 100
