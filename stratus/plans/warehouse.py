@@ -16,6 +16,11 @@ failed write leaves nothing visible and needs no cleanup; a rerun simply
 writes a new batch.  Tables are read back with Spark's partition
 discovery, so ``date`` filters prune whole folders.
 
+Part of a table, or all of it, is replaced the same way: the new batch
+holds a ``_replaced`` file that names the folders it stands for, and one
+rename brings the new rows in and takes the old ones out.  Nothing is
+deleted, so whoever has begun to read goes on with the old files.
+
 The mart is versioned instead: every refresh publishes a complete new
 version and readers take the highest one.
 """
@@ -30,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stratus.schemas import LAYER_TABLES, QUARANTINE_TABLES
 
 MART_TABLE = "mart_weather_app_insights"
+REPLACING = "-replacing"  # ends the name of a batch that stands for older folders
 
 
 class Warehouse:
@@ -94,6 +100,30 @@ class Warehouse:
     def batches(self, table: str) -> list[str]:
         return self._children(self.path(table), "batch=")
 
+    def folders(self, table: str) -> list[str]:
+        """Folders below the table's own that hold its rows now: whole batches, or single dates of one."""
+        batches = self.batches(table)
+        replaced = set()
+        for batch in batches:
+            if batch.endswith(REPLACING):
+                replaced.update(self._lines(f"{self.path(table)}/{batch}/_replaced"))
+        touched = {folder.split("/")[0] for folder in replaced}
+        held = []
+        for batch in batches:
+            if batch not in touched:
+                held.append(batch)
+            elif batch not in replaced:
+                held += [f"{batch}/{date}" for date in self._children(f"{self.path(table)}/{batch}", "date=")
+                         if f"{batch}/{date}" not in replaced]
+        return held
+
+    def _lines(self, path: str) -> list[str]:
+        stream = self._fs.open(self._p(path))
+        try:
+            return bytes(stream.readAllBytes()).decode().split("\n")
+        finally:
+            stream.close()
+
     def is_empty(self, table: str) -> bool:
         """Whether a table has no published rows; answered from the folder listing alone."""
         if table == MART_TABLE:
@@ -112,10 +142,11 @@ class Warehouse:
             if schema is None:
                 raise ValueError(f"ad-hoc table {table} has no rows yet")
             return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.option("basePath", self.path(table))
+        held = [f"{self.path(table)}/{folder}" for folder in self.folders(table)]
         if schema is None:
-            return self.spark.read.parquet(self.path(table)).drop("batch")
-        df = self.spark.read.schema(schema).parquet(self.path(table))
-        return df.select(*[F.col(f.name) for f in schema.fields])
+            return reader.parquet(*held).drop("batch")
+        return reader.schema(schema).parquet(*held).select(*[F.col(f.name) for f in schema.fields])
 
     def read_batch(self, table: str, batch: str) -> DataFrame:
         """Rows of one published batch (for example the one an append just wrote)."""
@@ -216,6 +247,38 @@ class Warehouse:
             self.last_batch[table] = batch
         return n
 
+    def replace(self, table: str, rows: DataFrame, dates: list | None = None, tasks_fit: bool = False) -> int:
+        """Publish ``rows`` in place of all rows of the table, or of those of the given dates; returns their count.
+
+        ``rows`` must hold everything the table is to have for these
+        dates.  Readers see the old rows or the new ones.  ``tasks_fit``
+        says that the rows are already dealt out as files shall hold them.
+        """
+        part = "date" if dates is not None else self.partition_of(table)
+        replaced = self.folders(table)
+        if dates is not None:
+            wanted = {f"date={date}" for date in dates}
+            replaced = [dated for folder in replaced for dated in (
+                [folder] if "/" in folder else
+                [f"{folder}/{name}" for name in self._children(f"{self.path(table)}/{folder}", "date=")])
+                if dated.split("/")[1] in wanted]
+        schema = self.schema_of(table)
+        if schema is not None:
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if not tasks_fit:
+            rows = rows.hint("rebalance", part) if part else rows.hint("rebalance")
+        staged = self._staging(table)
+        writer = rows.write.mode("errorifexists")
+        (writer.partitionBy(part) if part else writer).parquet(staged)
+        stream = self._fs.create(self._p(f"{staged}/_replaced"))
+        stream.write(bytearray("\n".join(replaced).encode()))
+        stream.close()
+        batch = f"batch={self.new_batch_id()}{REPLACING}"
+        n = self._count_staged(staged, schema)
+        self._publish(staged, f"{self.path(table)}/{batch}")
+        self.last_batch[table] = batch
+        return n
+
     def publish_version(self, table: str, rows: DataFrame) -> tuple[int, int]:
         """Publish ``rows`` as the next complete version; returns (version, row count)."""
         assert table == MART_TABLE
