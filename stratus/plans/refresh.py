@@ -34,7 +34,8 @@ from stratus.operators import weather as weather_ops
 from stratus.plans import writers
 from stratus.plans.leases import WriterLease
 from stratus.plans.warehouse import MART_TABLE, Warehouse
-from stratus.sources import payloads as payload_ops
+from stratus.sources import fetch, payloads as payload_ops
+from stratus.sources.catalog_csv import read_catalog_csv
 
 RAW_COLUMNS = ("city", "latitude", "longitude", "date", "hour", "temperature_c", "precipitation_mm",
                "windspeed_kmh", "cloudcover_pct", "weathercode")
@@ -52,12 +53,20 @@ class RefreshInputs:
     (read-only, with ``obs_id``; the first write per key wins there);
     ``published_mart`` is the mart as last published elsewhere, used
     until the warehouse holds a version of its own.
+
+    Weather comes from ``payloads`` that have arrived, or from ``requests``
+    (see :func:`stratus.sources.fetch.fetch_requests`) that the refresh
+    sends itself with ``transport``.  The catalog comes as ``catalog_lines``
+    or as CSV files under ``catalog_csv``.
     """
 
-    payloads: DataFrame
-    catalog_lines: DataFrame
+    payloads: DataFrame | None = None
+    catalog_lines: DataFrame | None = None
     landed_hours: DataFrame | None = None
     published_mart: DataFrame | None = None
+    requests: DataFrame | None = None
+    transport: fetch.Transport = fetch.http_transport
+    catalog_csv: str | None = None
 
 
 @dataclass
@@ -83,13 +92,27 @@ def landed_keys(wh: Warehouse, landed_hours: DataFrame | None) -> DataFrame:
 
 # -- stages ---------------------------------------------------------------------
 
+def arrived_payloads(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The given payloads, or the responses to all requests.
+
+    Responses are stored before anything parses them, failed ones too, so
+    that neither a retried task nor a later step requests a place again.
+    """
+    if inputs.requests is None:
+        return inputs.payloads
+    answers = fetch.fetch(inputs.requests, inputs.transport, settings, keep_failed=True)
+    if not wh.append("weather_responses", answers):
+        return wh.spark.createDataFrame([], fetch.FETCH_SCHEMA)
+    return wh.read_batch("weather_responses", wh.last_batch["weather_responses"])
+
+
 def ingest_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAULT_SETTINGS) -> StageResult:
     """Land the payload batch: new hour keys go to the raw table, unusable payloads to quarantine.
 
     The batch is parsed once and kept in memory for the three uses below;
     a daily batch is small next to the landed history.
     """
-    checked = payload_ops.with_reason(payload_ops.parsed(inputs.payloads, keep_body=True)).persist()
+    checked = payload_ops.with_reason(payload_ops.parsed(arrived_payloads(wh, inputs, settings), keep_body=True)).persist()
     cand = None
     try:
         flat = payload_ops.flatten_checked(checked)
@@ -117,40 +140,38 @@ def ingest_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DE
 def ingest_apps(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAULT_SETTINGS) -> StageResult:
     if not wh.is_empty("raw_apps"):
         return StageResult(0)
-    rejects = apps_ops.catalog_rejects(inputs.catalog_lines).withColumn("quarantined_at", F.current_timestamp())
+    lines = inputs.catalog_lines if inputs.catalog_csv is None else read_catalog_csv(wh.spark, inputs.catalog_csv)
+    rejects = apps_ops.catalog_rejects(lines).withColumn("quarantined_at", F.current_timestamp())
     writers.seed_once(wh, "catalog_rejects", rejects)
-    raw = apps_ops.raw_app_rows(inputs.catalog_lines).withColumn("ingested_at", F.current_timestamp())
+    raw = apps_ops.raw_app_rows(lines).withColumn("ingested_at", F.current_timestamp())
     return StageResult(writers.seed_once(wh, "raw_apps", raw))
 
 
-def landed_days(wh: Warehouse, landed_hours: DataFrame | None) -> DataFrame:
-    """Distinct city-days with landed hours; only the two key columns are scanned."""
-    days = wh.read("raw_weather").select(*weather_ops.DAY_KEY)
-    if landed_hours is not None:
-        days = landed_hours.select(*weather_ops.DAY_KEY).unionByName(days)
-    return days.distinct()
-
-
-def pending_staged_rows(wh: Warehouse, landed_hours: DataFrame | None, staged: DataFrame,
-                        settings: Settings = DEFAULT_SETTINGS):
+def pending_staged_rows(wh: Warehouse, landed_hours: DataFrame | None, settings: Settings = DEFAULT_SETTINGS):
     """Staged rows for the city-days that have landed hours and no staged row.
 
-    Returns (rows, number of pending days, the persisted pending-day
-    frame).  Landed rows are cut down to the pending days (a semi-join
-    whose day side is broadcast after a size check) before the first
-    write per hour is chosen, so a daily run de-duplicates and rolls up
-    only the new days, never the whole history.
+    Returns (rows, the persisted pending days, the newest landed batch).
+    Each staging run takes all days that have hours by then, so only
+    batches landed since the last one can hold hours of unstaged days: a
+    daily run reads what is new, never the whole history.  Hours inherited
+    from before this warehouse count as landed before the first staging.
+    Of the new rows only those of pending days (a semi-join whose day side
+    is broadcast after a size check) are de-duplicated and rolled up.
     """
-    todo = landed_days(wh, landed_hours).join(staged.select(*weather_ops.DAY_KEY),
-                                               list(weather_ops.DAY_KEY), "left_anti")
-    side, _ = fact_ops.checked_broadcast(todo, settings.broadcast_row_limit)
-    pending = todo.count()
     key = list(weather_ops.DAY_KEY)
-    hours = wh.read("raw_weather").join(side, key, "left_semi").select(*RAW_COLUMNS, "ingested_at")
-    if landed_hours is not None:
-        inherited = weather_ops.first_write_hours(landed_hours.join(side, key, "left_semi"))
-        hours = inherited.select(*RAW_COLUMNS, "ingested_at").unionByName(hours)
-    return weather_ops.staged_day_rows(hours, settings), pending, todo
+    folders, newest = wh.unread("raw_weather", "stg_weather")
+    hours = wh.read_folders("raw_weather", folders).select(*RAW_COLUMNS, "ingested_at")
+    inherited = landed_hours if wh.is_empty("stg_weather") else None
+    days = hours.select(*key)
+    if inherited is not None:
+        days = inherited.select(*key).unionByName(days)
+    todo = days.distinct().join(wh.read("stg_weather").select(*key), key, "left_anti")
+    side, _ = fact_ops.checked_broadcast(todo, settings.broadcast_row_limit)
+    hours = hours.join(side, key, "left_semi")
+    if inherited is not None:
+        first = weather_ops.first_write_hours(inherited.join(side, key, "left_semi"))
+        hours = first.select(*hours.columns).unionByName(hours)
+    return weather_ops.staged_day_rows(hours, settings), todo, newest
 
 
 def transform_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAULT_SETTINGS) -> StageResult:
@@ -159,14 +180,13 @@ def transform_weather(wh: Warehouse, inputs: RefreshInputs, settings: Settings =
     Pending days exclude staged keys by construction and only one refresh
     writes at a time, so the rows are appended without a second key check.
     """
-    rows, pending, todo = pending_staged_rows(wh, inputs.landed_hours, wh.read("stg_weather"), settings)
+    rows, todo, newest = pending_staged_rows(wh, inputs.landed_hours, settings)
     try:
-        if pending == 0:
+        if todo.isEmpty():
             return StageResult(0)
-        n = wh.append("stg_weather", rows.withColumn("transformed_at", F.current_timestamp()))
+        return StageResult(wh.append("stg_weather", rows.withColumn("transformed_at", F.current_timestamp()), through=newest))
     finally:
         todo.unpersist()
-    return StageResult(n)
 
 
 def transform_apps(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DEFAULT_SETTINGS) -> StageResult:
@@ -179,17 +199,23 @@ def transform_apps(wh: Warehouse, inputs: RefreshInputs, settings: Settings = DE
 def build_fact(wh: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> int:
     """Add fact rows for staged days that have none; categories are never back-filled.
 
-    Days with any fact row are excluded up front, so the new rows cannot
-    clash with existing keys and are appended directly.
+    Only days staged since facts were last built can lack them; of the
+    facts, only those of the same dates are looked at.
     """
-    days = fact_ops.pending_fact_days(wh.read("stg_weather"), wh.read("fct_weather_app_daily")).persist()
+    folders, newest = wh.unread("stg_weather", "fct_weather_app_daily")
+    staged = wh.read_folders("stg_weather", folders)
+    span = staged.agg(F.min("date"), F.max("date")).first()
+    if span[0] is None:
+        return 0
+    existing = wh.read("fct_weather_app_daily").filter(F.col("date").between(*map(F.lit, span)))
+    days = fact_ops.pending_fact_days(staged, existing).persist()
     try:
-        if days.count() == 0:
+        if days.isEmpty():
             return 0
         stg_apps = wh.read("stg_apps")
         indexed = fact_ops.with_install_index(fact_ops.category_stats(stg_apps), fact_ops.install_baseline(stg_apps))
         rows = fact_ops.fact_rows(days, indexed, settings).withColumn("created_at", F.current_timestamp())
-        return wh.append("fct_weather_app_daily", rows)
+        return wh.append("fct_weather_app_daily", rows, through=newest)
     finally:
         days.unpersist()
 

@@ -117,6 +117,11 @@ class Warehouse:
                          if f"{batch}/{date}" not in replaced]
         return held
 
+    def _write_lines(self, path: str, lines: list[str]) -> None:
+        stream = self._fs.create(self._p(path))
+        stream.write(bytearray("\n".join(lines).encode()))
+        stream.close()
+
     def _lines(self, path: str) -> list[str]:
         stream = self._fs.open(self._p(path))
         try:
@@ -138,16 +143,35 @@ class Warehouse:
             if not versions:
                 return self.spark.createDataFrame([], schema)
             return self.spark.read.schema(schema).parquet(f"{self.path(table)}/{versions[-1]}")
-        if not self.batches(table):
+        return self.read_folders(table, self.folders(table))
+
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        """Rows in some of a table's folders (see :meth:`folders`)."""
+        schema = self.schema_of(table)
+        if not folders:
             if schema is None:
                 raise ValueError(f"ad-hoc table {table} has no rows yet")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.option("basePath", self.path(table))
-        held = [f"{self.path(table)}/{folder}" for folder in self.folders(table)]
+        held = [f"{self.path(table)}/{folder}" for folder in folders]
         if schema is None:
             return reader.parquet(*held).drop("batch")
         return reader.schema(schema).parquet(*held).select(*[F.col(f.name) for f in schema.fields])
 
+    def unread(self, source: str, target: str) -> tuple[list[str], str | None]:
+        """Folders of ``source`` published since ``target`` was last derived from it, and the newest batch among all.
+
+        An append to ``target`` that has seen everything up to a batch says
+        so with ``through``; before the first one, everything is unread.
+        """
+        through = ""
+        for batch in reversed(self.batches(target)):
+            if self._fs.exists(self._p(note := f"{self.path(target)}/{batch}/_through")):
+                through = self._lines(note)[0]
+                break
+        newest = self.batches(source)[-1:]
+        return [f for f in self.folders(source) if f.split("/")[0] > through], newest[0] if newest else None
+
     def read_batch(self, table: str, batch: str) -> DataFrame:
         """Rows of one published batch (for example the one an append just wrote)."""
         path = f"{self.path(table)}/{batch}"
@@ -211,7 +235,8 @@ class Warehouse:
                 return 0
             raise
 
-    def append(self, table: str, rows: DataFrame, batch: str | None = None, known_rows: int | None = None) -> int:
+    def append(self, table: str, rows: DataFrame, batch: str | None = None, known_rows: int | None = None,
+               through: str | None = None) -> int:
         """Publish ``rows`` as one new batch of ``table``; returns the row count written.
 
         The rows are computed once, by the write; the count is then read
@@ -220,7 +245,8 @@ class Warehouse:
         batch that is already published is not written again (0 is
         returned).  ``known_rows`` is for small rows built on the driver
         (an audit row): they are written as they are, without a
-        rebalancing shuffle or a read-back count.
+        rebalancing shuffle or a read-back count.  ``through`` names the
+        newest batch of the table that the rows were derived from.
         """
         if batch is not None and self.has_batch(table, batch):
             self.last_batch[table] = None
@@ -242,6 +268,8 @@ class Warehouse:
         n = self._count_staged(staged, schema) if known_rows is None else known_rows
         self.last_batch[table] = None
         if n > 0:
+            if through is not None:
+                self._write_lines(f"{staged}/_through", [through])
             batch = batch or f"batch={self.new_batch_id()}"
             self._publish(staged, f"{self.path(table)}/{batch}")
             self.last_batch[table] = batch
@@ -270,9 +298,7 @@ class Warehouse:
         staged = self._staging(table)
         writer = rows.write.mode("errorifexists")
         (writer.partitionBy(part) if part else writer).parquet(staged)
-        stream = self._fs.create(self._p(f"{staged}/_replaced"))
-        stream.write(bytearray("\n".join(replaced).encode()))
-        stream.close()
+        self._write_lines(f"{staged}/_replaced", replaced)
         batch = f"batch={self.new_batch_id()}{REPLACING}"
         n = self._count_staged(staged, schema)
         self._publish(staged, f"{self.path(table)}/{batch}")

@@ -8,10 +8,10 @@ its own ones in turn, and a failing location is skipped without touching
 the others.  The result has the shape of the payload archive and should be
 landed (written) before it is parsed, so task retries never re-request.
 
-The transport is a plain callable ``(url, timeout) -> (status, body)``;
-the default speaks HTTP.  An archive replay answers each request with
-the latest archived response for that place instead, for backfills and
-for running without network access.
+The transport is a plain callable ``(request, timeout) -> (status, body)``
+where ``request`` has the columns of its row, ``url`` among them; the
+default speaks HTTP.  Another one can use further columns, for example to
+answer from an archive that has been joined to the requests.
 """
 
 from __future__ import annotations
@@ -24,21 +24,21 @@ import urllib.request
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, Settings
 from stratus.functions.numeric import utc_date
 
-Transport = Callable[[str, float], tuple]
+Transport = Callable[[tuple, float], tuple]
 
 FETCH_SCHEMA = ("fetch_id bigint, location string, latitude double, longitude double, start_date date, "
                 "end_date date, requested_at timestamp, received_at timestamp, status_code int, error string, "
                 "body string")
 
 
-def http_transport(url: str, timeout: float) -> tuple:
-    """GET ``url``; returns (status, body text)."""
-    with urllib.request.urlopen(url, timeout=timeout) as resp:
+def http_transport(request: tuple, timeout: float) -> tuple:
+    """GET the request's ``url``; returns (status, body text)."""
+    with urllib.request.urlopen(request.url, timeout=timeout) as resp:
         return resp.status, resp.read().decode("utf-8", errors="replace")
 
 
@@ -66,7 +66,7 @@ def _fetch_partition(transport: Transport, timeout: float):
             for row in pdf.itertuples(index=False):
                 requested = pd.Timestamp.now(tz="UTC")
                 try:
-                    status, body = transport(row.url, timeout)
+                    status, body = transport(row, timeout)
                     error = None
                 except urllib.error.HTTPError as exc:
                     status, body, error = exc.code, None, str(exc)
@@ -87,16 +87,3 @@ def fetch(requests: DataFrame, transport: Transport = http_transport,
     if keep_failed:
         return out
     return out.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
-
-
-def replay_from_archive(requests: DataFrame, archive: DataFrame) -> DataFrame:
-    """Answer each request with the latest successful archived response for its place."""
-    ok = archive.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
-    latest = (ok.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("location").orderBy(F.col("received_at").desc(), F.col("fetch_id").desc())))
-        .filter("_rn = 1")
-        .select("location", "status_code", "body"))
-    return (requests.join(latest, "location", "inner")
-            .select("fetch_id", "location", "latitude", "longitude", "start_date", "end_date",
-                    F.current_timestamp().alias("requested_at"), F.current_timestamp().alias("received_at"),
-                    "status_code", F.lit(None).cast("string").alias("error"), "body"))

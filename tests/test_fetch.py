@@ -14,10 +14,10 @@ def test_fetch_skips_failing_locations_and_lands_parseable_payloads(spark):
     body = json.dumps({"hourly": {"time": ["2026-03-01T00:00"], "temperature_2m": [1.0], "precipitation": [0],
                                   "windspeed_10m": [2], "cloudcover": [3], "weathercode": [0]}})
 
-    def transport(url, timeout):
-        if "latitude=3.0" in url:
+    def transport(request, timeout):
+        if "latitude=3.0" in request.url:
             raise OSError("connection refused")
-        if "latitude=7.0" in url:
+        if "latitude=7.0" in request.url:
             return 500, "<html>server error</html>"
         return 200, body
 
@@ -36,6 +36,6 @@ def test_fetch_skips_failing_locations_and_lands_parseable_payloads(spark):
 def test_requests_are_spread_over_tasks(spark):
     locations = spark.range(200).selectExpr(
         "id AS location_id", "concat('Place ', id) AS name", "id / 10D AS latitude", "1D AS longitude").coalesce(1)
-    answers = fetch.fetch(fetch.fetch_requests(locations), lambda url, timeout: (200, "{}"))
+    answers = fetch.fetch(fetch.fetch_requests(locations), lambda request, timeout: (200, "{}"))
     assert answers.count() == 200
     assert answers.select(F.spark_partition_id()).distinct().count() > 1

@@ -47,7 +47,7 @@ def test_top_k_per_category_limits_before_shuffle(spark, mid_dir):
 def test_daily_staging_prunes_days_before_first_writes(spark, mid_dir):
     inputs = jobs.refresh_inputs(spark, mid_dir)
     wh = jobs.new_warehouse(spark, "plans")
-    rows, _, todo = refresh.pending_staged_rows(wh, inputs.landed_hours, wh.read("stg_weather"))
+    rows, todo, _ = refresh.pending_staged_rows(wh, inputs.landed_hours)
     text = plan_text(rows)
     todo.unpersist()
     # The day filter (a broadcast semi-join) sits below the partial group limit, i.e. runs first.
