@@ -1,6 +1,6 @@
 """Command line: run the daily refresh, or compute one report.
 
-    python -m stratus refresh --tables DIR --warehouse DIR
+    python -m stratus refresh --tables DIR --warehouse DIR [--fetch] [--catalog-csv DIR]
     python -m stratus report weather_distribution --tables DIR [--show 20] [--out PATH]
     python -m stratus report weather_distribution --warehouse DIR
     python -m stratus list
@@ -22,6 +22,8 @@ from stratus.plans import catalog, diagnostics, facts, jobs, landing, refresh, w
 from stratus.plans.stored import STORED_REPORTS, stored_report
 from stratus.plans.warehouse import Warehouse
 from stratus.session import build_session
+from stratus.sources import fetch
+from stratus.sources.tables import read_table
 
 REPORT_MODULES = (weather, catalog, facts, diagnostics, landing, jobs)
 
@@ -48,6 +50,8 @@ def main(argv=None) -> int:
     run = sub.add_parser("refresh", help="run the audited daily refresh into a warehouse")
     run.add_argument("--tables", required=True)
     run.add_argument("--warehouse", required=True)
+    run.add_argument("--fetch", action="store_true", help="request the forecasts instead of reading weather_payloads")
+    run.add_argument("--catalog-csv", help="read the catalog from the CSV files here instead of catalog_rows")
     rep = sub.add_parser("report", help="compute one report")
     rep.add_argument("name")
     source = rep.add_mutually_exclusive_group(required=True)
@@ -68,7 +72,11 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     if args.command == "refresh":
         wh = Warehouse(spark, args.warehouse)
-        run_id = refresh.refresh_all(spark, wh, jobs.refresh_inputs(spark, args.tables))
+        inputs = jobs.refresh_inputs(spark, args.tables)
+        if args.fetch:
+            inputs.requests = fetch.fetch_requests(read_table(spark, args.tables, "locations"))
+        inputs.catalog_csv = args.catalog_csv
+        run_id = refresh.refresh_all(spark, wh, inputs)
         log = wh.read("pipeline_log").filter(f"run_id = '{run_id}'").orderBy("started_at")
         log.select("stage", "status", "rows_processed", "message").show(truncate=False)
         failed = log.filter("status = 'failed' AND stage <> 'ingest_apps'").count()

@@ -162,6 +162,40 @@ def duplicate_apps(lines: DataFrame) -> DataFrame:
         .filter(F.col("lines") >= 2))
 
 
+def index_drivers(staged: DataFrame) -> DataFrame:
+    """How far each category's install index rests on its most installed app.
+
+    Gives that app (ties: lowest name), its share of the category's
+    installs, and the category's mean installs over the overall mean with
+    and without it.
+    """
+    apps = staged.filter(F.col("installs").isNotNull())
+    overall = apps.agg(F.sum("installs").alias("_all"), F.count(F.lit(1)).alias("_apps"))  # one row
+    top = F.min(F.struct((-F.col("installs")).alias("less"), "app"))
+    per_category = apps.filter(F.col("category").isNotNull()).groupBy("category").agg(
+        top.alias("_top"), F.sum("installs").alias("_sum"), F.count(F.lit(1)).alias("_n")).join(F.broadcast(overall))
+    most = -F.col("_top.less")
+    index = lambda own, n, total, count: F.try_divide(F.try_divide(own, n), F.try_divide(total, count))
+    return per_category.select(
+        "category", F.col("_top.app").alias("app"), (most / F.col("_sum")).alias("top_share"),
+        index(F.col("_sum"), F.col("_n"), F.col("_all"), F.col("_apps")).alias("install_index"),
+        F.when(F.col("_n") > 1, index(F.col("_sum") - most, F.col("_n") - 1, F.col("_all") - most, F.col("_apps") - 1)).alias(
+            "index_without_app"))
+
+
+INDEX_DRIVERS_TAIL = """,
+held AS (SELECT * FROM stg_apps WHERE installs IS NOT NULL),
+top AS (SELECT DISTINCT ON (category) category, app, installs FROM held WHERE category IS NOT NULL
+        ORDER BY category, installs DESC, app),
+without AS (SELECT t.category, avg(h.installs) FILTER (WHERE h.category = t.category) AS own, avg(h.installs) AS every
+            FROM top t JOIN held h ON h.app <> t.app GROUP BY t.category)
+SELECT t.category, t.app, t.installs / (SELECT sum(installs) FROM held h WHERE h.category = t.category) AS top_share,
+       (SELECT avg(installs) FROM held h WHERE h.category = t.category) / (SELECT avg(installs) FROM held) AS install_index,
+       w.own / w.every AS index_without_app
+FROM top t LEFT JOIN without w USING (category)
+"""
+
+
 def top_apps_per_category(staged: DataFrame, k: int = 3) -> DataFrame:
     """The k most installed staged apps of each category.
 
@@ -347,3 +381,4 @@ SELECT category, count(*) AS apps,
          AS avg_paid_price
 FROM stg_apps WHERE category IS NOT NULL GROUP BY category
 """
+INDEX_DRIVERS_SQL = STAGED_APPS_CTE + INDEX_DRIVERS_TAIL

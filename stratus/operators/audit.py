@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.config import STAGES
 from stratus.functions.numeric import utc_date
@@ -34,6 +34,31 @@ def run_summary(log: DataFrame, stages=STAGES) -> DataFrame:
                       outcome.alias("outcome"))
 
 
+def run_incidents(log: DataFrame) -> DataFrame:
+    """Each spell of consecutive runs that failed or stopped: when it began, why, and when a run succeeded again.
+
+    Runs are numbered by the successes before them, so a spell and the
+    success that ends it share a number.  The window over all runs holds
+    one row per run.  The cause is the first line of the message of the
+    stage that ended the spell's first failed run.
+    """
+    ordered = Window.orderBy("started_at", "run_id")
+    runs = run_summary(log).filter(F.col("started_at").isNotNull())
+    success = F.col("outcome") == "success"
+    before = F.count_if(success).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - success.cast("int")
+    order = F.struct("started_at", "run_id")
+    failed = F.when(F.col("outcome") == "failed", order)
+    spells = runs.withColumn("_spell", before).groupBy("_spell").agg(
+        F.min(F.when(~success, order)).alias("_first"), F.max(F.when(success, F.col("completed_at"))).alias("recovered_at"),
+        F.count_if(~success).alias("runs"), F.count_if(F.col("outcome") == "failed").alias("failed_runs"),
+        F.min(failed)["run_id"].alias("run_id")).filter("runs > 0")
+    causes = log.filter((F.col("status") == "failed") & (F.col("stage") != "ingest_apps")).groupBy("run_id").agg(
+        F.min_by(F.struct("stage", F.substring_index("message", "\n", 1).alias("cause")), "log_id").alias("_why"))
+    return spells.join(causes, "run_id", "left").select(
+        F.col("_first.run_id").alias("first_run_id"), F.col("_first.started_at").alias("started_at"), "recovered_at", "runs",
+        "failed_runs", "_why.stage", "_why.cause")
+
+
 def stage_reliability(log: DataFrame) -> DataFrame:
     """Per stage: runs, failed runs, failure rate and the exact median duration.
 

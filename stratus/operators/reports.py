@@ -110,3 +110,21 @@ SELECT CAST(timezone('UTC', completed_at) AS DATE) AS run_date,
        count(*) FILTER (WHERE status = 'failed') AS failed_stages
 FROM run_log GROUP BY 1 ORDER BY run_date DESC NULLS LAST
 """
+
+
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+
+def label_calendar(staged: DataFrame) -> DataFrame:
+    """Staged labels as a calendar: one row per place and week, from Monday to Sunday, null where no day is staged."""
+    monday = F.to_date(F.date_trunc("week", "date"))
+    return staged.groupBy("city", monday.alias("week_start")).agg(*[
+        F.max(F.when(F.weekday("date") == number, F.col("weather_label"))).alias(name) for number, name in enumerate(WEEKDAYS)])
+
+
+LABEL_CALENDAR_TAIL = """
+SELECT city, CAST(date - (isodow(date) - 1)::INTEGER AS DATE) AS week_start,
+""" + ",\n".join(f"  any_value(weather_label) FILTER (WHERE isodow(date) = {number}) AS {name}"
+                 for number, name in enumerate(WEEKDAYS, 1)) + """
+FROM stg GROUP BY ALL
+"""

@@ -80,3 +80,7 @@ def approx_install_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_price_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apps.category_price_mix(staged_apps(spark, tables_dir))
+
+
+def index_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apps.index_drivers(staged_apps(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import audit, diagnostics, reports, weather
+from stratus.operators import audit, diagnostics, forecasts, reports, weather
 from stratus.plans.weather import raw_hours, staged_days
 from stratus.sources.tables import read_table
 
@@ -30,6 +30,22 @@ def location_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           read_table(spark, tables_dir, "hourly_obs"))
 
 
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.forecast_skill(read_table(spark, tables_dir, "hourly_obs"))
+
+
+def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.backfill_windows(read_table(spark, tables_dir, "locations"), read_table(spark, tables_dir, "hourly_obs"))
+
+
+def label_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.label_calendar(staged_days(spark, tables_dir))
+
+
+def run_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.run_incidents(read_table(spark, tables_dir, "run_log"))
+
+
 def rainy_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.rainy_streaks(staged_days(spark, tables_dir))
 
@@ -57,6 +73,7 @@ def daily_run_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 _RAW = weather._RAW_HOURS_CTE
 LATE_HOURS_SQL = _RAW + diagnostics.LATE_HOURS_TAIL
 WEATHER_RANGE_CHECK_SQL = _RAW + diagnostics.RANGE_CHECK_TAIL
+LABEL_CALENDAR_SQL = weather.STAGED_DAYS_CTE_SQL + reports.LABEL_CALENDAR_TAIL
 RAINY_STREAKS_SQL = weather.STAGED_DAYS_CTE_SQL + diagnostics.RAINY_STREAKS_TAIL
 
 

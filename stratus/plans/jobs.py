@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stratus.config import DEFAULT_SETTINGS, STAGES
 from stratus.operators import apps as apps_ops
 from stratus.operators import mart as mart_ops
+from stratus.operators import references as reference_ops
 from stratus.plans import refresh, writers
 from stratus.plans.warehouse import MART_TABLE, Warehouse
 from stratus.session import fresh_warehouse
@@ -137,6 +138,17 @@ def mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read(MART_TABLE)
 
 
+def reference_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build every layer up to the mart, then count rows that refer to nothing in the layer before."""
+    wh, inputs, _ = _through_staging(spark, tables_dir, "references")
+    refresh.build_fact(wh)
+    writers.upsert_mart(wh, mart_ops.mart_rows(wh.read("fct_weather_app_daily")), inputs.published_mart)
+    return reference_ops.reference_checks({
+        "locations": read_table(spark, tables_dir, "locations"), "hours": inputs.landed_hours,
+        "payloads": inputs.payloads.dropDuplicates(["fetch_id"]), "stg_weather": wh.read("stg_weather"),
+        "stg_apps": wh.read("stg_apps"), "facts": wh.read("fct_weather_app_daily"), "mart": wh.read(MART_TABLE)})
+
+
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate the mart refresh on the five checks; one row with the verdict."""
     wh, inputs, run_id = _through_staging(spark, tables_dir, "quality-gate")

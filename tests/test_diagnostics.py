@@ -3,8 +3,9 @@ import math
 
 import pytest
 
-from stratus.operators import audit, diagnostics, reports
+from stratus.operators import apps, audit, diagnostics, forecasts, reports
 from stratus.operators import weather as wops
+from stratus.plans import catalog as cplans
 from stratus.plans import diagnostics as dplans
 from stratus.plans import landing as lplans
 from tests.compare import assert_frames_match, duck
@@ -17,6 +18,10 @@ SQL_CASES = [
      ["rule", "city", "date", "hour"]),
     ("location_conflicts", dplans.location_conflicts, diagnostics.LOCATION_CONFLICTS_SQL, ["city"]),
     ("rainy_streaks", dplans.rainy_streaks, dplans.RAINY_STREAKS_SQL, ["city"]),
+    ("forecast_skill", dplans.forecast_skill, forecasts.FORECAST_SKILL_SQL, ["city", "lead_hours"]),
+    ("backfill_requests", dplans.backfill_requests, forecasts.BACKFILL_WINDOWS_SQL, ["city", "start_date"]),
+    ("label_calendar", dplans.label_calendar, dplans.LABEL_CALENDAR_SQL, ["city", "week_start"]),
+    ("index_drivers", cplans.index_drivers, apps.INDEX_DRIVERS_SQL, ["category"]),
     ("run_summary", dplans.run_summary, audit.RUN_SUMMARY_SQL, ["run_id"]),
     ("stage_reliability", dplans.stage_reliability, audit.STAGE_RELIABILITY_SQL, ["stage"]),
     ("daily_run_trend", dplans.daily_run_trend, reports.DAILY_RUN_TREND_SQL, "ordered"),
@@ -141,3 +146,22 @@ def test_revisions_count_distinct_values(spark):
         "obs_id long, fetch_id long, city string, date date, hour int, temperature_c double, weathercode int")
     row, = diagnostics.forecast_revisions(hourly).collect()
     assert (row.city, row.fetches, row.temperatures, row.codes) == ("A", 2, 1, 1)
+
+
+def test_incidents_match_a_walk_through_the_runs(spark, odd_dir, mid_dir):
+    for tables_dir in (mid_dir, odd_dir):
+        log = spark.read.parquet(f"{tables_dir}/run_log.parquet")
+        rows = sorted(log.collect(), key=lambda r: r.log_id)
+        runs = sorted((r for r in audit.run_summary(log).collect() if r.started_at), key=lambda r: (r.started_at, r.run_id))
+        expected, spell = {}, []
+        for run in [*runs, None]:
+            if run and run.outcome != "success":
+                spell.append(run)
+            elif spell:
+                failed = [r.run_id for r in spell if r.outcome == "failed"]
+                why = next(((r.stage, r.message and r.message.split("\n")[0]) for r in rows if failed and r.run_id == failed[0]
+                            and r.status == "failed" and r.stage != "ingest_apps"), (None, None))
+                expected[spell[0].run_id] = (spell[0].started_at, run and run.completed_at, len(spell), len(failed), *why)
+                spell = []
+        got = {r[0]: tuple(r[1:]) for r in audit.run_incidents(log).collect()}
+        assert got == expected and got
