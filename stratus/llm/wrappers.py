@@ -37,15 +37,24 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 SELF_CLOSING = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
 
 MAIN = ("article", "main")
-ASIDE_ELEMENTS = frozenset("head nav footer aside form button dialog menu figcaption".split())
+ASIDE_ELEMENTS = frozenset("head nav footer aside form button dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
     "header menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
 
+LAYOUT_WORDS = frozenset("has is no with without".split())  # "has-sidebar" names a page around a sidebar, not the sidebar
+
 LEAST_PAGES = 3  # different pages of a host on which a text must stand to be template text
 
 
+def aside_names(word: str) -> set[str]:
+    """The names of asides that a class, id or role begins or ends with."""
+    parts = re.findall(r"[a-z0-9]+", word)
+    return {*parts[:1], *parts[-1:]} & ASIDE_NAMES if parts and parts[0] not in LAYOUT_WORDS else set()
+
+
 def read_page(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
     """(elements around it, text, whether a new block begins) for every text; elements are ``tag.name.name``."""
     around: list[str] = []
@@ -68,8 +77,8 @@ def read_page(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
             continue
         if tag in SELF_CLOSING and around and around[-1].split(".", 1)[0] == tag:
             around.pop()
-        names = sorted({name for found in NAMES.findall(token[4]) for name in re.findall(r"[a-z0-9]+", "".join(found).lower())
-                        if name in ASIDE_NAMES})
+        names = sorted({name for found in NAMES.findall(token[4]) for word in "".join(found).lower().split()
+                        for name in aside_names(word)})
         around.append(".".join([tag, *names]))
     if position < len(page):
         yield tuple(around), page[position:], parted
@@ -80,10 +89,17 @@ def host_of(url):
 
 
 def is_aside(around: tuple[str, ...]) -> bool:
-    tags = [element.split(".")[0] for element in around]
-    inner = next((place for place, tag in enumerate(tags) if tag in MAIN), len(tags))
-    return (any(tag in ASIDE_ELEMENTS for tag in tags) or "header" in tags[:inner]
-            or any("." in element and tag != "body" for element, tag in zip(around, tags)))
+    """Whether an element is an aside by its tag or name; the header of an article or main element is part of it."""
+    parts = [element.split(".") for element in around]
+    inner = next((place for place, (tag, *_) in enumerate(parts) if tag in MAIN), len(parts))
+    return any(tag in ASIDE_ELEMENTS or tag != "body" and set(names) - {"header"}
+               or place < inner and tag != "body" and "header" in (tag, *names) for place, (tag, *names) in enumerate(parts))
+
+
+def is_own_heading(around: tuple[str, ...]) -> bool:
+    """Whether a block is a heading in an article or main element; many pages of a host may share it."""
+    tags = {element.split(".")[0] for element in around}
+    return not tags.isdisjoint(HEADINGS) and not tags.isdisjoint(MAIN)
 
 
 def content_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
@@ -156,7 +172,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 blocks = content_blocks(page or "")
                 if template and blocks:
                     fixed = set(template)
-                    blocks = [block for block, name in zip(blocks, block_names(blocks).tolist()) if name not in fixed]
+                    blocks = [block for block, name in zip(blocks, block_names(blocks).tolist())
+                              if name not in fixed or is_own_heading(block[0])]
                 texts.append(main_text(blocks))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])

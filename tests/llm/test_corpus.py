@@ -209,6 +209,18 @@ def test_text_that_a_host_repeats_is_not_main_text(spark):
                    20: "We use our own notice Story 20 More of 20", 21: "Alone"}
 
 
+def test_layout_names_captions_and_shared_headings_cost_no_text(spark):
+    # Made-up pages: a page named after its sidebar, an article with a named header, and recipes with the same headings.
+    wrapped = ("<div class='site has-sidebar'><div class='sidebar'>Links</div><div class='content-sidebar-wrap'><article>"
+               "<div class='article-header'><h1>Title</h1></div><p>Text<figure><img><figcaption>Caption</figcaption></figure>"
+               "<div class='share-bar'>Share</div></article></div></div>")
+    recipe = "<article><h2>Ingredients</h2><p>Flour {0}<h2>Method</h2><p>Bake {0}<p>Cookies help us</article>"
+    rows = [(0, "http://a.b/", wrapped)] + [(i, f"http://c.d/{i}", recipe.format(i)) for i in range(1, 7)]
+    got = {r.page_id: r.text for r in wrappers.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "Title Text Caption", **{i: f"Ingredients Flour {i} Method Bake {i}" for i in range(1, 7)}}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert similar.similar_components(none, similar.Threshold(80, 100), 5).isEmpty()
