@@ -18,6 +18,8 @@ counted by their hashes over all tasks.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +55,10 @@ def anchors(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return first, np.append(first[1:], len(anchor)) - 1, anchor[first], hashes[anchor[first]]
 
 
-def text_name(sums: np.ndarray, size: int) -> int:
-    return int(span_hashes(sums, np.array([0]), np.array([size])).astype(np.int64)[0])
+def text_names(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A cryptographic hash of every whole text, as a long: no two texts can be made up to share one."""
+    return np.frombuffer(b"".join(hashlib.blake2b(content[begin:end], digest_size=8).digest()
+                                  for begin, end in zip(offsets[:-1], offsets[1:])), dtype=np.int64)
 
 
 def long_texts(batches):
@@ -62,14 +66,11 @@ def long_texts(batches):
     seen = set()
     for batch in text_blocks(batches):
         content, offsets = text_bytes(batch.column("text"))
-        for begin, end in zip(offsets[:-1], offsets[1:]):
-            if end - begin >= WINDOW:
+        for begin, end, name in zip(offsets[:-1], offsets[1:], text_names(content, offsets).tolist()):
+            if end - begin >= WINDOW and name not in seen:
+                seen.add(name)
                 text = content[begin:end]
-                sums = byte_sums(text)
-                name = text_name(sums, len(text))
-                if name not in seen:
-                    seen.add(name)
-                    yield text, sums, name
+                yield text, byte_sums(text), name
 
 
 def repeated_grams(documents: DataFrame) -> np.ndarray:
@@ -252,7 +253,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     def name(batches):
         for batch in text_blocks(batches):
             content, offsets = text_bytes(batch.column("text"))
-            names = span_hashes(byte_sums(content), offsets[:-1], offsets[1:]).astype(np.int64)
+            names = text_names(content, offsets)
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.diff(offsets))], names=["text_name", "n"])
 
     copies = documents.select("text").mapInArrow(name, "text_name long, n long").where(F.col("n") >= WINDOW).groupBy(
@@ -274,7 +275,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     def with_name(batches):
         for batch in text_blocks(batches):
             content, offsets = text_bytes(batch.column("text"))
-            names = span_hashes(byte_sums(content), offsets[:-1], offsets[1:]).astype(np.int64)
+            names = text_names(content, offsets)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names)], names=["doc_id", "text", "text_name"])
 
     def keep(batches):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm import (chains, decontaminate, language, line_quality, mixing, repeats, sharding, similar, toxicity,
                          url_rules, wrappers)
+from stratus.llm.words import byte_sums
 
 WORDS = re.compile("[^\x20\x09-\x0D]+")
 
@@ -64,6 +65,17 @@ def test_repeated_bytes_match_brute_force(spark, texts, monkeypatch, most):
         assert got[i] == (len(text), bytes(b for at, b in enumerate(text) if at not in gone)), i
 
 
+def test_texts_made_to_share_a_sum_of_powers_stay_whole(spark):
+    # Made-up texts: at every second place one has the letter that the other lacks, in an order that balances such sums.
+    chance = random.Random(3)
+    filling = [chance.choice("cdefgh") for _ in range(4096)]
+    texts = ["".join(filling[i] if i % 2 else "ab"[((i // 2).bit_count() + other) % 2] for i in range(4096)) for other in (0, 1)]
+    sums = [byte_sums(np.frombuffer(text.encode(), dtype=np.uint8))[-1] for text in texts]
+    assert sums[0] == sums[1]
+    got = repeats.remove_repeats(table(spark, texts)).collect()
+    assert sorted(bytes(r.kept).decode() for r in got) == sorted(texts)
+
+
 def test_no_task_compares_all_texts_with_a_common_passage(spark, monkeypatch):
     # Made-up texts around one passage.
     chance = random.Random(8)
