@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +35,19 @@ def number_rows(df: DataFrame) -> DataFrame:
     folder = f"{shared_dir(df.sparkSession)}/rows-{uuid.uuid4().hex[:12]}"
     df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``work`` on a task's batches, after which the Python worker gives freed memory back.
+
+    Workers live on between tasks. Without this each keeps the most that
+    any task has needed, beside the memory of the tasks that follow.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library alone
+        if trim is not None:
+            trim(0)
+
+    return run

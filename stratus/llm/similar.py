@@ -31,11 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
-from stratus.llm.shared import number_rows, settle
+from stratus.llm.shared import number_rows, settle, tidy
 from stratus.llm.words import scramble, shingle_hashes, split_words, text_blocks
 
 MOST_SPARE = 6
 IMPOSSIBLE = 1 << 62
+TASK_SIGNATURES = 1_000_000  # that one task sorts in memory, about
 BROADCAST_ROWS = 1_000_000  # longer lists of row numbers are joined by a shuffle
 
 
@@ -77,6 +78,10 @@ class Allocation:
     doubled: int
     spare: int  # exact segments that a document may leave out
 
+    def signatures(self, size: int) -> float:
+        """How many signatures a set of this size has."""
+        return self.segments - self.spare + self.doubled * size / self.segments
+
 
 def allocate(threshold: Threshold, band: int, sets_in_band: int) -> Allocation:
     """The cheapest allocation: signatures of a set plus the sets it would meet by chance."""
@@ -188,11 +193,11 @@ def sign_sets(documents: DataFrame, words_per_shingle: int, threshold: Threshold
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).astype(np.int64)), pa.array(np.concatenate(names))], names=["signature", "set"])
 
-    return documents.select("text").mapInArrow(sign, "signature long, set long")
+    return documents.select("text").mapInArrow(tidy(sign), "signature long, set long")
 
 
-def shared_signatures(signed: DataFrame) -> DataFrame:
-    """The distinct rows whose signature belongs to two sets or more."""
+def shared_signatures(signed: DataFrame, expected: float) -> DataFrame:
+    """The distinct rows whose signature belongs to two sets or more; about ``expected`` rows are dealt over tasks."""
     def shared(batches):
         parts = [(batch.column("signature").to_numpy(), batch.column("set").to_numpy()) for batch in batches]
         if not parts:
@@ -215,7 +220,8 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
         partner[:-1] |= partner[1:].copy()
         yield pa.RecordBatch.from_arrays([pa.array(signature[partner]), pa.array(name[partner])], names=["signature", "set"])
 
-    return signed.repartition("signature").mapInArrow(shared, "signature long, set long")
+    tasks = max(int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(expected / TASK_SIGNATURES) + 1)
+    return signed.repartition(tasks, "signature").mapInArrow(tidy(shared), "signature long, set long")
 
 
 def plausible(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -270,7 +276,7 @@ def pairs_across(rows: DataFrame, threshold: Threshold, nearest: bool) -> DataFr
                                          names=["a", "b"])
 
     return rows.select("signature", "set", "component", "n", "sketch").repartition("signature").mapInArrow(
-        compare, "a long, b long").distinct()
+        tidy(compare), "a long, b long").distinct()
 
 
 def whole_sets(documents: DataFrame, named: DataFrame, words_per_shingle: int, pairs: DataFrame) -> DataFrame:
@@ -300,7 +306,7 @@ def whole_sets(documents: DataFrame, named: DataFrame, words_per_shingle: int, p
                 yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
                                                  names=["set", "shingles"])
 
-    return documents.select(place.alias("place"), "text").mapInArrow(collect, "set long, shingles binary").join(
+    return documents.select(place.alias("place"), "text").mapInArrow(tidy(collect), "set long, shingles binary").join(
         wanted, "set", "left_semi").dropDuplicates(["set"])
 
 
@@ -318,7 +324,7 @@ def similar_links(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> Da
 
     one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("set").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(tidy(verify), "a long, b long")
 
 
 def similar_components(documents: DataFrame, threshold: Threshold, words_per_shingle: int) -> DataFrame:
@@ -339,7 +345,9 @@ def similar_components(documents: DataFrame, threshold: Threshold, words_per_shi
     in_band = {row["band"]: row["count"] for row in sets.select(band.alias("band")).groupBy("band").count().collect()}
     plan = [allocate(threshold, number, in_band.get(number, 0)) for number in range(bands)]
 
-    shared = settle(shared_signatures(sign_sets(documents, words_per_shingle, threshold, plan)))
+    expected = sum(in_band.get(number, 0) * plan[used].signatures(threshold.bounds(number)[1])
+                   for number in range(bands) for used in {max(number - 1, 0), number})
+    shared = settle(shared_signatures(sign_sets(documents, words_per_shingle, threshold, plan), expected))
     stars = shared.join(shared.groupBy("signature").agg(F.min("set").alias("a")), "signature").where("a <> set").select(
         "a", F.col("set").alias("b")).distinct()
 
