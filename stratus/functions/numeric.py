@@ -101,6 +101,10 @@ def utc_timestamp(value) -> Column:
 
 def next_daily_run(ts: Column, run_hour_utc: int = 6) -> Column:
     """The first daily run time (at ``run_hour_utc`` UTC) at or after ``ts``."""
-    offset = run_hour_utc * _HOUR_MICROS
-    k = F.ceil((F.unix_micros(ts) - F.lit(offset)) / F.lit(_DAY_MICROS))
-    return F.timestamp_micros(k * F.lit(_DAY_MICROS) + F.lit(offset))
+    return next_run(ts, F.timestamp_micros(F.lit(run_hour_utc * _HOUR_MICROS)))
+
+
+def next_run(ts: Column, run: Column) -> Column:
+    """The first time at or after ``ts`` that is a whole number of days from ``run``."""
+    days = F.ceil((F.unix_micros(ts) - F.unix_micros(run)) / F.lit(_DAY_MICROS))
+    return F.timestamp_micros(F.unix_micros(run) + days * F.lit(_DAY_MICROS))

@@ -66,12 +66,15 @@ def pair_days_with_categories(days: DataFrame, categories: DataFrame,
                               settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every day paired with every category: the fact grain.
 
-    The category side is broadcast when its checked size allows, so each
-    task pairs its own days locally and no day is shuffled; beyond the
-    limit Spark falls back to a partitioned Cartesian product.
+    The categories, at most one row more than may be broadcast, are
+    computed once and sent to every task, so each pairs its own days and no
+    day is shuffled.  Beyond the limit Spark falls back to a partitioned
+    Cartesian product.
     """
-    small = categories.count() <= settings.broadcast_row_limit
-    return days.crossJoin(F.broadcast(categories) if small else categories)
+    held = categories.limit(settings.broadcast_row_limit + 1).collect()
+    if len(held) > settings.broadcast_row_limit:
+        return days.crossJoin(categories)
+    return days.crossJoin(F.broadcast(days.sparkSession.createDataFrame(held, categories.schema)))
 
 
 def fact_rows(days: DataFrame, indexed_stats: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stratus.config import DEFAULT_SETTINGS, Settings
 from stratus.functions import weather_codes as wc
-from stratus.functions.numeric import decimal_mean, decimal_sum, next_daily_run, round_half_even, utc_timestamp
+from stratus.functions.numeric import decimal_mean, decimal_sum, next_run, round_half_even, utc_timestamp
 
 HOUR_KEY = ("city", "date", "hour")
 DAY_KEY = ("city", "date")
@@ -209,7 +209,7 @@ def replay_daily_runs(hourly: DataFrame, first_run, last_run, settings: Settings
     first, last = utc_timestamp(first_run), utc_timestamp(last_run)
     fw = first_writes(hourly, ("ingested_at", "obs_id"))
     first_landing = F.min("ingested_at").over(Window.partitionBy(*DAY_KEY))
-    staged_run = F.greatest(first, next_daily_run(first_landing, settings.daily_run_hour_utc))
+    staged_run = F.greatest(first, next_run(first_landing, first))
     rows = (fw.withColumn("staged_run", staged_run)
             .filter((F.col("staged_run") <= last) & (F.col("ingested_at") <= F.col("staged_run"))))
     return staged_day_rows(rows, settings, key=("city", "date", "staged_run"))

@@ -195,14 +195,22 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.path(table)}/{versions[-1]}")
 
-    def publish_snapshot(self, table: str, rows: DataFrame, version: int) -> bool:
-        """Publish ``rows`` as ``version`` of a snapshot table; False if that version exists already."""
-        final = f"{self.path(table)}/version={version}"
-        if self._fs.exists(self._p(final)):
-            return False
+    def publish_snapshot(self, table: str, rows: DataFrame, source: str) -> bool:
+        """Publish ``rows`` as the next version of a snapshot table.
+
+        ``source`` names what they were made from; if the latest version
+        names the same, nothing is written and the result is False.
+        """
+        versions = self.versions(table)
+        if versions:
+            note = f"{self.path(table)}/{versions[-1]}/_source"
+            if self._fs.exists(self._p(note)) and self._lines(note) == [source]:
+                return False
         staged = self._staging(table)
         rows.hint("rebalance").write.mode("errorifexists").parquet(staged)
-        self._publish(staged, final)
+        self._write_lines(f"{staged}/_source", [source])
+        number = int(versions[-1].split("=", 1)[1]) + 1 if versions else 1
+        self._publish(staged, f"{self.path(table)}/version={number}")
         return True
 
     # -- writes --------------------------------------------------------------

@@ -6,9 +6,9 @@ checkpoint, so a restart resumes without losing or recounting rows.
 No watermark is set on purpose: a row that completed days ago still
 updates its day, and the state is one small row per calendar day.
 
-Each micro-batch publishes the complete trend as a new snapshot named
-by the batch id, so a replayed batch finds its snapshot and writes
-nothing; readers take the latest snapshot.
+Each micro-batch publishes the complete trend as a new snapshot that
+names the stream and the batch, so a replayed batch finds its snapshot
+and writes nothing; readers take the latest snapshot.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratus.functions.numeric import utc_date
 from stratus.plans.warehouse import Warehouse
+from stratus.streaming.weather_stream import stream_batch_name
 
 TREND_TABLE = "audit_run_trend"
 TREND_SCHEMA = ("run_date date, pipeline_runs bigint, total_rows bigint, successful_stages bigint, "
@@ -41,7 +42,7 @@ def trend_aggregate(log: DataFrame) -> DataFrame:
 def start_trend(stream: DataFrame, wh: Warehouse, checkpoint_dir: str,
                 available_now: bool = True) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        wh.publish_snapshot(TREND_TABLE, batch.coalesce(1), batch_id)
+        wh.publish_snapshot(TREND_TABLE, batch.coalesce(1), stream_batch_name(checkpoint_dir, batch_id))
 
     writer = (trend_aggregate(stream).writeStream.outputMode("complete").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))

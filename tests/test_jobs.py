@@ -21,6 +21,11 @@ def test_build_fact_job_writes_days_times_categories(spark, mid_dir):
     assert_frames_match(got.drop("created_at"), duck(mid_dir, fplans.FACT_ROWS_SQL), key=["city", "date", "category"])
 
 
+def test_mart_upsert_job_keeps_groups_that_are_not_recomputed(spark, mid_dir):
+    got = jobs.mart_upsert(spark, mid_dir)
+    assert_frames_match(got.drop("refreshed_at"), duck(mid_dir, fplans.MART_UPSERT_ROWS_SQL), key=["weather_label", "category"])
+
+
 def test_mart_insights_rows(spark, mid_dir):
     got = fplans.mart_insights(spark, mid_dir)
     assert_frames_match(got.drop("refreshed_at"), duck(mid_dir, fplans.MART_ROWS_SQL),

@@ -70,3 +70,11 @@ def test_large_dates_are_dealt_over_several_files(table):
     after = table.read("hours")
     assert min(limits.values()) > 1 and content(after) == content(before)
     assert all(row.files <= limits[str(row.date)] for row in compaction.date_files(after).collect())
+
+
+def test_a_new_stream_goes_on_from_the_latest_snapshot(spark, table):
+    first, second = spark.range(1), spark.range(2)
+    assert table.publish_snapshot("trend", first, "stream-a-0")
+    assert not table.publish_snapshot("trend", second, "stream-a-0")  # a replayed batch
+    assert table.publish_snapshot("trend", second, "stream-b-0")
+    assert table.read_snapshot("trend").count() == 2

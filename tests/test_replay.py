@@ -64,3 +64,13 @@ def test_replay_matches_run_by_run_simulation(spark, request, which):
         assert r.dominant_code == code and r.weather_label == lab, k
         for x, y in ((r.avg_temp_c, t), (r.total_precip_mm, p), (r.avg_windspeed, w), (r.avg_cloudcover, c)):
             assert (x is None and y is None) or values_match(x, round(y, 2)), (k, x, y)
+
+
+def test_days_are_staged_at_the_hour_of_the_runs(spark, small_dir):
+    got = wplans.daily_replay(spark, small_dir, run_at=dt.time(7)).select("city", "date", "staged_run").toPandas()
+    landed = pd.read_parquet(f"{small_dir}/hourly_obs.parquet").groupby(["city", "date"]).ingested_at.min()
+    first = pd.Timestamp("2026-01-01 07:00")
+    for row in got.itertuples():
+        earliest = landed[row.city, row.date].tz_localize(None)
+        runs = pd.date_range(first, periods=90)
+        assert row.staged_run == runs[runs >= earliest][0]
