@@ -17,7 +17,7 @@ from stratus.config import DEFAULT_SETTINGS, STAGES
 from stratus.operators import apps as apps_ops
 from stratus.operators import mart as mart_ops
 from stratus.operators import references as reference_ops
-from stratus.plans import refresh, writers
+from stratus.plans import refresh, stored, writers
 from stratus.plans.warehouse import MART_TABLE, Warehouse
 from stratus.session import fresh_warehouse
 from stratus.sources import payloads
@@ -176,6 +176,21 @@ def audit_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("pipeline_log")
 
 
+def warehouse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a warehouse that holds the audit log so far, then answer six reports from its stored tables.
+
+    If the checks hold the mart back, the published one is stored and
+    reported. The run trend is that of the log before this refresh.
+    """
+    wh = new_warehouse(spark, "warehouse-reports")
+    inputs = refresh_inputs(spark, tables_dir)
+    wh.append("pipeline_log", read_table(spark, tables_dir, "run_log"))
+    run_id = refresh.refresh_all(spark, wh, inputs)
+    if wh.is_empty(MART_TABLE):
+        wh.publish_version(MART_TABLE, inputs.published_mart)
+    return stored.stored_book(wh, without_run=run_id)
+
+
 def resume_after_stop(spark: SparkSession, tables_dir: str, stop_stage: str = "transform_weather",
                       stop_point: str = "after") -> DataFrame:
     """Recovery drill: stop a refresh mid-way, rerun it, then rerun once more.

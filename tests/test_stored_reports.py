@@ -10,7 +10,7 @@ import pytest
 from stratus.__main__ import main
 from stratus.operators import mart, reports, weather
 from stratus.plans import jobs, refresh
-from stratus.plans.stored import STORED_REPORTS, register_layer_views, stored_report
+from stratus.plans.stored import BOOK_REPORTS, STORED_REPORTS, register_layer_views, stored_book, stored_report
 from stratus.plans.warehouse import Warehouse
 from stratus.session import shared_dir
 from stratus.sources.tables import read_table
@@ -39,6 +39,19 @@ def test_stored_reports_equal_recomputed_ones(spark, warehouse, small_dir):
     assert stored_report(warehouse, "run_summary").first().outcome == "success"
 
 
+def test_book_holds_every_figure_of_its_reports(warehouse):
+    book = stored_book(warehouse).collect()
+    keys = {"run_date", "city", "weather_label", "category", "insight_label"}
+    for name in BOOK_REPORTS:
+        expected = {(place, column, None if value is None else float(str(value).rstrip("%")))
+                    for place, row in enumerate(stored_report(warehouse, name).collect(), 1)
+                    for column, value in row.asDict().items() if column not in keys}
+        assert {(r.position, r.measure, r.value) for r in book if r.report == name} == expected, name
+    log = warehouse.read("pipeline_log")
+    only_run = log.first().run_id
+    assert not any(r.report == "daily_run_trend" for r in stored_book(warehouse, without_run=only_run).collect())
+
+
 def test_each_report_reads_only_its_table(warehouse):
     for name, (table, _) in STORED_REPORTS.items():
         buf = io.StringIO()
