@@ -23,7 +23,7 @@ SHARDS = 16
 
 
 def even_tree(shards: int) -> Tree:
-    """A tree of equal shards, filled rack by rack and region by region."""
+    """A tree of equal shards, filled rack by rack and region by region; to add shards later, see :func:`grown_tree`."""
     tree: Tree = {}
     for shard in range(shards):
         rack = shard // SHARDS_PER_RACK
@@ -31,6 +31,18 @@ def even_tree(shards: int) -> Tree:
     return tree
 
 
+def grown_tree(tree: Tree, shard: int) -> Tree:
+    """``tree`` with a further shard in a region of its own.
+
+    No weight inside the old regions changes, so the new shard takes
+    documents from all of them and none moves between old shards.
+    """
+    region = f"region-of-{shard}"
+    if region in tree or any(shard in shards for racks in tree.values() for shards in racks.values()):
+        raise ValueError(f"the tree has shard {shard} already")
+    return {**tree, region: {f"rack-of-{shard}": {shard: 1.0}}}
+
+
 def best_draw(key: Column, children: dict[str, float], then: dict[str, Column]) -> Column:
     """The value in ``then`` of the child that wins the weighted draw for ``key``."""
     if len(children) == 1:
@@ -83,4 +95,4 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = settle(place_documents(documents, even_tree(SHARDS)).withColumn("_one", F.lit(1)))
     return running_total(placed, "shard", "_one", "slot").select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
-        tree_shard(F.col("doc_id"), even_tree(SHARDS + 1)).alias("grown_shard"))
+        tree_shard(F.col("doc_id"), grown_tree(even_tree(SHARDS), SHARDS)).alias("grown_shard"))

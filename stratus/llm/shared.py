@@ -25,16 +25,24 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def number_rows(df: DataFrame) -> DataFrame:
-    """The same rows with a number of their own, ``_row``, written once to a new folder below the shared one.
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def number_rows(df: DataFrame) -> tuple[DataFrame, str]:
+    """The same rows with a number of their own, written once to a new folder below the shared one, and its column's name.
 
     Numbers follow the order in which the rows were read. They depend on
     how that read was split, so every later step must take rows and
     numbers from the written table, never number the source again.
     """
-    folder = f"{shared_dir(df.sparkSession)}/rows-{uuid.uuid4().hex[:12]}"
-    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    folder, row = f"{shared_dir(df.sparkSession)}/rows-{uuid.uuid4().hex[:12]}", free_name(df, "_row")
+    df.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder), row
 
 
 def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):

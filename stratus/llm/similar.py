@@ -385,12 +385,12 @@ def one_of_each(documents: DataFrame, threshold: Threshold, words_per_shingle: i
     number that is written with them, so nulls and repeats in any column
     do no harm.
     """
-    placed = number_rows(documents)
-    grouped = similar_components(placed.select(F.col("_row").alias("doc_id"), "text"), threshold, words_per_shingle)
-    spare = settle(grouped.where("component_id <> doc_id").select(F.col("doc_id").alias("_row")))
+    placed, row = number_rows(documents)
+    grouped = similar_components(placed.select(F.col(row).alias("doc_id"), "text"), threshold, words_per_shingle)
+    spare = settle(grouped.where("component_id <> doc_id").select(F.col("doc_id").alias(row)))
     if spare.count() <= BROADCAST_ROWS:
         spare = F.broadcast(spare)
-    return placed.join(spare, "_row", "left_anti").drop("_row")
+    return placed.join(spare, row, "left_anti").drop(row)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

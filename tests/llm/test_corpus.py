@@ -107,12 +107,55 @@ def test_benchmark_windows_are_found_whole(spark, texts):
 def test_mix_reaches_targets_and_limits_repeats(spark):
     rows = [(i, "abc"[i % 3] if i % 7 else None, i % 90) for i in range(3000)]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
-    mixed = mixing.plan_mix(sizes).withColumn("taken", mixing.words_taken())
+    mixed = mixing.count_taken(mixing.settle(mixing.plan_mix(sizes)))
     assert mixed.count() == len(rows) and mixed.where("taken > 3 * size").isEmpty()
     for row in mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect():
         assert abs(row.taken - row.target) <= 0.02 * row.target + 2 * mixing.BLOCK_WORDS
     pieces = mixing.mix_pieces(mixed).groupBy("doc_id").agg(F.sum("n_words").alias("n"), F.first("taken").alias("taken"))
     assert pieces.where("n <> taken").isEmpty()
+    assert mixed.where("size = 0 and taken <> 0").isEmpty()
+
+
+def test_slots_take_every_block_in_turn_and_meet_its_words(spark):
+    rows = [("a", 1000), ("a", 0), ("a", 0), ("a", 130), (None, 5), ("b", 4000)]
+    planned = mixing.settle(mixing.plan_mix(spark.createDataFrame(rows, "source string, size long")))
+    slots = mixing.draw_slots(planned, 4).collect()
+    plans = {r.source_no: r for r in planned.collect()}
+    taken = {}
+    for number, plan in plans.items():
+        own = sorted((r.slot, r.block) for r in slots if r.source_no == number)
+        assert [slot for slot, _ in own] == list(range(plan.slots))
+        for first in range(0, plan.slots, plan.blocks):
+            run = [block for _, block in own[first:first + plan.blocks]]
+            assert len(set(run)) == len(run) and set(run) <= set(range(plan.blocks))
+        for _, block in own:
+            for word in range(block * mixing.BLOCK_WORDS, (block + 1) * mixing.BLOCK_WORDS):
+                taken[number, word] = taken.get((number, word), 0) + 1
+    got = mixing.count_taken(planned).collect()
+    assert len(got) == len(rows)
+    for row in got:
+        assert row.taken == sum(taken.get((row.source_no, word), 0) for word in range(row.start, row.start + row.size))
+    assert mixing.count_taken(planned.where("size < 0")).isEmpty()
+
+
+def test_columns_with_working_names_are_kept(spark):
+    rows = [(i, "s", f"one two three four five w{i} {i} x{i}", i, -i, 2 * i) for i in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string, _ROW long, _copies long, _copy long")
+    kept = similar.one_of_each(documents, similar.Threshold(80, 100), 5)
+    assert kept.columns == documents.columns and sorted(map(tuple, kept.collect())) == rows
+    mixed = mixing.mix_documents(documents)
+    assert mixed.columns == documents.columns and set(map(tuple, mixed.collect())) <= set(rows)
+
+
+def test_slots_of_huge_sources_stay_in_range(spark):
+    counts = [4_000_000_000, 2 * mixing.STEPS[0], 1 << 45]
+    slots = [0, 1, 3_999_999_999, 5_000_000_000]
+    rows = [(7, count, slot) for count in counts for slot in slots]
+    got = spark.createDataFrame(rows, "source_no long, blocks long, slot long").withColumn(
+        "shift", F.pmod(F.xxhash64("source_no"), "blocks")).withColumn("block", mixing.slot_block(F.col("slot"))).collect()
+    for row in got:
+        step = mixing.STEPS[row.blocks % mixing.STEPS[0] == 0]
+        assert row.block == (row.slot % row.blocks * step + row["shift"]) % row.blocks
 
 
 def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path):
@@ -140,11 +183,23 @@ def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path):
 def test_a_new_shard_only_takes_documents(spark):
     docs = spark.range(4000).withColumnRenamed("id", "doc_id")
     placed = docs.select(sharding.tree_shard(F.col("doc_id"), sharding.even_tree(16)).alias("old"),
-                         sharding.tree_shard(F.col("doc_id"), sharding.even_tree(17)).alias("new"))
+                         sharding.tree_shard(F.col("doc_id"), sharding.grown_tree(sharding.even_tree(16), 16)).alias("new"))
     assert placed.where("new <> old and new <> 16").isEmpty()
     assert 100 < placed.where("new = 16").count() < 400 and placed.select("old").distinct().count() == 16
 
 
+@pytest.mark.parametrize("shards", [1, 5, 17])
+def test_a_tree_of_any_size_can_grow_again_and_again(spark, shards):
+    docs, tree = spark.range(4000), sharding.even_tree(shards)
+    for added in range(shards, shards + 3):
+        grown = sharding.grown_tree(tree, added)
+        placed = docs.select(sharding.tree_shard(F.col("id"), tree).alias("old"), sharding.tree_shard(F.col("id"), grown).alias("new"))
+        assert placed.where("new <> old").select("new").distinct().collect() == [(added,)]
+        tree = grown
+    with pytest.raises(ValueError):
+        sharding.grown_tree(tree, 0)
+
+
 def test_chains_match_enumeration():
     chance = np.random.default_rng(3)
     scores, moves, first = chance.normal(size=(7, 3)), chance.normal(size=(3, 3)), np.array([0, 4, 4, 7])
