@@ -128,7 +128,8 @@ def mix_pieces(planned: DataFrame, output_shards: int = OUTPUT_SHARDS, block_wor
     rows.
     """
     pieces = planned.withColumn("block", F.explode(block_numbers(block_words)))
-    return pieces.join(draw_slots(planned, output_shards), ["source_no", "block"]).select(
+    slots = draw_slots(planned, output_shards).hint("merge")  # both sides grow with the documents: never broadcast one
+    return pieces.join(slots, ["source_no", "block"]).select(
         *planned.columns, "block", "slot", "output_shard",
         (F.greatest(F.col("block") * block_words, F.col("start")) - F.col("start")).alias("first_word"),
         words_in_block(F.col("block"), block_words).alias("n_words"))
@@ -143,7 +144,7 @@ def count_taken(planned: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     taken = mix_pieces(planned, block_words=block_words).groupBy(
         F.col("source_no").alias("_source_no"), F.col("start").alias("_start")).agg(F.sum("n_words").alias("_taken"))
     same = (F.col("size") > 0) & (F.col("source_no") == F.col("_source_no")) & (F.col("start") == F.col("_start"))
-    return planned.join(taken, same, "left").select(*planned.columns, F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"))
+    return planned.join(taken.hint("merge"), same, "left").select(*planned.columns, F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
