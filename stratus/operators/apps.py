@@ -183,8 +183,8 @@ def index_drivers(staged: DataFrame) -> DataFrame:
             "index_without_app"))
 
 
-INDEX_DRIVERS_TAIL = """,
-held AS (SELECT * FROM stg_apps WHERE installs IS NOT NULL),
+INDEX_DRIVERS_SQL = """
+WITH held AS (SELECT * FROM stg_apps WHERE installs IS NOT NULL),
 top AS (SELECT DISTINCT ON (category) category, app, installs FROM held WHERE category IS NOT NULL
         ORDER BY category, installs DESC, app),
 without AS (SELECT t.category, avg(h.installs) FILTER (WHERE h.category = t.category) AS own, avg(h.installs) AS every
@@ -237,7 +237,7 @@ def approx_install_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 # ----------------------------------------------------------------------------
-# SQL twins (DuckDB) over the catalog_rows table.
+# SQL twins (DuckDB) over the catalog_rows table, or the staged apps as table stg_apps.
 
 _DUCK_STRIP = "regexp_replace(coalesce({c}, ''), '^[\\s\\x{{A0}}\\x{{2000}}-\\x{{200A}}\\x{{3000}}\\x{{1680}}\\x{{202F}}\\x{{205F}}\\x{{2028}}\\x{{2029}}\\x{{85}}\\x{{1C}}-\\x{{1F}}]+|[\\s\\x{{A0}}\\x{{2000}}-\\x{{200A}}\\x{{3000}}\\x{{1680}}\\x{{202F}}\\x{{205F}}\\x{{2028}}\\x{{2029}}\\x{{85}}\\x{{1C}}-\\x{{1F}}]+$', '', 'g')"
 
@@ -320,29 +320,6 @@ INGEST_CATALOG_SQL = RAW_APPS_CTE + """
 SELECT app, seq, category, rating, reviews, installs, type, price, content_rating, genres FROM raw_apps
 """
 
-_CLEAN_SELECT = """
-  SELECT app, upper(trim(category)) AS category,
-         CASE WHEN rating BETWEEN 1.0 AND 5.0 THEN rating END AS rating,
-         CASE WHEN reviews > 0 THEN reviews END AS reviews,
-         CASE WHEN installs > 0 THEN installs END AS installs,
-         CASE WHEN upper(type) = 'FREE' OR price = 0 THEN 1 ELSE 0 END AS is_free,
-         coalesce(price, 0.0) AS price
-"""
-
-APPS_CLEAN_SQL = RAW_APPS_CTE + _CLEAN_SELECT + """ FROM raw_apps WHERE app IS NOT NULL AND app <> ''
-"""
-
-STAGED_APPS_CTE = RAW_APPS_CTE + """,
-top_installs AS (SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY app ORDER BY installs DESC, seq) AS rn2
-  FROM raw_apps WHERE installs IS NOT NULL) WHERE rn2 = 1),
-stg_apps AS (""" + _CLEAN_SELECT + """ FROM top_installs WHERE app IS NOT NULL AND app <> '')
-"""
-
-STAGE_APPS_SQL = STAGED_APPS_CTE + """
-SELECT * FROM stg_apps
-"""
-
 CATALOG_REJECTS_SQL = NAMED_LINES_CTE + f""",
 numbered AS (SELECT *, row_number() OVER (PARTITION BY sapp ORDER BY row_seq) AS rn FROM named)
 SELECT * FROM (
@@ -367,18 +344,17 @@ SELECT g.app, g.lines, g.distinct_installs, g.first_seq, b.max_installs_seq FROM
   FROM p GROUP BY app HAVING count(*) >= 2) g LEFT JOIN best b ON g.app = b.app
 """
 
-TOP_APPS_PER_CATEGORY_SQL = STAGED_APPS_CTE + """
+TOP_APPS_PER_CATEGORY_SQL = """
 SELECT category, CAST(rank AS INTEGER) AS rank, app, installs, reviews, rating FROM (
   SELECT *, row_number() OVER (PARTITION BY category
                                ORDER BY installs DESC, reviews DESC NULLS LAST, app) AS rank
   FROM stg_apps WHERE category IS NOT NULL AND installs IS NOT NULL) WHERE rank <= 3
 """
 
-CATEGORY_PRICE_MIX_SQL = STAGED_APPS_CTE + """
+CATEGORY_PRICE_MIX_SQL = """
 SELECT category, count(*) AS apps,
        CAST(round((100.0 * avg(is_free::DOUBLE))::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS free_pct,
        CAST(round(avg(CASE WHEN is_free = 0 THEN price::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE)
          AS avg_paid_price
 FROM stg_apps WHERE category IS NOT NULL GROUP BY category
 """
-INDEX_DRIVERS_SQL = STAGED_APPS_CTE + INDEX_DRIVERS_TAIL

@@ -107,9 +107,9 @@ def build_fact_rows(staged_days: DataFrame, staged_apps: DataFrame, existing_fac
 
 
 # ----------------------------------------------------------------------------
-# SQL twins (DuckDB), to be appended to the staged weather and app CTEs.
+# SQL twins (DuckDB) over the staged apps as table stg_apps; tails follow the staged weather CTE.
 
-INSTALL_BASELINE_TAIL = """
+INSTALL_BASELINE_SQL = """
 SELECT coalesce(nullif(avg(installs), 0), 1.0)::DOUBLE AS baseline FROM stg_apps WHERE installs IS NOT NULL
 """
 

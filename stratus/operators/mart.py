@@ -116,47 +116,10 @@ def stale_groups(mart: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# SQL twins (DuckDB), appended after the fact CTE.
-
-MART_CTE_TAIL = """,
-fbase AS (SELECT coalesce(nullif(avg(install_index::DECIMAL(38,10)), 0), 1.0)::DOUBLE AS b
-          FROM fact WHERE install_index IS NOT NULL),
-grp AS (SELECT weather_label, category, avg(category_avg_rating::DECIMAL(38,10)) AS rating_mean,
-               avg(install_index::DECIMAL(38,10)) AS m,
-               count(*) AS record_count
-        FROM fact WHERE weather_label IS NOT NULL AND category IS NOT NULL AND install_index IS NOT NULL
-        GROUP BY weather_label, category HAVING count(*) >= 3),
-g AS (SELECT grp.*, fbase.b FROM grp CROSS JOIN fbase),
-mart_new AS (
-  SELECT weather_label, category, CAST(round(rating_mean::VARCHAR::DECIMAL(38,18), 2) AS DOUBLE) AS avg_rating,
-         CAST(round(m::VARCHAR::DECIMAL(38,18), 4) AS DOUBLE) AS avg_install_index,
-         record_count, CAST(round((100.0 * (m - b) / b)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS pct_vs_baseline,
-         weather_label || ' days → ' ||
-         CASE WHEN m > b * 1.1 THEN '+' || printf('%.1f', round(100.0 * (m - b) / b, 0)) || '% ' || category
-              WHEN m < b * 0.9 THEN printf('%.1f', round(100.0 * (m - b) / b, 0)) || '% ' || category
-              ELSE 'baseline ' || category END AS insight_label
-  FROM g)
-"""
-
-INDEX_BASELINE_TAIL = MART_CTE_TAIL + """
-SELECT b AS baseline FROM fbase
-"""
-
-PCT_VS_BASELINE_TAIL = MART_CTE_TAIL + """
-SELECT weather_label, category, m AS mean_index,
-       CAST(round((100.0 * (m - b) / b)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS pct_vs_baseline FROM g
-"""
-
-INSIGHT_LABEL_TAIL = MART_CTE_TAIL + """
-SELECT weather_label, category, insight_label FROM mart_new
-"""
-
-MART_INSIGHTS_TAIL = MART_CTE_TAIL + """
-SELECT * FROM mart_new
-"""
+# SQL twins (DuckDB) over the published mart and the newly computed rows as table mart_new.
 
-MART_UPSERT_CTE_TAIL = MART_CTE_TAIL + """,
-old1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY weather_label, category) AS rn
+MART_CTE = """
+WITH old1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY weather_label, category) AS rn
                         FROM published_insights) WHERE rn = 1),
 mart AS (SELECT * FROM mart_new
          UNION ALL
@@ -165,8 +128,8 @@ mart AS (SELECT * FROM mart_new
                                        WHERE n.weather_label = o.weather_label AND n.category = o.category))
 """
 
-MART_DIFF_TAIL = MART_CTE_TAIL + """,
-old1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY weather_label, category) AS rn
+MART_DIFF_SQL = """
+WITH old1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY weather_label, category) AS rn
                         FROM published_insights) WHERE rn = 1)
 SELECT coalesce(o.weather_label, n.weather_label) AS weather_label, coalesce(o.category, n.category) AS category,
        CASE WHEN o.weather_label IS NULL THEN 'added' WHEN n.weather_label IS NULL THEN 'stale'

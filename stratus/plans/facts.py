@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratus.operators import apps, facts, mart, quality, reports, weather
+from stratus.operators import facts, mart, quality, reports, weather
 from stratus.plans.catalog import staged_apps
 from stratus.plans.weather import staged_days
 from stratus.sources.tables import read_table
@@ -128,32 +128,21 @@ def stale_mart_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# SQL twins (DuckDB) over the input tables.
+# SQL twins (DuckDB) over the input tables, the staged apps as table stg_apps and,
+# for the reports, the newly computed mart rows as table mart_new.
 
-def with_staged(tail: str) -> str:
-    """Staged weather (``stg``) and staged apps (``stg_apps``) CTEs, then ``tail``."""
-    apps_cte = apps.STAGED_APPS_CTE.strip()
-    assert apps_cte.upper().startswith("WITH")
-    return weather.STAGED_DAYS_CTE_SQL + ",\n" + apps_cte[4:] + tail
-
-
-INSTALL_BASELINE_SQL = with_staged(facts.INSTALL_BASELINE_TAIL)
-CATEGORY_STATS_SQL = with_staged(facts.CATEGORY_STATS_TAIL)
-INSTALL_INDEX_SQL = with_staged(facts.INSTALL_INDEX_TAIL)
-FACT_CROSS_JOIN_SQL = with_staged(facts.FACT_CROSS_JOIN_TAIL)
-FACT_ROWS_SQL = with_staged(facts.BUILD_FACT_TAIL)
-INDEX_BASELINE_SQL = with_staged(facts.FACT_CTE_TAIL + mart.INDEX_BASELINE_TAIL)
-PCT_VS_BASELINE_SQL = with_staged(facts.FACT_CTE_TAIL + mart.PCT_VS_BASELINE_TAIL)
-INSIGHT_LABEL_SQL = with_staged(facts.FACT_CTE_TAIL + mart.INSIGHT_LABEL_TAIL)
-MART_ROWS_SQL = with_staged(facts.FACT_CTE_TAIL + mart.MART_INSIGHTS_TAIL)
-MART_DIFF_SQL = with_staged(facts.FACT_CTE_TAIL + mart.MART_DIFF_TAIL)
-MART_UPSERT_ROWS_SQL = with_staged(facts.FACT_CTE_TAIL + mart.MART_UPSERT_CTE_TAIL + "\nSELECT * FROM mart")
-QUALITY_CHECKS_SQL = with_staged(facts.FACT_CTE_TAIL + quality.QUALITY_CHECKS_TAIL + "\nSELECT * FROM checks")
+INSTALL_BASELINE_SQL = facts.INSTALL_BASELINE_SQL
+CATEGORY_STATS_SQL = weather.STAGED_DAYS_CTE_SQL + facts.CATEGORY_STATS_TAIL
+INSTALL_INDEX_SQL = weather.STAGED_DAYS_CTE_SQL + facts.INSTALL_INDEX_TAIL
+FACT_CROSS_JOIN_SQL = weather.STAGED_DAYS_CTE_SQL + facts.FACT_CROSS_JOIN_TAIL
+FACT_ROWS_SQL = weather.STAGED_DAYS_CTE_SQL + facts.BUILD_FACT_TAIL
+MART_UPSERT_ROWS_SQL = mart.MART_CTE + "\nSELECT * FROM mart"
+_CHECKS_CTE = weather.STAGED_DAYS_CTE_SQL + facts.FACT_CTE_TAIL + quality.QUALITY_CHECKS_TAIL
+QUALITY_CHECKS_SQL = _CHECKS_CTE + "\nSELECT * FROM checks"
 
 
 def _single_check_sql(order: int) -> str:
-    return with_staged(facts.FACT_CTE_TAIL + quality.QUALITY_CHECKS_TAIL
-                       + f"\nSELECT check_name, passed, detail FROM checks WHERE check_order = {order}")
+    return _CHECKS_CTE + f"\nSELECT check_name, passed, detail FROM checks WHERE check_order = {order}"
 
 
 QC_MIN_ROWS_SQL = _single_check_sql(1)
@@ -162,26 +151,24 @@ QC_CATEGORY_NULL_RATE_SQL = _single_check_sql(3)
 QC_DUPLICATE_KEYS_SQL = _single_check_sql(4)
 QC_NEGATIVE_INDEX_SQL = _single_check_sql(5)
 
-_MART_SQL = facts.FACT_CTE_TAIL + mart.MART_UPSERT_CTE_TAIL
-
-TOP_DEVIATIONS_SQL = with_staged(_MART_SQL + """
+TOP_DEVIATIONS_SQL = mart.MART_CTE + """
 SELECT weather_label, category, avg_rating, CAST(round(avg_install_index::VARCHAR::DECIMAL(38,18), 3) AS DOUBLE) AS install_index,
        CASE WHEN pct_vs_baseline IS NOT NULL THEN CAST(pct_vs_baseline + 0.0 AS VARCHAR) || '%' END AS vs_baseline,
        insight_label
 FROM mart ORDER BY abs(pct_vs_baseline) DESC NULLS LAST, weather_label, category LIMIT 20
-""")
+"""
 
-RAINY_WINNERS_SQL = with_staged(_MART_SQL + """
+RAINY_WINNERS_SQL = mart.MART_CTE + """
 SELECT category, avg_rating, CAST(round(avg_install_index::VARCHAR::DECIMAL(38,18), 3) AS DOUBLE) AS install_index, pct_vs_baseline AS pct_above_baseline
 FROM mart WHERE weather_label = 'Rainy' ORDER BY pct_vs_baseline DESC NULLS LAST, category LIMIT 10
-""")
+"""
 
-SUNNY_WINNERS_SQL = with_staged(_MART_SQL + """
+SUNNY_WINNERS_SQL = mart.MART_CTE + """
 SELECT category, avg_rating, CAST(round(avg_install_index::VARCHAR::DECIMAL(38,18), 3) AS DOUBLE) AS install_index, pct_vs_baseline
 FROM mart WHERE weather_label = 'Sunny' ORDER BY pct_vs_baseline DESC NULLS LAST, category LIMIT 10
-""")
+"""
 
-CATEGORY_HEATMAP_SQL = with_staged(_MART_SQL + """
+CATEGORY_HEATMAP_SQL = mart.MART_CTE + """
 SELECT category,
   CAST(round(avg(CASE WHEN weather_label = 'Sunny' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS sunny_pct,
   CAST(round(avg(CASE WHEN weather_label = 'Rainy' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS rainy_pct,
@@ -189,16 +176,16 @@ SELECT category,
   CAST(round(avg(CASE WHEN weather_label = 'Snowy' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS snowy_pct,
   CAST(round(avg(CASE WHEN weather_label = 'Stormy' THEN pct_vs_baseline::DECIMAL(38,10) END)::VARCHAR::DECIMAL(38,18), 1) AS DOUBLE) AS stormy_pct
 FROM mart GROUP BY category ORDER BY rainy_pct DESC NULLS LAST, category
-""")
+"""
 
-TOP_INSIGHTS_SQL = with_staged(_MART_SQL + """
+TOP_INSIGHTS_SQL = mart.MART_CTE + """
 SELECT weather_label, category, avg_rating, avg_install_index, pct_vs_baseline, insight_label
 FROM mart ORDER BY abs(pct_vs_baseline) DESC NULLS LAST, weather_label, category LIMIT 15
-""")
+"""
 
-STALE_MART_GROUPS_SQL = with_staged(facts.CATEGORY_STATS_CTE_TAIL + """,
+STALE_MART_GROUPS_SQL = weather.STAGED_DAYS_CTE_SQL + facts.CATEGORY_STATS_CTE_TAIL + """,
 old1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY weather_label, category) AS rn
                         FROM published_insights) WHERE rn = 1)
 SELECT weather_label, category, record_count, pct_vs_baseline, refreshed_at FROM old1
 WHERE category NOT IN (SELECT category FROM cstats)
-""")
+"""

@@ -13,13 +13,17 @@ import pandas as pd
 TABLES = ("locations", "weather_payloads", "hourly_obs", "catalog_rows", "run_log", "published_insights")
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str, **results) -> pd.DataFrame:
+    """The query's rows over the tables of a folder and, under their names, further Spark results."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, result in results.items():
+        if name in sql:
+            con.register(name, result.toArrow())
     return con.execute(sql).df()
 
 

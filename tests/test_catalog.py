@@ -16,8 +16,6 @@ SQL_CASES = [
     ("apps_dedup_first", cplans.apps_dedup_first, apps.APPS_DEDUP_FIRST_SQL, ["app"]),
     ("apps_dedup_max_installs", cplans.apps_dedup_max_installs, apps.APPS_DEDUP_MAX_INSTALLS_SQL, ["app"]),
     ("ingest_catalog", cplans.raw_apps, apps.INGEST_CATALOG_SQL, ["app"]),
-    ("apps_clean", cplans.apps_clean, apps.APPS_CLEAN_SQL, ["app"]),
-    ("stage_apps", cplans.staged_apps, apps.STAGE_APPS_SQL, ["app"]),
     ("catalog_rejects", cplans.catalog_rejects, apps.CATALOG_REJECTS_SQL, ["seq"]),
     ("category_variants", cplans.category_variants, apps.CATEGORY_VARIANTS_SQL, ["category", "variant"]),
     ("catalog_duplicate_apps", cplans.catalog_duplicate_apps, apps.CATALOG_DUPLICATE_APPS_SQL, ["app"]),
@@ -30,7 +28,26 @@ SQL_CASES = [
 @pytest.mark.parametrize("name,plan,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_catalog_query_matches_sql(spark, request, which, name, plan, sql, key):
     d = request.getfixturevalue(which)
-    assert_frames_match(plan(spark, d), duck(d, sql), key=key)
+    assert_frames_match(plan(spark, d), duck(d, sql, stg_apps=cplans.staged_apps(spark, d)), key=key)
+
+
+def _staged_values(raw):
+    """A raw app's staged values, one rule after the other."""
+    positive = lambda n: n if n is not None and n > 0 else None
+    free = (raw.type or "").upper() == "FREE" or raw.price == 0
+    valid = raw.rating is not None and 1 <= raw.rating <= 5
+    return (raw.category, raw.rating if valid else None, positive(raw.reviews), positive(raw.installs), int(free), raw.price or 0.0)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_staged_apps_follow_from_raw_apps(spark, request, which):
+    d = request.getfixturevalue(which)
+    raw = {r.app: r for r in cplans.raw_apps(spark, d).collect()}
+    cleaned, staged = cplans.apps_clean(spark, d).collect(), cplans.staged_apps(spark, d).collect()
+    assert {r.app: tuple(r)[1:] for r in cleaned} == {app: _staged_values(r) for app, r in raw.items()}
+    assert {r.app: tuple(r)[1:] for r in staged} == {
+        app: _staged_values(r) for app, r in raw.items() if r.installs is not None}
+    assert len(cleaned) == len(raw) and len(staged) == len({r.app for r in staged}) > 0
 
 
 def _lines(spark, rows):
@@ -113,7 +130,7 @@ def test_approx_distinct_within_bounds(spark, request, which):
 def test_approx_install_quantiles_within_rank_error(spark, request, which):
     d = request.getfixturevalue(which)
     got = {r.category: r for r in cplans.approx_install_quantiles(spark, d).collect()}
-    staged = duck(d, apps.STAGE_APPS_SQL)
+    staged = cplans.staged_apps(spark, d).toPandas()
     staged = staged[staged.category.notna() & staged.installs.notna()]
     for cat, grp in staged.groupby("category"):
         vals = sorted(int(v) for v in grp.installs)

@@ -33,7 +33,8 @@ SQL_CASES = [
 def test_diagnostic_query_matches_sql(spark, request, which, name, plan, sql, key):
     d = request.getfixturevalue(which)
     ordered = key == "ordered"
-    assert_frames_match(plan(spark, d), duck(d, sql), key=None if ordered else key, ordered=ordered)
+    expected = duck(d, sql, stg_apps=cplans.staged_apps(spark, d))
+    assert_frames_match(plan(spark, d), expected, key=None if ordered else key, ordered=ordered)
 
 
 def _rank_ok(vals, v, q, n):

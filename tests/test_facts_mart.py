@@ -1,9 +1,12 @@
 import datetime as dt
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators import facts, mart, quality, reports
+from stratus.plans import catalog as cplans
 from stratus.plans import facts as fplans
 from tests.compare import assert_frames_match, duck
 
@@ -13,11 +16,7 @@ SQL_CASES = [
     ("install_index", fplans.install_index, fplans.INSTALL_INDEX_SQL, ["category"]),
     ("fact_cross_join", fplans.fact_cross_join, fplans.FACT_CROSS_JOIN_SQL, ["city", "date", "category"]),
     ("fact_rows", fplans.fact_table, fplans.FACT_ROWS_SQL, ["city", "date", "category"]),
-    ("index_baseline", fplans.index_baseline, fplans.INDEX_BASELINE_SQL, None),
-    ("pct_vs_baseline", fplans.pct_vs_baseline, fplans.PCT_VS_BASELINE_SQL, ["weather_label", "category"]),
-    ("insight_label", fplans.insight_label, fplans.INSIGHT_LABEL_SQL, ["weather_label", "category"]),
-    ("mart_rows", fplans.new_mart, fplans.MART_ROWS_SQL, ["weather_label", "category"]),
-    ("mart_diff", fplans.mart_diff, fplans.MART_DIFF_SQL, ["weather_label", "category"]),
+    ("mart_diff", fplans.mart_diff, mart.MART_DIFF_SQL, ["weather_label", "category"]),
     ("quality_checks", fplans.quality_checks, fplans.QUALITY_CHECKS_SQL, ["check_order"]),
     ("qc_min_rows", fplans.qc_min_rows, fplans.QC_MIN_ROWS_SQL, None),
     ("qc_duplicate_keys", fplans.qc_duplicate_keys, fplans.QC_DUPLICATE_KEYS_SQL, None),
@@ -34,7 +33,36 @@ SQL_CASES = [
 def test_fact_and_mart_queries_match_sql(spark, request, which, name, plan, sql, key):
     d = request.getfixturevalue(which)
     ordered = key == "ordered"
-    assert_frames_match(plan(spark, d), duck(d, sql), key=None if ordered else key, ordered=ordered)
+    expected = duck(d, sql, stg_apps=cplans.staged_apps(spark, d), mart_new=fplans.new_mart(spark, d))
+    assert_frames_match(plan(spark, d), expected, key=None if ordered else key, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_mart_matches_exact_arithmetic_over_the_facts(spark, request, which):
+    d = request.getfixturevalue(which)
+    mean = lambda values: sum(values) / len(values)
+    rounded = lambda value, places: value.quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
+    groups = defaultdict(list)
+    for r in fplans.fact_table(spark, d).collect():
+        if r.install_index is not None:
+            groups[r.weather_label, r.category].append((Decimal(repr(r.install_index)), r.category_avg_rating))
+    baseline = mean([index for rows in groups.values() for index, _ in rows])
+    assert abs(fplans.index_baseline(spark, d).first().baseline - float(baseline)) < 1e-9
+
+    computed = {(r.weather_label, r.category): r for r in fplans.new_mart(spark, d).collect()}
+    percent = {(r.weather_label, r.category): r.pct_vs_baseline for r in fplans.pct_vs_baseline(spark, d).collect()}
+    sentence = {(r.weather_label, r.category): r.insight_label for r in fplans.insight_label(spark, d).collect()}
+    assert computed.keys() == percent.keys() == sentence.keys() == {
+        key for key, rows in groups.items() if len(rows) >= 3 and None not in key}
+    for (label, category), got in computed.items():
+        rows = groups[label, category]
+        index, ratings = mean([i for i, _ in rows]), [Decimal(repr(rating)) for _, rating in rows if rating is not None]
+        above = 100 * (index - baseline) / baseline
+        assert got.record_count == len(rows) and got.avg_install_index == float(rounded(index, 4))
+        assert got.avg_rating == (float(rounded(mean(ratings), 2)) if ratings else None)
+        assert got.pct_vs_baseline == percent[label, category] == float(rounded(above, 1))
+        part = f"{float(rounded(above, 0)):+.1f}%" if abs(above) > 10 else "baseline"
+        assert got.insight_label == sentence[label, category] == f"{label} days → {part} {category}"
 
 
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
@@ -42,7 +70,7 @@ def test_mart_upsert_keeps_stale_and_replaces_recomputed(spark, request, which):
     d = request.getfixturevalue(which)
     got = fplans.mart_upsert(spark, d)
     cols = [c for c in got.columns if c != "refreshed_at"]
-    assert_frames_match(got.select(*cols), duck(d, fplans.MART_UPSERT_ROWS_SQL), key=["weather_label", "category"])
+    assert_frames_match(got.select(*cols), duck(d, fplans.MART_UPSERT_ROWS_SQL, mart_new=fplans.new_mart(spark, d)), key=["weather_label", "category"])
     old = spark.read.parquet(f"{d}/published_insights.parquet")
     new_keys = {(r.weather_label, r.category) for r in fplans.new_mart(spark, d).collect()}
     stamps = {(r.weather_label, r.category): r.refreshed_at for r in got.collect()}
@@ -157,5 +185,5 @@ def test_mart_reports_on_label_varying_facts(spark):
 def test_stale_mart_groups_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     got = fplans.stale_mart_groups(spark, d)
-    assert_frames_match(got, duck(d, fplans.STALE_MART_GROUPS_SQL), key=["weather_label", "category"])
+    assert_frames_match(got, duck(d, fplans.STALE_MART_GROUPS_SQL, stg_apps=cplans.staged_apps(spark, d)), key=["weather_label", "category"])
     assert got.count() > 0
