@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.shared import settle
+from stratus.llm.shared import join_large, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,12 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = settle(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("nearest")).select(
         "node", F.least("node", "nearest").alias("component")))
     while True:
-        around = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
+        around = join_large(both, labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
             F.min("component").alias("nearest"))
-        nearer = labels.join(around, "node").select(
+        nearer = join_large(labels, around, "node").select(
             "node", F.col("component").alias("before"), F.least("component", "nearest").alias("component"))
         further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        moved = settle(nearer.join(further, "component", "left").select(
+        moved = settle(join_large(nearer, further, "component", "left").select(
             "node", "before", F.least("component", "further").alias("component")))
         labels = moved.select("node", "component")
         if moved.where("component <> before").isEmpty():

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.llm import (chains, decontaminate, language, line_quality, mixing, repeats, sharding, similar, toxicity,
-                         url_rules, wrappers)
+from stratus.llm import (chains, components, decontaminate, language, line_quality, mixing, repeats, sharding, similar,
+                         toxicity, url_rules, wrappers)
 from stratus.llm.words import byte_sums
 
 WORDS = re.compile("[^\x20\x09-\x0D]+")
@@ -50,6 +50,19 @@ def test_similar_components_match_brute_force(spark, texts):
     assert got == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def was_broadcast(df):
+    """Whether a join of a plan that has run gathered one of its sides in the driver."""
+    return "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_links_are_never_broadcast(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "settle", lambda df: steps.append(df.persist()) or steps[-1])
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (7, 8)], "a long, b long")
+    assert sorted(map(tuple, components.connected_components(links).collect())) == [(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (8, 7)]
+    assert not any(was_broadcast(step) for step in steps)
+
+
 @pytest.mark.parametrize("most", [repeats.MOST_STRETCHES, 2])
 def test_repeated_bytes_match_brute_force(spark, texts, monkeypatch, most):
     monkeypatch.setattr(repeats, "MOST_STRETCHES", most)
