@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
-from stratus.llm.shared import number_rows, settle, tidy
+from stratus.llm.shared import join_large, number_rows, settle, tidy
 from stratus.llm.words import scramble, shingle_hashes, split_words, text_blocks
 
 MOST_SPARE = 6
@@ -236,8 +236,8 @@ def plausible(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFr
 
     one = sets.select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
     other = sets.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
-        compare, "a long, b long")
+    return join_large(join_large(pairs, one, "a"), other, "b").select(
+        "a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(compare, "a long, b long")
 
 
 def pairs_across(rows: DataFrame, threshold: Threshold, nearest: bool) -> DataFrame:
@@ -288,7 +288,7 @@ def whole_sets(documents: DataFrame, named: DataFrame, words_per_shingle: int, p
     bits, part_bits = 1 << 24, 1 << 15
     place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    rows = named.join(wanted, "set", "left_semi").select(place.alias("place")).groupBy(
+    rows = join_large(named, wanted, "set", "left_semi").select(place.alias("place")).groupBy(
         F.floor(F.col("place") / part_bits).alias("part")).agg(
         F.bitmap_construct_agg(F.col("place") % part_bits).alias("bits")).collect()  # 2 MB at most
     bitmap = np.zeros(bits // 8, dtype=np.uint8)
@@ -306,8 +306,8 @@ def whole_sets(documents: DataFrame, named: DataFrame, words_per_shingle: int, p
                 yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
                                                  names=["set", "shingles"])
 
-    return documents.select(place.alias("place"), "text").mapInArrow(tidy(collect), "set long, shingles binary").join(
-        wanted, "set", "left_semi").dropDuplicates(["set"])
+    found = documents.select(place.alias("place"), "text").mapInArrow(tidy(collect), "set long, shingles binary")
+    return join_large(found, wanted, "set", "left_semi").dropDuplicates(["set"])
 
 
 def similar_links(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -324,7 +324,8 @@ def similar_links(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> Da
 
     one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("set").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(tidy(verify), "a long, b long")
+    return join_large(join_large(pairs, one, "a"), other, "b").select("a", "b", "set_a", "set_b").mapInArrow(
+        tidy(verify), "a long, b long")
 
 
 def similar_components(documents: DataFrame, threshold: Threshold, words_per_shingle: int) -> DataFrame:
@@ -348,8 +349,8 @@ def similar_components(documents: DataFrame, threshold: Threshold, words_per_shi
     expected = sum(in_band.get(number, 0) * plan[used].signatures(threshold.bounds(number)[1])
                    for number in range(bands) for used in {max(number - 1, 0), number})
     shared = settle(shared_signatures(sign_sets(documents, words_per_shingle, threshold, plan), expected))
-    stars = shared.join(shared.groupBy("signature").agg(F.min("set").alias("a")), "signature").where("a <> set").select(
-        "a", F.col("set").alias("b")).distinct()
+    centres = shared.groupBy("signature").agg(F.min("set").alias("a"))
+    stars = join_large(shared, centres, "signature").where("a <> set").select("a", F.col("set").alias("b")).distinct()
 
     def verified(pairs: DataFrame) -> DataFrame:
         return settle(similar_links(pairs, whole_sets(documents, named, words_per_shingle, pairs), threshold))
@@ -358,10 +359,10 @@ def similar_components(documents: DataFrame, threshold: Threshold, words_per_shi
     nearest = True
     while True:
         joined = connected_components(links).withColumnRenamed("node", "set")
-        labelled = shared.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
+        labelled = join_large(shared, joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
         split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
             "low <> high").select("signature")
-        apart = labelled.join(split, "signature").join(sets.drop("smallest"), "set")
+        apart = join_large(join_large(labelled, split, "signature"), sets.drop("smallest"), "set")
         pairs = settle(pairs_across(apart, threshold, nearest))
         if pairs.isEmpty():
             break
@@ -372,9 +373,10 @@ def similar_components(documents: DataFrame, threshold: Threshold, words_per_shi
             break
         nearest = not found.isEmpty()  # else the nearest sets are all too far; look at the others
 
-    grouped = sets.select("set", "smallest").join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    grouped = join_large(sets.select("set", "smallest"), joined, "set", "left").withColumn(
+        "component", F.coalesce("component", "set"))
     smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    return named.join(grouped.select("set", "component").join(smallest, "component"), "set", "left").select(
+    return join_large(named, join_large(grouped.select("set", "component"), smallest, "component"), "set", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -55,6 +55,11 @@ def was_broadcast(df):
     return "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_and_their_sets_are_never_broadcast(spark, texts):
+    found = similar.similar_components(table(spark, texts), similar.Threshold(85, 100), 4)
+    assert found.collect() and not was_broadcast(found)
+
+
 def test_links_are_never_broadcast(spark, monkeypatch):
     steps = []
     monkeypatch.setattr(components, "settle", lambda df: steps.append(df.persist()) or steps[-1])
