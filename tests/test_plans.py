@@ -25,7 +25,12 @@ def _line(text, pattern):
 
 def test_first_writes_are_thinned_before_the_shuffle(spark, mid_dir):
     text = plan_text(wplans.first_write_hours(spark, mid_dir))
-    assert _line(text, r"WindowGroupLimit .*Partial") > _line(text, r"Exchange hashpartitioning\(city.*date.*hour")
+    assert _line(text, r"HashAggregate\(keys=\[city.*date.*hour.*partial_min_by") > _line(
+        text, r"Exchange hashpartitioning\(city.*date.*hour")
+
+
+def test_first_writes_are_found_without_sorting_all_landings(spark, mid_dir):
+    assert not re.search(r"\bSort\b|SortAggregate|WindowGroupLimit", plan_text(wplans.first_write_hours(spark, mid_dir)))
 
 
 def test_scan_reads_only_needed_columns(spark, mid_dir):
@@ -50,8 +55,8 @@ def test_daily_staging_prunes_days_before_first_writes(spark, mid_dir):
     rows, todo, _ = refresh.pending_staged_rows(wh, inputs.landed_hours)
     text = plan_text(rows)
     todo.unpersist()
-    # The day filter (a broadcast semi-join) sits below the partial group limit, i.e. runs first.
-    assert _line(text, r"BroadcastHashJoin .*LeftSemi") > _line(text, r"WindowGroupLimit .*Partial")
+    # The day filter (a broadcast semi-join) sits below the partial aggregate of first writes, i.e. runs first.
+    assert _line(text, r"BroadcastHashJoin .*LeftSemi") > _line(text, r"HashAggregate\(keys=\[city.*date.*hour.*partial_min_by")
 
 
 def test_landing_narrows_history_with_broadcast_keys(spark, small_dir):

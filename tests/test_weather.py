@@ -119,3 +119,15 @@ def test_absurd_measures_count_like_any_other(spark):
     out = weather.staged_day_rows(_hours(spark, rows)).collect()[0]
     assert out.avg_temp_c == pytest.approx(1e30 / 3) and math.isnan(out.total_precip_mm)
     assert out.avg_windspeed == math.inf and out.avg_cloudcover == 50.0
+
+
+def test_first_writes_are_whole_rows(spark):
+    # Made-up landings: nulls in the first one, a null hour, an id that comes twice and hours without an id.
+    rows = [(2, "A", 1, 5.0, 1), (1, "A", 1, None, 2), (3, "A", None, 7.0, None), (4, "A", None, 8.0, 3),
+            (5, "B", 1, 1.0, 10), (5, "B", 1, 2.0, 20), (None, "C", 1, 9.0, 30), (None, "C", 1, 4.0, 40), (9, "D", 1, 3.0, 5),
+            (None, "D", 1, 6.0, 50)]
+    hourly = spark.createDataFrame(rows, "obs_id long, city string, hour int, temperature_c double, weathercode int").withColumn(
+        "date", F.lit("2026-01-01").cast("date"))
+    found = [tuple(row)[:5] for row in weather.first_write_hours(hourly).collect()]
+    assert len(found) == 5 and set(found) <= set(rows)
+    assert {rows[1], rows[2], rows[8]} <= set(found)
