@@ -144,14 +144,12 @@ def settle_forecasts(wh: Warehouse, landed_hours: DataFrame, published_mart: Dat
     the label before and the new values, unrounded.  Only days whose
     stored values change are written; the landed hours stay as they are.
     """
-    hours = settled_hours(landed_hours, settings)
-    revised = hours.groupBy(*DAY).agg(F.count_if("revised").alias("revised_hours")).filter("revised_hours > 0")
+    days = weather_ops.daily_aggregates(settled_hours(landed_hours, settings),
+                                        further=[F.count_if("revised").alias("revised_hours")]).filter("revised_hours > 0")
     old = wh.read("stg_weather")
-    pending = hours.join(revised, DAY, "left_semi")
-    exact = weather_ops.daily_aggregates(pending).select(*DAY, F.col("avg_temp_raw").alias("exact_temp_c"),
-                                                         F.col("precip_raw").alias("exact_precip_mm"))
-    rows = (weather_ops.staged_day_rows(pending, settings).join(revised, DAY).join(exact, DAY)
-            .join(old.select(*DAY, F.col("weather_label").alias("old_label")), DAY))
+    exact = [F.col("avg_temp_raw").alias("exact_temp_c"), F.col("precip_raw").alias("exact_precip_mm")]
+    rows = weather_ops.rounded_days(days, settings, keep=["revised_hours", *exact]).join(
+        old.select(*DAY, F.col("weather_label").alias("old_label")), DAY)
     if not wh.append("day_settlements", rows):
         restage_days(wh, None, published_mart, settings)
         return wh.spark.createDataFrame([], SETTLED_COLUMNS)

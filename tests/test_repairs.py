@@ -124,3 +124,12 @@ def test_a_new_catalog_edition_replaces_apps_and_all_facts(spark, inputs):
     before = state(wh)
     repairs.reload_catalog(wh, edition, inputs.published_mart)
     assert state(wh) == before
+
+
+def test_settling_reads_the_landed_hours_once_for_all_figures(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Warehouse, "append", lambda wh, table, rows, **_: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or 0)
+    monkeypatch.setattr(repairs, "restage_days", lambda *_: None)
+    wh = Warehouse(spark, f"{shared_dir(spark)}/repairs-{uuid.uuid4().hex[:8]}")
+    repairs.settle_forecasts(wh, spark.read.parquet(f"{small_dir}/hourly_obs.parquet"))
+    assert plans[0].count("Relation [obs_id") == 2  # the hours, and the last date of each fetch
