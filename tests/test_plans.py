@@ -33,6 +33,10 @@ def test_first_writes_are_found_without_sorting_all_landings(spark, mid_dir):
     assert not re.search(r"\bSort\b|SortAggregate|WindowGroupLimit", plan_text(wplans.first_write_hours(spark, mid_dir)))
 
 
+def test_label_distribution_never_sorts_landings(spark, mid_dir):
+    assert "WindowGroupLimit" not in plan_text(wplans.weather_distribution(spark, mid_dir))
+
+
 def test_scan_reads_only_needed_columns(spark, mid_dir):
     text = plan_text(wplans.weather_distribution(spark, mid_dir), "formatted")
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", text).group(1)
