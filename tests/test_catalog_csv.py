@@ -3,6 +3,7 @@ import tempfile
 
 from stratus.operators import apps
 from stratus.sources.catalog_csv import read_catalog_csv
+from tests.test_plans import plan_text
 
 # Made-up catalog export: padded names, a quoted comma, a quoted line break and a short row.
 CSV_A = '''App,Category,Rating,Reviews,Size,Installs,Type,Price,Content Rating,Genres,Last Updated,Current Ver,Android Ver
@@ -33,5 +34,11 @@ def test_reads_csv_exports_into_catalog_lines(spark):
     assert raw["Beta\nTwo"].reviews == 30 and raw["Beta\nTwo"].price == 1.99
 
 
+def test_lines_are_numbered_without_sorting_them(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(CSV_A, encoding="utf-8")
+    text = plan_text(read_catalog_csv(spark, str(tmp_path)), "extended")
+    assert "row_number" not in text and "min(_pos" in text
+
+
 def test_missing_path_gives_no_rows(spark):
     assert read_catalog_csv(spark, os.path.join(tempfile.mkdtemp(), "absent")).count() == 0
