@@ -241,12 +241,13 @@ def plausible(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFr
 
 
 def pairs_across(rows: DataFrame, threshold: Threshold, nearest: bool) -> DataFrame:
-    """Plausible pairs (a, b) of sets that share a signature but no component.
+    """Plausible pairs (a, b) of sets that share a signature but no component, and in further rows the signatures of such pairs.
 
     ``rows`` has signature, set, component, n and sketch. Every set
     outside a signature's largest component is compared with the sets of
     all other components; only plausible pairs leave the task, or with
-    ``nearest`` only each set's most plausible one.
+    ``nearest`` only each set's most plausible one. A signature that does
+    not come back has none: joining components can only take pairs away.
     """
     def compare(batches):
         batches = list(batches)
@@ -256,7 +257,7 @@ def pairs_across(rows: DataFrame, threshold: Threshold, nearest: bool) -> DataFr
         signature, name, component, size = (table.column(c).to_numpy() for c in ("signature", "set", "component", "n"))
         sketches = table.column("sketch")
         order = np.argsort(signature, kind="stable")
-        found = set()
+        found, open_signatures = set(), []
         for group in np.split(order, np.flatnonzero(np.diff(signature[order])) + 1):
             labels, own, count = np.unique(component[group], return_inverse=True, return_counts=True)
             if len(labels) < 2:
@@ -264,19 +265,25 @@ def pairs_across(rows: DataFrame, threshold: Threshold, nearest: bool) -> DataFr
             held = [sketches[int(i)].as_py() for i in group]
             least = min(map(len, held))
             bits = np.stack([folded(x, least) for x in held])
+            plausible_here = False
             for i in np.flatnonzero(own != count.argmax()):
                 apart = np.where(own == own[i], IMPOSSIBLE,
                                  least_differences(threshold, size[group[i]], size[group], bits[i], bits))
                 near = apart < IMPOSSIBLE
+                plausible_here |= bool(near.any())
                 if nearest:
                     near &= np.arange(len(group)) == apart.argmin()
                 found.update((min(name[group[i]], other), max(name[group[i]], other)) for other in name[group[near]])
+            if plausible_here:
+                open_signatures.append(int(signature[group[0]]))
         pairs = sorted(found)
-        yield pa.RecordBatch.from_arrays([pa.array([int(pair[side]) for pair in pairs], pa.int64()) for side in (0, 1)],
-                                         names=["a", "b"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None] * len(pairs) + open_signatures, pa.int64()),
+             *(pa.array([int(pair[side]) for pair in pairs] + [None] * len(open_signatures), pa.int64()) for side in (0, 1))],
+            names=["signature", "a", "b"])
 
     return rows.select("signature", "set", "component", "n", "sketch").repartition("signature").mapInArrow(
-        tidy(compare), "a long, b long").distinct()
+        tidy(compare), "signature long, a long, b long").distinct()
 
 
 def whole_sets(documents: DataFrame, named: DataFrame, words_per_shingle: int, pairs: DataFrame) -> DataFrame:
@@ -363,9 +370,12 @@ def similar_components(documents: DataFrame, threshold: Threshold, words_per_shi
         split = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
             "low <> high").select("signature")
         apart = join_large(join_large(labelled, split, "signature"), sets.drop("smallest"), "set")
-        pairs = settle(pairs_across(apart, threshold, nearest))
+        across = settle(pairs_across(apart, threshold, nearest))
+        pairs = across.where("signature is null").select("a", "b")
         if pairs.isEmpty():
             break
+        # Most signatures are shared by chance: sketches of their sets need not be compared again.
+        shared = settle(join_large(shared, across.where("signature is not null").select("signature"), "signature", "left_semi"))
         found = verified(pairs)
         links = links.union(found)
         if not nearest:

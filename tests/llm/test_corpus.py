@@ -33,6 +33,17 @@ def table(spark, texts, schema="doc_id long, text string, doc string"):
     return spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], schema)
 
 
+def test_signatures_without_plausible_pairs_are_done(spark):
+    """Three signatures of two components each: only one holds sets that can be similar."""
+    one, near, far = (np.arange(start, start + 100, dtype=np.uint64) for start in (0, 2, 5_000))
+    sets = {name: (len(x), similar.parity_sketch(x)) for name, x in ((1, one), (2, near), (3, far))}
+    rows = spark.createDataFrame([(signature, name, name, *sets[name]) for signature, names in ((7, (1, 2)), (8, (1, 3)), (9, (2, 3)))
+                                  for name in names], "signature long, set long, component long, n long, sketch binary")
+    for nearest in (True, False):
+        found = {tuple(r) for r in similar.pairs_across(rows, similar.Threshold(80, 100), nearest).collect()}
+        assert found == {(None, 1, 2), (7, None, None)}
+
+
 def test_similar_components_match_brute_force(spark, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id)
            for r in similar.similar_components(table(spark, texts), similar.Threshold(80, 100), 5).collect()}
