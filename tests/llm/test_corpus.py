@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm import (chains, components, decontaminate, language, line_quality, mixing, repeats, sharding, similar,
                          toxicity, url_rules, wrappers)
+from stratus.llm.shared import settle
 from stratus.llm.words import byte_sums
 
 WORDS = re.compile("[^\x20\x09-\x0D]+")
@@ -33,6 +35,21 @@ def table(spark, texts, schema="doc_id long, text string, doc string"):
     return spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], schema)
 
 
+def test_settled_steps_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("digit")).count()
+    before = shuffle_files()
+    settled = settle(counts)
+    deadline = time.monotonic() + 10  # files are deleted in the background
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert {tuple(row) for row in settled.collect()} == {(digit, 100) for digit in range(10)} == {tuple(row) for row in counts.collect()}
+
+
 def test_signatures_without_plausible_pairs_are_done(spark):
     """Three signatures of two components each: only one holds sets that can be similar."""
     one, near, far = (np.arange(start, start + 100, dtype=np.uint64) for start in (0, 2, 5_000))
